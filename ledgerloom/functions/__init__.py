@@ -1,7 +1,7 @@
 """Column expressions shared by every plan."""
 
 from ledgerloom.functions.nulls import NULL_TOKENS, is_null_token, null_if_token
-from ledgerloom.functions.timestamps import parse_mixed_timestamp, month_start
+from ledgerloom.functions.timestamps import month_start, with_parsed_timestamp
 from ledgerloom.functions.amounts import parse_amount
 from ledgerloom.functions.labels import (
     growth_class,
@@ -15,7 +15,7 @@ __all__ = [
     "NULL_TOKENS",
     "is_null_token",
     "null_if_token",
-    "parse_mixed_timestamp",
+    "with_parsed_timestamp",
     "month_start",
     "parse_amount",
     "growth_class",

@@ -17,12 +17,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import null_if_token, parse_mixed_timestamp
-from ledgerloom.plans import audits, reports, star
-from ledgerloom.plans.warehouse import read_table, replace_table
+from ledgerloom.functions import null_if_token, with_parsed_timestamp
+from ledgerloom.plans import audits, delimited, reports, star
+from ledgerloom.plans.warehouse import (
+    JDBC_PRIMARY_KEYS,
+    read_table,
+    replace_jdbc_table,
+    replace_table,
+    run_sql,
+)
+from ledgerloom.session import work_dir
 from ledgerloom.sources import (
     ExtractMissing,
     read_product_extract,
+    read_raw_lines,
     read_txn_extract,
     read_txn_late_extract,
     read_user_extract,
@@ -81,8 +89,8 @@ def parse_mixed_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct non-null date text with its UTC instant and whether it is readable."""
     texts = read_txn_extract(spark, folder).select(F.col("date_utc").alias("date_text"))
     texts = texts.where(F.col("date_text").isNotNull()).distinct()
-    ts = parse_mixed_timestamp("date_text")
-    return texts.select("date_text", ts.alias("date_utc"), ts.isNotNull().alias("readable"))
+    parsed = with_parsed_timestamp(texts, "date_text", "date_utc")
+    return parsed.select("date_text", "date_utc", F.col("date_utc").isNotNull().alias("readable"))
 
 
 def dedup_user_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,3 +331,195 @@ def ingest_extracts(spark: SparkSession, folder: str, required: bool = False) ->
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# ---- delimited files -------------------------------------------------------------
+
+def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return delimited.normalize_headers(read_raw_lines(spark, folder))
+
+
+def extract_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    return delimited.extract_schema_check(read_raw_lines(spark, folder))
+
+
+def parse_delimited_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return delimited.parse_delimited_extracts(read_raw_lines(spark, folder))
+
+
+def malformed_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return delimited.malformed_extract_lines(read_raw_lines(spark, folder))
+
+
+def ingest_raw_extract_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Load delivered delimited files end to end and report counts per file kind.
+
+    Headers are checked first and rejected files are held back whole. Rejected
+    lines go to ``rejected_extract_lines``, unreadable transaction rows to
+    ``quarantine_file_transactions``; the cleaned rows are written to
+    ``file_transactions``, ``file_users`` and ``file_products``.
+    """
+    work_dir(spark)
+    raw = read_raw_lines(spark, folder)
+    checks = delimited.extract_schema_check(raw).checkpoint()
+    accepted = checks.where("accepted").select("extract_file", "kind")
+    lines = delimited.decoded_lines(raw).join(accepted, "extract_file", "inner").checkpoint()
+    replace_table(lines.where(F.col("reason").isNotNull()).select("extract_file", "line_no", "reason"),
+                  "rejected_extract_lines", location)
+
+    as_map = F.map_from_entries(F.arrays_zip("names", "fields"))
+    good = lines.where(F.col("reason").isNull())
+
+    def rows_of(kind):
+        return good.where(F.col("kind") == kind).select(
+            "extract_file", *[as_map[c].alias(c) for c in delimited.EXPECTED_COLUMNS[kind]]
+        )
+
+    txn = rows_of("transactions").withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+    replace_table(star.quarantined_transactions(txn), "quarantine_file_transactions", location)
+    replace_table(star.fct_transaction(txn), "file_transactions", location)
+    users = rows_of("users").select(*[null_if_token(c).alias(c) for c in star.USER_COLUMNS]).distinct()
+    replace_table(users, "file_users", location)
+    replace_table(star.dim_product(rows_of("products")), "file_products", location)
+
+    line_counts = lines.groupBy("kind").agg(
+        F.count_distinct("extract_file").alias("files_with_lines"),
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col("reason").isNotNull()).alias("lines_rejected"),
+    )
+    files = accepted.groupBy("kind").agg(F.count(F.lit(1)).alias("files_accepted"))
+    quarantined = read_table(spark, "quarantine_file_transactions", location).agg(
+        F.lit("transactions").alias("kind"), F.count(F.lit(1)).alias("rows_quarantined"))
+    outs = None
+    for kind, table in (("transactions", "file_transactions"), ("users", "file_users"), ("products", "file_products")):
+        part = read_table(spark, table, location).agg(F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("rows_out"))
+        outs = part if outs is None else outs.unionByName(part)
+    kinds = spark.createDataFrame([(k,) for k in delimited.EXPECTED_COLUMNS], "kind string")
+    zero = F.lit(0).cast("bigint")
+    return (
+        kinds.join(files, "kind", "left")
+        .join(line_counts, "kind", "left")
+        .join(quarantined, "kind", "left")
+        .join(outs, "kind", "left")
+        .select(
+            "kind",
+            F.coalesce("files_accepted", zero).alias("files_accepted"),
+            F.coalesce("lines_read", zero).alias("lines_read"),
+            F.coalesce("lines_rejected", zero).alias("lines_rejected"),
+            F.coalesce("rows_quarantined", zero).alias("rows_quarantined"),
+            F.coalesce("rows_out", zero).alias("rows_out"),
+        )
+    )
+
+
+# ---- publishing ------------------------------------------------------------------
+
+def build_star_schema(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Read the three extracts, build the star tables, check every primary key and,
+    only if all hold, replace the three tables.
+
+    The fact is checkpointed to the shared work folder once, so the key check, the
+    customer spending and the write all read the same materialised rows. Returns
+    one row per table: ``table_name``, ``rows_written`` (0 when nothing was written)
+    and ``key_violations`` (distinct violating key values).
+    """
+    work_dir(spark)
+    raw = read_txn_extract(spark, folder)
+    replace_table(star.quarantined_transactions(raw), "quarantine_transactions", location)
+    fct = star.fct_transaction(raw).checkpoint()
+    tables = {
+        "dim_product": star.dim_product(read_product_extract(spark, folder)).checkpoint(),
+        "fct_transaction": fct,
+        "dim_user": star.dim_user(read_user_extract(spark, folder), fct).checkpoint(),
+    }
+    violations = {
+        r["table_name"]: r["n"]
+        for r in audits.primary_key_violations(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    ok = not any(violations.values())
+    written = {}
+    for name, df in tables.items():
+        if ok:
+            replace_table(df, name, location)
+            written[name] = read_table(spark, name, location).count()
+        else:
+            written[name] = 0
+    rows = [(name, written[name], violations.get(name, 0)) for name in tables]
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, key_violations bigint")
+
+
+def sql_over_star(
+    spark: SparkSession, folder: str, query: str | None = None, args: dict | None = None
+) -> DataFrame:
+    """Run ad-hoc Spark SQL over the star tables built from ``folder``.
+
+    The three tables are registered as temporary views ``fct_transaction``,
+    ``dim_user`` and ``dim_product`` for this session. The default question is
+    revenue and customers per product and currency.
+    """
+    fct = _fct(spark, folder)
+    fct.createOrReplaceTempView("fct_transaction")
+    _dim_product(spark, folder).createOrReplaceTempView("dim_product")
+    _dim_user(spark, folder, fct).createOrReplaceTempView("dim_user")
+    return run_sql(spark, query or DEFAULT_STAR_QUESTION, args)
+
+
+# Default question for sql_over_star: sales per product and currency with the
+# number of known buying customers (each sale counted once per catalog plan).
+DEFAULT_STAR_QUESTION = """
+SELECT p.product, f.currency,
+       SUM(f.total) AS total_sales,
+       COUNT(*) AS transactions,
+       COUNT(DISTINCT u.customer_id) AS known_customers
+FROM fct_transaction f
+JOIN dim_product p ON f.subscription_id = p.subscription_id
+LEFT JOIN dim_user u ON f.customer_id = u.customer_id
+GROUP BY p.product, f.currency
+"""
+
+
+def dashboard_refresh(
+    spark: SparkSession, folder: str, as_of: AsOf = None, location: str | None = None
+) -> DataFrame:
+    """Recompute the three dashboard reports with one ``as_of`` and replace a table
+    for each (``report_monthly_avg_transaction``, ``report_top_product``,
+    ``report_monthly_revenue_growth``). Returns each report's row count."""
+    now = spark.range(1).select(reports.as_of_column(as_of).alias("t")).first()["t"] if as_of is None else as_of
+    fct = _fct(spark, folder)
+    built = {
+        "monthly_avg_transaction": reports.monthly_avg_transaction(fct, now),
+        "top_product": reports.top_product(fct, _dim_product(spark, folder)),
+        "monthly_revenue_growth": reports.monthly_revenue_growth(fct, now),
+    }
+    rows = []
+    for name, df in built.items():
+        replace_table(df, f"report_{name}", location)
+        rows.append((name, read_table(spark, f"report_{name}", location).count()))
+    return spark.createDataFrame(rows, "report_name string, rows bigint")
+
+
+def publish_star_external_db(
+    spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None
+) -> DataFrame:
+    """Build the star tables, check keys, and replace them in a JDBC database with
+    their primary keys. ``url`` defaults to an in-process Derby memory database
+    (no server) when not given. Returns ``table_name`` and ``rows_written``."""
+    url = url or "jdbc:derby:memory:ledgerloom_star;create=true"
+    fct = _fct(spark, folder)
+    tables = {
+        "dim_product": _dim_product(spark, folder),
+        "fct_transaction": fct,
+        "dim_user": _dim_user(spark, folder, fct),
+    }
+    bad = audits.primary_key_violations(tables).limit(1).count()
+    if bad:
+        raise ValueError("primary key violations; nothing published")
+    rows = []
+    for name, df in tables.items():
+        keys = JDBC_PRIMARY_KEYS[name]
+        # Key columns need a comparable type (some databases map text to CLOB).
+        key_types = ", ".join(f"{k} VARCHAR(255)" for k in keys)
+        replace_jdbc_table(df, url, name, properties, keys, key_types)
+        back = spark.read.jdbc(url, name, properties=dict(properties or {}))
+        rows.append((name, back.count()))
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint")

@@ -2,12 +2,13 @@
 
 from ledgerloom.operators.ordered import first_occurrence, latest_non_null
 from ledgerloom.operators.keys import key_violations
-from ledgerloom.operators.lookup import flag_membership, salt_column
+from ledgerloom.operators.lookup import attach_by_key, flag_membership, salt_column
 
 __all__ = [
     "first_occurrence",
     "latest_non_null",
     "key_violations",
+    "attach_by_key",
     "flag_membership",
     "salt_column",
 ]

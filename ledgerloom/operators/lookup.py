@@ -65,3 +65,23 @@ def flag_membership(
         *[salted[c] for c in fact.columns],
         F.coalesce(key_side[flag], F.lit(False)).alias(flag),
     )
+
+
+def attach_by_key(
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salt_by: Sequence[str],
+    how: str = "inner",
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Join ``lookup`` (one row per ``key``) onto ``big`` by ``key``, salted.
+
+    ``big`` may be heavily skewed on ``key``; each key's rows are spread over
+    ``salt_buckets`` tasks by a hash of ``salt_by``, and the lookup row is
+    replicated to every bucket. ``how`` is ``inner`` or ``left``.
+    """
+    s = "__attach_salt"
+    replicated = lookup.withColumn(s, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    salted = big.withColumn(s, salt_column(salt_by, salt_buckets))
+    return salted.join(replicated, [key, s], how).drop(s)

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import NULL_TOKENS, month_start, parse_mixed_timestamp
+from ledgerloom.functions import NULL_TOKENS, month_start, with_parsed_timestamp
 from ledgerloom.operators import flag_membership, key_violations
 from ledgerloom.plans.reports import as_of_column
 from ledgerloom.plans.star import (
@@ -224,7 +224,7 @@ def late_arrivals(raw_frames: list[DataFrame], lag_days: int = 7) -> DataFrame:
     day_us = 86_400_000_000
     rows = None
     for df in raw_frames:
-        part = df.select(parse_mixed_timestamp("date_utc").alias("ts"), "extracted_at")
+        part = with_parsed_timestamp(df.select("date_utc", "extracted_at"), "date_utc", "ts").drop("date_utc")
         rows = part if rows is None else rows.unionByName(part)
     lag_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("extracted_at"))
     return (

@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Placeholder; filled in below.
+"""
+
+
+def oracle_queries(as_of: str) -> dict[str, str]:
+    return {}

@@ -10,7 +10,7 @@ Typing rules (shared by every plan that reads transactions):
 
 - null tokens (see :data:`ledgerloom.functions.NULL_TOKENS`) are null in every text
   column;
-- ``date_utc`` is parsed by :func:`ledgerloom.functions.parse_mixed_timestamp`;
+- ``date_utc`` is parsed by :func:`ledgerloom.functions.with_parsed_timestamp`;
 - ``total`` is decimal text, kept to cents as ``decimal(18,2)``;
 - a row whose date or total text is present but unreadable is quarantined with
   reason ``bad_date`` (checked first) or ``bad_total``, and left out of the fact.
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import null_if_token, parse_amount, parse_mixed_timestamp
+from ledgerloom.functions import null_if_token, parse_amount, with_parsed_timestamp
 from ledgerloom.operators import first_occurrence, latest_non_null
 
 FACT_COLUMNS = ("transaction_id", "customer_id", "subscription_id", "date_utc", "total", "currency")
@@ -44,20 +44,19 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
     ``t_transaction_id``, ``t_currency`` (null tokens nulled), ``t_date_utc``
     (timestamp), ``t_total`` (decimal) and ``reason`` (null for a readable row).
     """
+    typed = with_parsed_timestamp(raw, "date_utc", "t_date_utc").withColumn("t_total", parse_amount("total"))
     date_text = null_if_token("date_utc")
     total_text = null_if_token("total")
-    ts = parse_mixed_timestamp("date_utc")
-    amount = parse_amount("total")
-    return raw.select(
+    return typed.select(
         *RAW_TXN_COLUMNS,
         null_if_token("transaction_id").alias("t_transaction_id"),
         null_if_token("customer_id").alias("t_customer_id"),
         null_if_token("subscription_id").alias("t_subscription_id"),
-        ts.alias("t_date_utc"),
-        amount.alias("t_total"),
+        "t_date_utc",
+        "t_total",
         null_if_token("currency").alias("t_currency"),
-        F.when(date_text.isNotNull() & ts.isNull(), F.lit(BAD_DATE))
-        .when(total_text.isNotNull() & amount.isNull(), F.lit(BAD_TOTAL))
+        F.when(date_text.isNotNull() & F.col("t_date_utc").isNull(), F.lit(BAD_DATE))
+        .when(total_text.isNotNull() & F.col("t_total").isNull(), F.lit(BAD_TOTAL))
         .alias("reason"),
     )
 

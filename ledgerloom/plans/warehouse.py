@@ -57,9 +57,9 @@ def replace_jdbc_table(
 ) -> None:
     """Replace table ``name`` in an external database and declare its primary key.
 
-    Rows are written in parallel by Spark's JDBC sink. The key is added with one
-    ``ALTER TABLE`` through the JDBC driver after the load; columns of the key are
-    declared ``NOT NULL`` through ``create_table_column_types`` when given.
+    Rows are written in parallel by Spark's JDBC sink. Afterwards the key columns
+    are declared ``NOT NULL`` and the key is added with ``ALTER TABLE`` through the
+    JDBC driver; the load fails if the data breaks the key.
     """
     props = dict(properties or {})
     w = df.write.mode("overwrite")
@@ -67,8 +67,32 @@ def replace_jdbc_table(
         w = w.option("createTableColumnTypes", create_table_column_types)
     w.jdbc(url, name, properties=props)
     if primary_key:
+        for c in primary_key:
+            # Key columns must be NOT NULL; the statement differs between databases.
+            _execute_first(df.sparkSession, url, props, [
+                f"ALTER TABLE {name} ALTER COLUMN {_quote(c)} SET NOT NULL",
+                f"ALTER TABLE {name} ALTER COLUMN {_quote(c)} NOT NULL",
+                f"ALTER TABLE {name} MODIFY {_quote(c)} VARCHAR(255) NOT NULL",
+            ])
         _execute_jdbc(df.sparkSession, url, props,
-                      f"ALTER TABLE {name} ADD PRIMARY KEY ({', '.join(primary_key)})")
+                      f"ALTER TABLE {name} ADD PRIMARY KEY ({', '.join(_quote(c) for c in primary_key)})")
+
+
+def _execute_first(spark: SparkSession, url: str, props: dict, statements: list[str]) -> None:
+    """Run the first of ``statements`` the database accepts."""
+    errors = []
+    for st in statements:
+        try:
+            _execute_jdbc(spark, url, props, st)
+            return
+        except Exception as exc:
+            errors.append(f"{st}: {exc}")
+    raise RuntimeError("no variant accepted: " + "; ".join(e[:200] for e in errors))
+
+
+def _quote(identifier: str) -> str:
+    """Standard SQL quoting, matching the quoted column names Spark creates."""
+    return '"' + identifier.replace('"', '""') + '"'
 
 
 def _execute_jdbc(spark: SparkSession, url: str, props: dict, statement: str) -> None:
