@@ -11,14 +11,18 @@ Report jobs take ``as_of`` (default: now), the report time of the trailing windo
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import os
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import null_if_token, with_parsed_timestamp
-from ledgerloom.plans import audits, delimited, reports, star
+from ledgerloom.plans import audits, delimited, incremental, loads, reports, star
 from ledgerloom.plans.warehouse import (
     JDBC_PRIMARY_KEYS,
     read_table,
@@ -26,7 +30,7 @@ from ledgerloom.plans.warehouse import (
     replace_table,
     run_sql,
 )
-from ledgerloom.session import work_dir
+from ledgerloom.session import state_path, work_dir
 from ledgerloom.sources import (
     ExtractMissing,
     read_product_extract,
@@ -523,3 +527,60 @@ def publish_star_external_db(
         back = spark.read.jdbc(url, name, properties=dict(properties or {}))
         rows.append((name, back.count()))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+
+
+# ---- incremental loads -----------------------------------------------------------
+
+def _state_for(spark: SparkSession, job: str, folder: str) -> str:
+    """Per-job, per-source state folder under the shared work folder."""
+    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    return state_path(spark, job, digest)
+
+
+def incremental_fact_merge(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Upsert the late correction files into the latest-version fact table
+    ``fct_transaction_latest`` (one row per transaction_id with its delivery time).
+
+    The published table, when present, is merged with the late rows; otherwise it
+    is first built from the main extract. The merge keeps, per transaction, the
+    version delivered last, so reruns and any order of files give the same table.
+    """
+    work_dir(spark)
+    late = incremental.typed_versions([read_txn_late_extract(spark, folder)])
+    try:
+        current = read_table(spark, "fct_transaction_latest", location)
+        current.schema  # resolve now, so a missing table falls back to a rebuild
+        current = current.select(*late.columns)
+    except AnalysisException:
+        current = incremental.typed_versions([read_txn_extract(spark, folder)])
+    merged = incremental.latest_versions(current.unionByName(late)).checkpoint()
+    replace_table(merged, "fct_transaction_latest", location)
+    return read_table(spark, "fct_transaction_latest", location)
+
+
+def merged_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    versions = incremental.typed_versions([read_txn_extract(spark, folder), read_txn_late_extract(spark, folder)])
+    return incremental.merged_monthly_revenue(incremental.latest_versions(versions), _fct(spark, folder))
+
+
+def incremental_file_load(
+    spark: SparkSession, folder: str, state: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load the transaction files not yet in the ledger, in name order, and return
+    the ledger: ``extract_file, rows_read, rows_quarantined, rows_added``."""
+    work_dir(spark)
+    state = state or _state_for(spark, "file_load", folder)
+    return loads.load_transaction_files(spark, read_txn_extract(spark, folder), state, files_per_batch)
+
+
+def incremental_user_merge(
+    spark: SparkSession, folder: str, state: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Apply customer files not yet applied and return the customer table."""
+    work_dir(spark)
+    state = state or _state_for(spark, "user_merge", folder)
+    return loads.merge_user_files(spark, read_user_extract(spark, folder), state, files_per_batch)
+
+
+def user_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.user_change_history(read_user_extract(spark, folder))
