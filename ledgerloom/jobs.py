@@ -253,6 +253,11 @@ def user_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.user_attribute_conflicts(read_user_extract(spark, folder))
 
 
+def customer_email_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
+    return audits.customer_email_clusters(read_user_extract(spark, folder))
+
+
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     tables = {n: read_extract(spark, folder, n) for n in ("txn_extract", "user_extract", "product_extract")}
     return audits.column_null_profile(tables)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import NULL_TOKENS, month_start, with_parsed_timestamp
 from ledgerloom.operators import flag_membership, key_violations
+from ledgerloom.operators.components import component_sizes, min_label_components
 from ledgerloom.plans.reports import as_of_column
 from ledgerloom.plans.star import (
     FACT_COLUMNS,
@@ -285,3 +286,24 @@ def dedup_counts(raw_txn: DataFrame, raw_users: DataFrame, raw_products: DataFra
         (F.col("rows_loaded") - F.col("rows_remaining")).alias("duplicates_removed"),
         "rows_remaining",
     )
+
+
+def customer_email_clusters(raw_users: DataFrame) -> DataFrame:
+    """Customers linked, directly or through chains, by a shared e-mail address.
+
+    An e-mail key is the address trimmed of surrounding white space and
+    lower-cased. ``cluster_id`` is the smallest customer_id of the cluster and
+    ``cluster_size`` its number of customers; unlinked customers are clusters of one.
+    """
+    rows = user_rows(raw_users).where(F.col("customer_id").isNotNull())
+    nodes = rows.select(F.col("customer_id").alias("node")).distinct()
+    key = F.lower(F.trim(F.col("customer_email"), F.lit(" \t\n\r\f\u000b")))
+    edges = rows.where(F.col("customer_email").isNotNull()).select(
+        F.col("customer_id").alias("node"), key.alias("value")
+    )
+    labels = min_label_components(nodes, edges)
+    return component_sizes(labels).select(
+        F.col("node").alias("customer_id"),
+        F.col("label").alias("cluster_id"),
+        F.col("size").alias("cluster_size"),
+    )
