@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cache import cached_expressions
 from ledgerloom.functions.nulls import null_if_token
 
 _ISO = (
@@ -80,17 +81,31 @@ def with_parsed_timestamp(df: DataFrame, src: str, out: str) -> DataFrame:
     (format, integer fields, timestamp) so that each field is computed once per
     row; Spark keeps the stages apart because their results are reused.
     """
+    stages, result, temps = cached_expressions(("timestamp-parse", src), lambda: _parse_stages(src))
+    staged = df
+    for stage in stages:
+        staged = staged.withColumns(stage)
+    # Exploding a one-element array keeps later filters on ``out`` above the parse:
+    # pushed below it, the optimizer would inline every stage into one predicate
+    # too large for generated code.
+    keep = [c for c in staged.columns if c not in temps]
+    return staged.select(*keep, F.explode(F.array(result)).alias(out))
+
+
+def _parse_stages(src: str):
     t, k, r = "__ts_text", "__ts_kind", "__ts_rest"
     text, kind, rest = F.col(t), F.col(k), F.col(r)
-    staged = df.withColumn(t, null_if_token(src)).withColumn(
-        k,
-        F.when(text.rlike(_ISO), F.lit(_ISO_KIND))
-        .when(text.rlike(_SLASH), F.lit(_SLASH_KIND))
-        .when(text.rlike(_MONTH_NAME), F.lit(_NAME_KIND)),
-    )
+    stages = [
+        {t: null_if_token(src)},
+        {
+            k: F.when(text.rlike(_ISO), F.lit(_ISO_KIND))
+            .when(text.rlike(_SLASH), F.lit(_SLASH_KIND))
+            .when(text.rlike(_MONTH_NAME), F.lit(_NAME_KIND))
+        },
+    ]
     iso, slash, named = kind == _ISO_KIND, kind == _SLASH_KIND, kind == _NAME_KIND
     # Slashed dates: after "a/b/" come the year and an optional clock.
-    staged = staged.withColumn(r, F.when(slash, F.substring_index(text, "/", -1)))
+    stages.append({r: F.when(slash, F.substring_index(text, "/", -1))})
     clock = F.substring_index(rest, " ", -1)
     year_text = F.substring_index(rest, " ", 1)
     iso_time = iso & (F.length(text) >= 16)
@@ -124,24 +139,20 @@ def with_parsed_timestamp(df: DataFrame, src: str, out: str) -> DataFrame:
         "__ts_offm": F.when(iso_offset, _num(F.substring(iso_zone, 5, 2))).otherwise(zero),
         "__ts_sign": F.when(iso_offset & (F.substring(iso_zone, 1, 1) == "-"), F.lit(-1)).otherwise(F.lit(1)),
     }
-    for name, expr in fields.items():
-        staged = staged.withColumn(name, expr)
+    stages.append(fields)
     a, b = F.col("__ts_a"), F.col("__ts_b")
     day_first = a > 12
-    staged = staged.withColumn(
-        "__ts_m", F.when(slash, F.when(day_first, b).otherwise(a)).otherwise(F.col("__ts_m1"))
-    ).withColumn("__ts_d", F.when(slash, F.when(day_first, a).otherwise(b)).otherwise(F.col("__ts_d1")))
+    stages.append({
+        "__ts_m": F.when(slash, F.when(day_first, b).otherwise(a)).otherwise(F.col("__ts_m1")),
+        "__ts_d": F.when(slash, F.when(day_first, a).otherwise(b)).otherwise(F.col("__ts_d1")),
+    })
     off_h, off_m, sign = F.col("__ts_offh"), F.col("__ts_offm"), F.col("__ts_sign")
     local = _make(F.col("__ts_y"), F.col("__ts_m"), F.col("__ts_d"),
                   F.col("__ts_h"), F.col("__ts_mi"), F.col("__ts_s"))
     offset = F.make_dt_interval(zero, sign * off_h, sign * off_m, zero)
     result = F.when((off_h <= 18) & (off_m < 60), local - offset).cast("timestamp_ntz")
-    temps = [t, k, r, *fields, "__ts_m", "__ts_d"]
-    # Exploding a one-element array keeps later filters on ``out`` above the parse:
-    # pushed below it, the optimizer would inline every stage into one predicate
-    # too large for generated code.
-    keep = [c for c in staged.columns if c not in temps]
-    return staged.select(*keep, F.explode(F.array(result)).alias(out))
+    temps = {name for stage in stages for name in stage}
+    return stages, result, temps
 
 
 def month_start(c: Column | str) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import null_if_token, parse_amount, with_parsed_timestamp
+from ledgerloom.functions.cache import cached_expressions
 from ledgerloom.operators import first_occurrence, latest_non_null
 
 FACT_COLUMNS = ("transaction_id", "customer_id", "subscription_id", "date_utc", "total", "currency")
@@ -44,21 +45,27 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
     ``t_transaction_id``, ``t_currency`` (null tokens nulled), ``t_date_utc``
     (timestamp), ``t_total`` (decimal) and ``reason`` (null for a readable row).
     """
-    typed = with_parsed_timestamp(raw, "date_utc", "t_date_utc").withColumn("t_total", parse_amount("total"))
+    amount, columns = cached_expressions("classify-transactions", _classify_columns)
+    typed = with_parsed_timestamp(raw, "date_utc", "t_date_utc").withColumn("t_total", amount)
+    return typed.select(*columns)
+
+
+def _classify_columns():
     date_text = null_if_token("date_utc")
     total_text = null_if_token("total")
-    return typed.select(
-        *RAW_TXN_COLUMNS,
+    columns = [
+        *[F.col(c) for c in RAW_TXN_COLUMNS],
         null_if_token("transaction_id").alias("t_transaction_id"),
         null_if_token("customer_id").alias("t_customer_id"),
         null_if_token("subscription_id").alias("t_subscription_id"),
-        "t_date_utc",
-        "t_total",
+        F.col("t_date_utc"),
+        F.col("t_total"),
         null_if_token("currency").alias("t_currency"),
         F.when(date_text.isNotNull() & F.col("t_date_utc").isNull(), F.lit(BAD_DATE))
         .when(total_text.isNotNull() & F.col("t_total").isNull(), F.lit(BAD_TOTAL))
         .alias("reason"),
-    )
+    ]
+    return parse_amount("total"), columns
 
 
 def typed_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
