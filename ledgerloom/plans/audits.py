@@ -307,3 +307,151 @@ def customer_email_clusters(raw_users: DataFrame) -> DataFrame:
         F.col("label").alias("cluster_id"),
         F.col("size").alias("cluster_size"),
     )
+
+
+# ---- reference SQL ---------------------------------------------------------------
+# DuckDB statements of the audits over the star CTEs of ``star``.
+
+from ledgerloom.plans.star import NULL_TOKEN_LIST_SQL, STAR_SCHEMA_CTES_SQL  # noqa: E402
+
+CUSTOMER_AUDIT_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT
+  CAST(count(*) FILTER (WHERE u.customer_id IS NULL AND t.transaction_id IS NOT NULL) AS BIGINT)
+    AS rows_without_user,
+  CAST(count(*) FILTER (WHERE t.transaction_id IS NULL OR t.customer_id IS NULL) AS BIGINT)
+    AS rows_without_transaction
+FROM dim_user u FULL JOIN fct_transaction t ON u.customer_id = t.customer_id"""
+
+SUBSCRIPTION_AUDIT_SQL = STAR_SCHEMA_CTES_SQL + """
+, known AS (
+  SELECT f.*, f.subscription_id IS NULL AS null_cls,
+    f.subscription_id IS NOT NULL AND f.subscription_id NOT IN (
+      SELECT subscription_id FROM dim_product WHERE subscription_id IS NOT NULL) AS unknown_cls
+  FROM fct_transaction f WHERE f.customer_id IN (SELECT customer_id FROM dim_user)
+)
+SELECT
+  CAST(count(*) FILTER (WHERE null_cls) AS BIGINT) AS null_sub_transactions,
+  CAST(count(DISTINCT customer_id) FILTER (WHERE null_cls) AS BIGINT) AS null_sub_customers,
+  CAST(coalesce(sum(total) FILTER (WHERE null_cls AND currency = 'usd'), 0) AS DECIMAL(28,2)) AS null_sub_usd,
+  CAST(coalesce(sum(total) FILTER (WHERE null_cls AND currency = 'eur'), 0) AS DECIMAL(28,2)) AS null_sub_eur,
+  CAST(count(*) FILTER (WHERE unknown_cls) AS BIGINT) AS unknown_sub_transactions,
+  CAST(count(DISTINCT customer_id) FILTER (WHERE unknown_cls) AS BIGINT) AS unknown_sub_customers,
+  CAST(coalesce(sum(total) FILTER (WHERE unknown_cls AND currency = 'usd'), 0) AS DECIMAL(28,2)) AS unknown_sub_usd,
+  CAST(coalesce(sum(total) FILTER (WHERE unknown_cls AND currency = 'eur'), 0) AS DECIMAL(28,2)) AS unknown_sub_eur
+FROM known"""
+
+TRANSACTIONS_WITHOUT_USER_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT f.*, CASE WHEN f.customer_id IS NULL THEN 'null_customer' ELSE 'unknown_customer' END AS reason
+FROM fct_transaction f
+WHERE f.customer_id IS NULL OR f.customer_id NOT IN (SELECT customer_id FROM dim_user)"""
+
+IDLE_USERS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT customer_id, customer_name, customer_email FROM dim_user
+WHERE customer_id NOT IN (SELECT customer_id FROM fct_transaction WHERE customer_id IS NOT NULL)"""
+
+UNKNOWN_SUBSCRIPTION_TRANSACTIONS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT f.*, CASE WHEN f.subscription_id IS NULL THEN 'null_subscription' ELSE 'unknown_subscription' END AS reason
+FROM fct_transaction f
+WHERE f.subscription_id IS NULL
+   OR f.subscription_id NOT IN (SELECT subscription_id FROM dim_product WHERE subscription_id IS NOT NULL)"""
+
+FUTURE_DATED_TRANSACTIONS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT * FROM fct_transaction WHERE date_utc > TIMESTAMP ':as_of'"""
+
+SPENDING_RECONCILIATION_SQL = STAR_SCHEMA_CTES_SQL + """
+, s AS (
+  SELECT
+    (SELECT coalesce(sum(total_spending), 0) FROM dim_user) AS dim_total,
+    (SELECT coalesce(sum(total), 0) FROM fct_transaction WHERE customer_id IN (SELECT customer_id FROM dim_user))
+      AS known_total,
+    (SELECT coalesce(sum(total), 0) FROM fct_transaction
+      WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM dim_user)) AS unknown_total
+)
+SELECT CAST(dim_total AS DECIMAL(38,2)) AS dim_total, CAST(known_total AS DECIMAL(38,2)) AS known_total,
+  CAST(unknown_total AS DECIMAL(38,2)) AS unknown_total,
+  CAST(dim_total - known_total AS DECIMAL(38,2)) AS difference
+FROM s"""
+
+USER_ATTRIBUTE_CONFLICTS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT customer_id, count(DISTINCT customer_name) AS names, count(DISTINCT customer_email) AS emails
+FROM user_tok WHERE customer_id IS NOT NULL GROUP BY customer_id
+HAVING count(DISTINCT customer_name) > 1 OR count(DISTINCT customer_email) > 1"""
+
+LATE_ARRIVALS_SQL = STAR_SCHEMA_CTES_SQL.replace("FROM txn_extract", "FROM (SELECT * FROM txn_extract UNION ALL SELECT * FROM txn_late_extract)") + """
+SELECT date_trunc('month', t_date_utc) AS month, count(*) AS rows,
+  count(*) FILTER (WHERE extracted_at > t_date_utc + INTERVAL 7 DAY) AS late_rows,
+  CAST(floor(max(epoch_us(extracted_at) - epoch_us(t_date_utc)) / 86400000000.0) AS BIGINT) AS max_lag_days
+FROM txn_class WHERE t_date_utc IS NOT NULL GROUP BY 1"""
+
+EXTRACT_FILE_ACCOUNTING_SQL = STAR_SCHEMA_CTES_SQL + """
+, ok AS (
+  SELECT extract_file, count(*) AS remaining,
+    count(DISTINCT (t_transaction_id, t_customer_id, t_subscription_id, t_date_utc, t_total, t_currency)) AS tuples,
+    count(*) FILTER (WHERE t_customer_id IS NULL) AS null_customer,
+    count(*) FILTER (WHERE t_subscription_id IS NULL) AS null_subscription
+  FROM txn_class WHERE reason IS NULL GROUP BY 1
+), allr AS (
+  SELECT extract_file, count(*) AS rows, count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined,
+    min(extracted_at) AS delivered_first
+  FROM txn_class GROUP BY 1
+)
+SELECT a.extract_file, a.rows, a.quarantined, coalesce(o.remaining - o.tuples, 0) AS duplicates,
+  coalesce(o.null_customer, 0) AS null_customer, coalesce(o.null_subscription, 0) AS null_subscription,
+  a.delivered_first
+FROM allr a LEFT JOIN ok o USING (extract_file)"""
+
+DEDUP_COUNTS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT 'products' AS table_name, (SELECT count(*) FROM product_extract) AS rows_loaded,
+  (SELECT count(*) FROM product_extract) - (SELECT count(*) FROM dim_product) AS duplicates_removed,
+  (SELECT count(*) FROM dim_product) AS rows_remaining
+UNION ALL
+SELECT 'transactions', (SELECT count(*) FROM txn_class WHERE reason IS NULL),
+  (SELECT count(*) FROM txn_class WHERE reason IS NULL) - (SELECT count(*) FROM fct_transaction),
+  (SELECT count(*) FROM fct_transaction)
+UNION ALL
+SELECT 'users', (SELECT count(*) FROM user_tok),
+  (SELECT count(*) FROM user_tok) - (SELECT count(*) FROM (SELECT DISTINCT customer_id, customer_name, customer_email FROM user_tok)),
+  (SELECT count(*) FROM (SELECT DISTINCT customer_id, customer_name, customer_email FROM user_tok))"""
+
+INGEST_EXTRACTS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT 'products' AS table_name, (SELECT count(*) FROM product_extract) AS rows_read,
+  CAST(0 AS BIGINT) AS rows_quarantined, (SELECT count(*) FROM dim_product) AS rows_out
+UNION ALL
+SELECT 'transactions', (SELECT count(*) FROM txn_class), (SELECT count(*) FROM txn_class WHERE reason IS NOT NULL),
+  (SELECT count(*) FROM fct_transaction)
+UNION ALL
+SELECT 'users', (SELECT count(*) FROM user_extract), 0,
+  (SELECT count(DISTINCT customer_id) FROM user_tok)"""
+
+PRIMARY_KEY_VIOLATIONS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT 'dim_product' AS table_name, subscription_id AS key_1, plan AS key_2, count(*) AS rows
+FROM dim_product GROUP BY 2, 3 HAVING count(*) > 1 OR subscription_id IS NULL OR plan IS NULL
+UNION ALL
+SELECT 'fct_transaction', transaction_id, NULL, count(*) FROM fct_transaction GROUP BY 2
+HAVING count(*) > 1 OR transaction_id IS NULL
+UNION ALL
+SELECT 'dim_user', customer_id, NULL, count(*) FROM dim_user GROUP BY 2 HAVING count(*) > 1 OR customer_id IS NULL"""
+
+COLUMN_NULL_PROFILE_SQL = """
+SELECT table_name, column_name, rows, null_rows, token_rows FROM (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+    f"count(*) FILTER (WHERE {c} IN {NULL_TOKEN_LIST_SQL}) AS token_rows FROM {t}"
+    for t, cols in (
+        ("txn_extract", ("transaction_id", "customer_id", "subscription_id", "date_utc", "total", "currency", "extract_file")),
+        ("user_extract", ("customer_id", "customer_name", "customer_email", "extract_file")),
+        ("product_extract", ("subscription_id", "plan", "product")),
+    )
+    for c in cols
+) + ")"
+
+APPROX_AUDIT_CUSTOMERS_SQL = STAR_SCHEMA_CTES_SQL + """
+, known AS (
+  SELECT f.*, f.subscription_id IS NULL AS null_cls,
+    f.subscription_id IS NOT NULL AND f.subscription_id NOT IN (
+      SELECT subscription_id FROM dim_product WHERE subscription_id IS NOT NULL) AS unknown_cls
+  FROM fct_transaction f WHERE f.customer_id IN (SELECT customer_id FROM dim_user)
+)
+SELECT CAST(count(DISTINCT customer_id) FILTER (WHERE null_cls) AS DOUBLE) AS null_sub_customers,
+  CAST(count(DISTINCT customer_id) FILTER (WHERE unknown_cls) AS DOUBLE) AS unknown_sub_customers
+FROM known"""

@@ -147,3 +147,44 @@ def user_change_history(raw_users: DataFrame, block_lines: int = HISTORY_BLOCK_L
         "customer_email",
         valid_to.isNull().alias("is_current"),
     )
+
+
+# ---- reference SQL ---------------------------------------------------------------
+
+from ledgerloom.plans.star import STAR_SCHEMA_CTES_SQL  # noqa: E402
+
+_VERSIONS_CTES_SQL = STAR_SCHEMA_CTES_SQL.replace(
+    "FROM txn_extract",
+    "FROM (SELECT *, 1 AS src FROM txn_extract UNION ALL SELECT *, 2 AS src FROM txn_late_extract)",
+) + """
+, versions AS (
+  SELECT t_transaction_id AS transaction_id, t_customer_id AS customer_id, t_subscription_id AS subscription_id,
+    t_date_utc AS date_utc, t_total AS total, t_currency AS currency, extracted_at
+  FROM txn_class WHERE reason IS NULL
+), merged AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY extracted_at DESC, total DESC NULLS LAST,
+    date_utc DESC NULLS LAST, subscription_id DESC NULLS LAST, customer_id DESC NULLS LAST,
+    currency DESC NULLS LAST) = 1
+)
+"""
+
+LATEST_TRANSACTION_VERSIONS_SQL = _VERSIONS_CTES_SQL + "SELECT * FROM merged"
+
+MERGED_MONTHLY_REVENUE_SQL = (
+    _VERSIONS_CTES_SQL
+    + """
+, first_load AS (
+  SELECT DISTINCT t_transaction_id, t_customer_id, t_subscription_id, t_date_utc AS date_utc, t_total AS total,
+    t_currency
+  FROM txn_class WHERE reason IS NULL AND src = 1
+), after AS (
+  SELECT date_trunc('month', date_utc) AS month, sum(total) AS revenue, count(*) AS transactions
+  FROM merged WHERE date_utc IS NOT NULL GROUP BY 1
+)
+SELECT month, CAST(revenue AS DECIMAL(28,2)) AS revenue, CAST(first_revenue AS DECIMAL(28,2)) AS first_revenue,
+  coalesce(transactions, 0) AS transactions
+FROM after FULL JOIN (
+  SELECT date_trunc('month', date_utc) AS month, sum(total) AS first_revenue FROM first_load
+  WHERE date_utc IS NOT NULL GROUP BY 1) b USING (month)"""
+)

@@ -328,3 +328,123 @@ def spending_per_user_currency(fct: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("transactions"),
         )
     )
+
+
+# ---- reference SQL ---------------------------------------------------------------
+# DuckDB statements of the reports over the star CTEs of ``star``; ``:as_of`` is
+# the report time as a timestamp literal text.
+
+from ledgerloom.plans.star import STAR_SCHEMA_CTES_SQL  # noqa: E402
+
+_WINDOW_SQL = """, win AS (
+  SELECT *, date_trunc('month', date_utc) AS month FROM fct_transaction
+  WHERE date_utc >= TIMESTAMP ':as_of' - INTERVAL 6 MONTH
+), wm AS (
+  SELECT month, sum(total) AS monthly_revenue FROM win GROUP BY month
+), wl AS (
+  SELECT month, monthly_revenue,
+    lag(month) OVER (ORDER BY month) AS prev_month,
+    lag(monthly_revenue) OVER (ORDER BY month) AS prev_month_revenue
+  FROM wm
+)
+"""
+
+MONTHLY_REVENUE_ALL_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT date_trunc('month', date_utc) AS month, CAST(sum(total) AS DECIMAL(28,2)) AS revenue,
+  count(*) AS transactions
+FROM fct_transaction WHERE date_utc IS NOT NULL GROUP BY 1"""
+
+MONTHLY_REVENUE_BY_CURRENCY_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT date_trunc('month', date_utc) AS month, currency, CAST(sum(total) AS DECIMAL(28,2)) AS revenue,
+  count(*) AS transactions
+FROM fct_transaction WHERE date_utc IS NOT NULL GROUP BY 1, 2"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT date_trunc('month', date_utc) AS month, count(DISTINCT customer_id) AS customers, count(*) AS transactions
+FROM fct_transaction WHERE date_utc IS NOT NULL GROUP BY 1"""
+
+MONTHLY_AVG_TRANSACTION_SQL = STAR_SCHEMA_CTES_SQL + _WINDOW_SQL + """
+SELECT month, CAST(sum(total) AS DOUBLE) / count(total) AS avg_transaction
+FROM win GROUP BY month ORDER BY month DESC LIMIT 6"""
+
+MONTHLY_AVG_PER_USER_SQL = STAR_SCHEMA_CTES_SQL + _WINDOW_SQL + """
+SELECT month, count(DISTINCT customer_id) AS customers, CAST(sum(total) AS DECIMAL(28,2)) AS revenue,
+  CAST(sum(total) AS DOUBLE) / count(DISTINCT customer_id) AS avg_per_customer
+FROM win WHERE customer_id IS NOT NULL GROUP BY month ORDER BY month DESC LIMIT 6"""
+
+MONTHLY_REVENUE_GROWTH_SQL = STAR_SCHEMA_CTES_SQL + _WINDOW_SQL + """
+SELECT month, CAST(monthly_revenue AS DECIMAL(28,2)) AS monthly_revenue,
+  CAST(prev_month_revenue AS DECIMAL(28,2)) AS prev_month_revenue,
+  round_even(CAST((monthly_revenue - prev_month_revenue) * 100 AS DOUBLE) / NULLIF(prev_month_revenue, 0), 2)
+    AS revenue_growth,
+  strftime(month, '%Y-%m') AS month_label,
+  CASE WHEN round_even(CAST((monthly_revenue - prev_month_revenue) * 100 AS DOUBLE) / NULLIF(prev_month_revenue, 0), 2) >= 0
+       THEN 'growth'
+       WHEN round_even(CAST((monthly_revenue - prev_month_revenue) * 100 AS DOUBLE) / NULLIF(prev_month_revenue, 0), 2) < 0
+       THEN 'decline' END AS growth_class
+FROM wl WHERE prev_month IS NOT NULL"""
+
+MONTHLY_GROWTH_LABELS_SQL = STAR_SCHEMA_CTES_SQL + _WINDOW_SQL + """
+SELECT month, CAST(monthly_revenue AS DECIMAL(28,2)) AS monthly_revenue,
+  CAST(prev_month_revenue AS DECIMAL(28,2)) AS prev_month_revenue,
+  CASE WHEN prev_month IS NULL THEN '0.00 %'
+       WHEN prev_month_revenue = 0 OR monthly_revenue IS NULL OR prev_month_revenue IS NULL THEN NULL
+       ELSE regexp_replace(CAST(round(CAST((monthly_revenue - prev_month_revenue) * 100 AS DECIMAL(38,10))
+              / CAST(prev_month_revenue AS DECIMAL(38,10)), 2) AS VARCHAR), '^(-?)0\\.', '\\1.') || ' %'
+  END AS revenue_growth
+FROM wl ORDER BY month DESC LIMIT 6"""
+
+TOP_USERS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT customer_id, total_spending FROM dim_user
+ORDER BY total_spending DESC NULLS FIRST, customer_id LIMIT 5"""
+
+PREVIEW_USERS_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM dim_user ORDER BY customer_id LIMIT 5"
+
+_PRODUCT_SALES_SQL = """, ps AS (
+  SELECT p.product, sum(f.total) AS total_sales
+  FROM fct_transaction f JOIN dim_product p ON f.subscription_id = p.subscription_id
+  GROUP BY p.product
+)
+"""
+
+TOP_PRODUCT_SQL = STAR_SCHEMA_CTES_SQL + _PRODUCT_SALES_SQL + """
+SELECT product, CAST(total_sales AS DECIMAL(28,2)) AS total_sales,
+  CASE WHEN total_sales IS NOT NULL THEN '$' || format('{:,.2f}', CAST(total_sales AS DECIMAL(28,2))) END
+    AS total_sales_label
+FROM ps ORDER BY total_sales DESC NULLS FIRST, product LIMIT 1"""
+
+PRODUCT_SALES_RANKING_SQL = STAR_SCHEMA_CTES_SQL + _PRODUCT_SALES_SQL + """
+SELECT product, CAST(total_sales AS DECIMAL(28,2)) AS total_sales,
+  CAST(row_number() OVER (ORDER BY total_sales DESC NULLS FIRST, product) AS INT) AS position
+FROM ps"""
+
+PRODUCT_SALES_NO_FANOUT_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT p.product, CAST(sum(f.total) AS DECIMAL(28,2)) AS total_sales, count(*) AS transactions
+FROM fct_transaction f JOIN (SELECT DISTINCT subscription_id, product FROM dim_product) p
+  ON f.subscription_id = p.subscription_id
+GROUP BY p.product"""
+
+PRODUCT_REVENUE_MONTHLY_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT date_trunc('month', f.date_utc) AS month, p.product, CAST(sum(f.total) AS DECIMAL(28,2)) AS total_sales,
+  count(*) AS transactions
+FROM fct_transaction f JOIN dim_product p ON f.subscription_id = p.subscription_id
+WHERE f.date_utc IS NOT NULL GROUP BY 1, 2"""
+
+PRODUCT_FANOUT_AUDIT_SQL = STAR_SCHEMA_CTES_SQL + """
+, multi AS (SELECT subscription_id, count(*) AS plans FROM dim_product GROUP BY 1 HAVING count(*) > 1)
+SELECT m.subscription_id, m.plans,
+  (SELECT count(*) FROM fct_transaction f WHERE f.subscription_id = m.subscription_id) AS transactions,
+  CAST(coalesce((SELECT sum(total) FROM fct_transaction f WHERE f.subscription_id = m.subscription_id), 0)
+    AS DECIMAL(28,2)) AS sales,
+  CAST((m.plans - 1) * coalesce((SELECT sum(total) FROM fct_transaction f
+    WHERE f.subscription_id = m.subscription_id), 0) AS DECIMAL(38,2)) AS overcount
+FROM multi m"""
+
+SPENDING_PER_USER_CURRENCY_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT customer_id, currency, CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) AS spending, count(*) AS transactions
+FROM fct_transaction WHERE customer_id IS NOT NULL GROUP BY 1, 2"""
+
+APPROX_MONTHLY_ACTIVE_CUSTOMERS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT date_trunc('month', date_utc) AS month, CAST(count(DISTINCT customer_id) AS DOUBLE) AS approx_customers,
+  count(*) AS transactions
+FROM fct_transaction WHERE date_utc IS NOT NULL GROUP BY 1"""

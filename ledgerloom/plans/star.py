@@ -151,3 +151,123 @@ def dim_user(raw_users: DataFrame, fct: DataFrame) -> DataFrame:
         "customer_email",
         F.coalesce("total_spending", F.lit(0).cast(SPENDING_TYPE)).alias("total_spending"),
     )
+
+
+# ---- reference SQL ---------------------------------------------------------------
+# DuckDB statements of the same rules over the raw extracts registered as views
+# (txn_extract, user_extract, product_extract, ...), used to test the plans above.
+# They parse dates differently on purpose: named regex groups, then a validating
+# strptime on a canonical text.
+
+NULL_TOKEN_LIST_SQL = "('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'None')"
+
+STAR_SCHEMA_CTES_SQL = f"""
+WITH txn_tok AS (
+  SELECT
+    CASE WHEN transaction_id IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE transaction_id END AS t_transaction_id,
+    CASE WHEN customer_id IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE customer_id END AS t_customer_id,
+    CASE WHEN subscription_id IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE subscription_id END AS t_subscription_id,
+    CASE WHEN date_utc IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE date_utc END AS date_text,
+    CASE WHEN total IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE total END AS total_text,
+    CASE WHEN currency IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE currency END AS t_currency,
+    *
+  FROM txn_extract
+),
+txn_groups AS (
+  SELECT *,
+    regexp_extract(date_text,
+      '^(\\d{{4}})-(\\d{{2}})-(\\d{{2}})(?:[ T](\\d{{2}}):(\\d{{2}})(?::(\\d{{2}}))?(Z|([+-])(\\d{{2}}):(\\d{{2}}))?)?$',
+      ['y', 'm', 'd', 'h', 'mi', 's', 'zone', 'sign', 'oh', 'om']) AS iso,
+    regexp_extract(date_text,
+      '^(\\d{{1,2}})/(\\d{{1,2}})/(\\d{{2}}|\\d{{4}})(?: (\\d{{1,2}}):(\\d{{2}})(?::(\\d{{2}}))?)?$',
+      ['a', 'b', 'y', 'h', 'mi', 's']) AS sl,
+    regexp_extract(date_text,
+      '^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\\d{{1,2}}), (\\d{{4}})$',
+      ['mon', 'd', 'y']) AS nm
+  FROM txn_tok
+),
+txn_canon AS (
+  SELECT *,
+    CASE
+      WHEN iso.y <> '' THEN printf('%s-%s-%s %s:%s:%s', iso.y, iso.m, iso.d,
+        coalesce(nullif(iso.h, ''), '00'), coalesce(nullif(iso.mi, ''), '00'), coalesce(nullif(iso.s, ''), '00'))
+      WHEN sl.a <> '' THEN printf('%04d-%02d-%02d %02d:%02d:%02d',
+        CASE WHEN length(sl.y) = 2 THEN 2000 + TRY_CAST(sl.y AS INT) ELSE TRY_CAST(sl.y AS INT) END,
+        CASE WHEN TRY_CAST(sl.a AS INT) > 12 THEN TRY_CAST(sl.b AS INT) ELSE TRY_CAST(sl.a AS INT) END,
+        CASE WHEN TRY_CAST(sl.a AS INT) > 12 THEN TRY_CAST(sl.a AS INT) ELSE TRY_CAST(sl.b AS INT) END,
+        TRY_CAST(coalesce(nullif(sl.h, ''), '0') AS INT), TRY_CAST(coalesce(nullif(sl.mi, ''), '0') AS INT),
+        TRY_CAST(coalesce(nullif(sl.s, ''), '0') AS INT))
+      WHEN nm.mon <> '' THEN printf('%s-%02d-%02d 00:00:00', nm.y,
+        list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], nm.mon),
+        TRY_CAST(nm.d AS INT))
+    END AS canon,
+    CASE WHEN iso.oh <> '' THEN (CASE WHEN iso.sign = '-' THEN -1 ELSE 1 END)
+      * (TRY_CAST(iso.oh AS INT) * 60 + TRY_CAST(iso.om AS INT)) ELSE 0 END AS offset_minutes
+  FROM txn_groups
+),
+txn_typed AS (
+  SELECT *,
+    CAST(try_strptime(canon, '%Y-%m-%d %H:%M:%S') - to_minutes(CAST(offset_minutes AS BIGINT)) AS TIMESTAMP) AS t_date_utc,
+    CASE WHEN regexp_full_match(total_text, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)')
+      THEN TRY_CAST(total_text AS DECIMAL(18,2)) END AS t_total
+  FROM txn_canon
+),
+txn_class AS (
+  SELECT *,
+    CASE WHEN date_text IS NOT NULL AND t_date_utc IS NULL THEN 'bad_date'
+         WHEN total_text IS NOT NULL AND t_total IS NULL THEN 'bad_total' END AS reason
+  FROM txn_typed
+),
+fct_transaction AS (
+  SELECT DISTINCT t_transaction_id AS transaction_id, t_customer_id AS customer_id,
+    t_subscription_id AS subscription_id, t_date_utc AS date_utc, t_total AS total, t_currency AS currency
+  FROM txn_class WHERE reason IS NULL
+),
+dim_product AS (
+  SELECT DISTINCT
+    CASE WHEN subscription_id IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE subscription_id END AS subscription_id,
+    CASE WHEN plan IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE plan END AS plan,
+    CASE WHEN product IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE product END AS product
+  FROM product_extract
+),
+user_tok AS (
+  SELECT
+    CASE WHEN customer_id IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE customer_id END AS customer_id,
+    CASE WHEN customer_name IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE customer_name END AS customer_name,
+    CASE WHEN customer_email IN {NULL_TOKEN_LIST_SQL} THEN NULL ELSE customer_email END AS customer_email,
+    line_no, extract_file
+  FROM user_extract
+),
+user_dedup AS (
+  SELECT customer_id, customer_name, customer_email, min(line_no) AS line_no
+  FROM user_tok GROUP BY ALL
+),
+user_latest AS (
+  SELECT customer_id,
+    arg_max(customer_name, line_no) FILTER (WHERE customer_name IS NOT NULL) AS customer_name,
+    arg_max(customer_email, line_no) FILTER (WHERE customer_email IS NOT NULL) AS customer_email
+  FROM user_dedup WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+spending AS (
+  SELECT customer_id, coalesce(sum(total), 0) AS total_spending
+  FROM fct_transaction WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+dim_user AS (
+  SELECT u.customer_id, u.customer_name, u.customer_email,
+    CAST(coalesce(s.total_spending, 0) AS DECIMAL(28,2)) AS total_spending
+  FROM user_latest u LEFT JOIN spending s USING (customer_id)
+)
+"""
+
+FCT_TRANSACTION_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM fct_transaction"
+DIM_PRODUCT_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM dim_product"
+DIM_USER_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM dim_user"
+DEDUP_USER_ROWS_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM user_dedup"
+LATEST_USER_ATTRIBUTES_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM user_latest"
+SPENDING_PER_USER_SQL = STAR_SCHEMA_CTES_SQL + "SELECT customer_id, CAST(total_spending AS DECIMAL(28,2)) AS total_spending FROM spending"
+QUARANTINED_TRANSACTIONS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT transaction_id, customer_id, subscription_id, date_utc, total, currency, extract_file, extracted_at, reason
+FROM txn_class WHERE reason IS NOT NULL"""
+PARSED_DATE_TEXTS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT DISTINCT date_utc AS date_text, t_date_utc AS date_utc, t_date_utc IS NOT NULL AS readable
+FROM txn_class WHERE date_utc IS NOT NULL"""
