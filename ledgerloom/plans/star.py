@@ -46,7 +46,7 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
     (timestamp), ``t_total`` (decimal) and ``reason`` (null for a readable row).
     """
     amount, columns = cached_expressions("classify-transactions", _classify_columns)
-    typed = with_parsed_timestamp(raw, "date_utc", "t_date_utc").withColumn("t_total", amount)
+    typed = with_parsed_timestamp(spread_narrow_scan(raw), "date_utc", "t_date_utc").withColumn("t_total", amount)
     return typed.select(*columns)
 
 
@@ -68,6 +68,22 @@ def _classify_columns():
     return parse_amount("total"), columns
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch input read as fewer partitions than the cluster has cores.
+
+    A file with few row groups scans as few tasks however many cores there are;
+    the date parse that follows is CPU-bound, so such input is dealt round-robin
+    over the default parallelism first. Inputs with enough splits (any large
+    table) are left alone, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def typed_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Readable transaction rows with the six typed fact columns (repeats kept).
 
