@@ -209,6 +209,10 @@ def product_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_fanout_audit(_fct(spark, folder), _dim_product(spark, folder))
 
 
+def monthly_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_refunds(_fct(spark, folder))
+
+
 # ---- audits ----------------------------------------------------------------------
 
 def customer_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,6 +253,10 @@ def spending_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.spending_reconciliation(fct, _dim_user(spark, folder, fct))
 
 
+def currency_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.currency_spelling_audit(_fct(spark, folder))
+
+
 def user_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.user_attribute_conflicts(read_user_extract(spark, folder))
 

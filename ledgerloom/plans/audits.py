@@ -309,6 +309,25 @@ def customer_email_clusters(raw_users: DataFrame) -> DataFrame:
     )
 
 
+def currency_spelling_audit(fct: DataFrame) -> DataFrame:
+    """Currency texts that differ from their lower-case, trimmed code ('USD', 'Eur').
+
+    Amount reports that match currencies exactly leave these rows out. One row per
+    such spelling: its canonical code, rows, distinct customers and summed amount.
+    """
+    canonical = F.lower(F.trim(F.col("currency")))
+    return (
+        fct.where(F.col("currency").isNotNull() & (F.col("currency") != canonical))
+        .groupBy("currency")
+        .agg(
+            F.first(canonical).alias("canonical"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.coalesce(F.sum("total"), F.lit(0).cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE).alias("amount"),
+        )
+    )
+
+
 # ---- reference SQL ---------------------------------------------------------------
 # DuckDB statements of the audits over the star CTEs of ``star``.
 
@@ -455,3 +474,8 @@ APPROX_AUDIT_CUSTOMERS_SQL = STAR_SCHEMA_CTES_SQL + """
 SELECT CAST(count(DISTINCT customer_id) FILTER (WHERE null_cls) AS DOUBLE) AS null_sub_customers,
   CAST(count(DISTINCT customer_id) FILTER (WHERE unknown_cls) AS DOUBLE) AS unknown_sub_customers
 FROM known"""
+
+CURRENCY_SPELLING_AUDIT_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT currency, lower(trim(currency)) AS canonical, count(*) AS rows, count(DISTINCT customer_id) AS customers,
+  CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) AS amount
+FROM fct_transaction WHERE currency IS NOT NULL AND currency <> lower(trim(currency)) GROUP BY 1, 2"""

@@ -330,6 +330,29 @@ def spending_per_user_currency(fct: DataFrame) -> DataFrame:
     )
 
 
+def monthly_refunds(fct: DataFrame) -> DataFrame:
+    """Refunds and voids per month and exact currency text.
+
+    ``refund_rows`` counts negative totals, ``void_rows`` zero totals;
+    ``refund_amount`` sums the negative totals and ``gross_sales`` the positive ones;
+    ``refund_share`` is ``-refund_amount / gross_sales`` (null without sales).
+    """
+    total = F.col("total")
+    zero = F.lit(0).cast(REVENUE_TYPE)
+    agg = (
+        _with_month(fct)
+        .groupBy("month", "currency")
+        .agg(
+            F.count_if(total < 0).alias("refund_rows"),
+            F.count_if(total == 0).alias("void_rows"),
+            F.coalesce(F.sum(F.when(total < 0, total)), zero).alias("refund_amount"),
+            F.coalesce(F.sum(F.when(total > 0, total)), zero).alias("gross_sales"),
+        )
+    )
+    share = F.when(F.col("gross_sales") != 0, -F.col("refund_amount").cast("double") / F.col("gross_sales").cast("double"))
+    return agg.withColumn("refund_share", share)
+
+
 # ---- reference SQL ---------------------------------------------------------------
 # DuckDB statements of the reports over the star CTEs of ``star``; ``:as_of`` is
 # the report time as a timestamp literal text.
@@ -448,3 +471,13 @@ APPROX_MONTHLY_ACTIVE_CUSTOMERS_SQL = STAR_SCHEMA_CTES_SQL + """
 SELECT date_trunc('month', date_utc) AS month, CAST(count(DISTINCT customer_id) AS DOUBLE) AS approx_customers,
   count(*) AS transactions
 FROM fct_transaction WHERE date_utc IS NOT NULL GROUP BY 1"""
+
+MONTHLY_REFUNDS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT date_trunc('month', date_utc) AS month, currency,
+  count(*) FILTER (WHERE total < 0) AS refund_rows, count(*) FILTER (WHERE total = 0) AS void_rows,
+  CAST(coalesce(sum(total) FILTER (WHERE total < 0), 0) AS DECIMAL(28,2)) AS refund_amount,
+  CAST(coalesce(sum(total) FILTER (WHERE total > 0), 0) AS DECIMAL(28,2)) AS gross_sales,
+  CASE WHEN coalesce(sum(total) FILTER (WHERE total > 0), 0) <> 0
+    THEN -CAST(coalesce(sum(total) FILTER (WHERE total < 0), 0) AS DOUBLE)
+         / CAST(sum(total) FILTER (WHERE total > 0) AS DOUBLE) END AS refund_share
+FROM fct_transaction WHERE date_utc IS NOT NULL GROUP BY 1, 2"""

@@ -60,6 +60,8 @@ CASES = [
         [jobs.read_txn_extract(s, d), jobs.read_txn_late_extract(s, d)])),
      incremental.LATEST_TRANSACTION_VERSIONS_SQL),
     ("merged_monthly_revenue", jobs.merged_monthly_revenue, incremental.MERGED_MONTHLY_REVENUE_SQL),
+    ("monthly_refunds", jobs.monthly_refunds, reports.MONTHLY_REFUNDS_SQL),
+    ("currency_spelling_audit", jobs.currency_spelling_audit, audits.CURRENCY_SPELLING_AUDIT_SQL),
 ]
 
 SCALES = ["sf0.01", "odd"]
