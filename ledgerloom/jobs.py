@@ -564,7 +564,7 @@ def incremental_fact_merge(spark: SparkSession, folder: str, location: str | Non
         current = read_table(spark, "fct_transaction_latest", location)
         current.schema  # resolve now, so a missing table falls back to a rebuild
         current = current.select(*late.columns)
-    except AnalysisException:
+    except (AnalysisException, FileNotFoundError):
         current = incremental.typed_versions([read_txn_extract(spark, folder)])
     merged = incremental.latest_versions(current.unionByName(late)).checkpoint()
     replace_table(merged, "fct_transaction_latest", location)

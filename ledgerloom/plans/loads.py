@@ -1,11 +1,12 @@
 """File-by-file loads with a ledger, safe to rerun and to restart.
 
 State lives under a folder the caller names (normally under the cluster's shared
-checkpoint folder). Each load batch writes its rows to its own sub-folder
-``batch=<id>`` (overwritten if a crashed attempt left a partial one) and only then
-records its files in the ledger, also under ``batch=<id>``. Readers take only
-batches the ledger lists, so a batch is visible exactly once or not at all, and a
-rerun skips every file the ledger already holds.
+checkpoint folder). Each load batch writes its rows to a fresh sub-folder
+``batch=<id>/attempt=<id>`` and only then records its files, with that attempt,
+in the ledger. Readers take only the attempts the ledger lists, so a batch is
+visible exactly once or not at all; an attempt cut short by a crash is simply never
+read, and nothing is ever overwritten or deleted. A rerun skips every file the
+ledger already holds.
 
 Within a batch, files are still accounted one by one in name order with set
 operations, so loading all pending files in one batch or one file per batch gives
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.plans.star import FACT_COLUMNS, USER_COLUMNS, classify_transactions, user_rows
+from ledgerloom.plans.warehouse import new_version_id
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -30,42 +32,46 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("rows_quarantined", T.LongType()),
         T.StructField("rows_added", T.LongType()),
         T.StructField("batch", T.StringType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def _read_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        r = spark.read
-        return (r.schema(schema) if schema is not None else r).parquet(path)
+        return spark.read.option("basePath", path).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
-def committed_batches(spark: SparkSession, state: str) -> list[str]:
-    ledger = _read_or_empty(spark, os.path.join(state, "ledger"))
-    if ledger is None:
-        return []
-    return sorted(r["batch"] for r in ledger.select("batch").distinct().collect())
-
-
 def read_ledger(spark: SparkSession, state: str) -> DataFrame:
+    """Committed ledger rows, one attempt per batch."""
     ledger = _read_or_empty(spark, os.path.join(state, "ledger"))
     if ledger is None:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return ledger
+    ledger = ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
+    first = ledger.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return ledger.join(first, ["batch", "attempt"]).select(*LEDGER_SCHEMA.names)
+
+
+def committed_batches(spark: SparkSession, state: str) -> list[tuple[str, str]]:
+    """(batch, attempt) pairs the ledger has committed, oldest batch first."""
+    rows = read_ledger(spark, state).select("batch", "attempt").distinct().collect()
+    return sorted((r["batch"], r["attempt"]) for r in rows)
 
 
 def _committed(spark: SparkSession, state: str, name: str) -> DataFrame | None:
-    batches = committed_batches(spark, state)
-    if not batches:
+    pairs = committed_batches(spark, state)
+    if not pairs:
         return None
     df = _read_or_empty(spark, os.path.join(state, name))
     if df is None:
         return None
-    return df.where(F.col("batch").isin(*batches)).drop("batch")
+    keep = spark.createDataFrame(pairs, "batch string, attempt string")
+    df = df.withColumn("batch", F.col("batch").cast("string")).withColumn("attempt", F.col("attempt").cast("string"))
+    return df.join(keep, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def _pending_files(spark: SparkSession, raw: DataFrame, state: str, files_per_batch: int | None) -> list[list[str]]:
@@ -78,8 +84,8 @@ def _pending_files(spark: SparkSession, raw: DataFrame, state: str, files_per_ba
     return [names[i:i + size] for i in range(0, len(names), size)]
 
 
-def _write_batch(df: DataFrame, state: str, name: str, batch: str) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(state, name, f"batch={batch}"))
+def _write_batch(df: DataFrame, state: str, name: str, batch: str, attempt: str) -> None:
+    df.write.mode("errorifexists").parquet(os.path.join(state, name, f"batch={batch}", f"attempt={attempt}"))
 
 
 def load_transaction_files(
@@ -92,7 +98,7 @@ def load_transaction_files(
     name) held. Batches are driven from the (small) list of file names only.
     """
     for files in _pending_files(spark, raw, state, files_per_batch):
-        batch = files[0]
+        batch, attempt = files[0], new_version_id()
         c = classify_transactions(raw.where(F.col("extract_file").isin(*files)))
         per_file = c.groupBy("extract_file").agg(
             F.count(F.lit(1)).alias("rows_read"),
@@ -108,7 +114,7 @@ def load_transaction_files(
         if existing is not None:
             tuples = tuples.join(existing, [tuples[n].eqNullSafe(existing[n]) for n in FACT_COLUMNS], "left_anti")
         tuples = tuples.checkpoint()
-        _write_batch(tuples.select(*FACT_COLUMNS), state, "fact", batch)
+        _write_batch(tuples.select(*FACT_COLUMNS), state, "fact", batch, attempt)
         added = tuples.groupBy(F.col("first_file").alias("extract_file")).agg(F.count(F.lit(1)).alias("rows_added"))
         ledger = per_file.join(added, "extract_file", "left").select(
             "extract_file",
@@ -116,8 +122,8 @@ def load_transaction_files(
             "rows_quarantined",
             F.coalesce("rows_added", F.lit(0).cast("bigint")).alias("rows_added"),
         )
-        _write_batch(ledger, state, "ledger", batch)
-    return read_ledger(spark, state).drop("batch")
+        _write_batch(ledger, state, "ledger", batch, attempt)
+    return read_ledger(spark, state).drop("batch", "attempt")
 
 
 def loaded_fact(spark: SparkSession, state: str) -> DataFrame:
@@ -140,14 +146,14 @@ def merge_user_files(
     under ``state`` so later files are checked against all earlier ones.
     """
     for files in _pending_files(spark, raw_users, state, files_per_batch):
-        batch = files[0]
+        batch, attempt = files[0], new_version_id()
         rows = user_rows(raw_users.where(F.col("extract_file").isin(*files)))
         firsts = rows.groupBy(*USER_COLUMNS).agg(F.min(F.struct("extract_file", "line_no")).alias("pos"))
         seen = _committed(spark, state, "seen")
         if seen is not None:
             firsts = firsts.join(seen, [firsts[c].eqNullSafe(seen[c]) for c in USER_COLUMNS], "left_anti")
         firsts = firsts.checkpoint()
-        _write_batch(firsts.select(*USER_COLUMNS), state, "seen", batch)
+        _write_batch(firsts.select(*USER_COLUMNS), state, "seen", batch, attempt)
         name, email, pos = F.col("customer_name"), F.col("customer_email"), F.col("pos")
         changes = (
             firsts.where(F.col("customer_id").isNotNull())
@@ -174,7 +180,7 @@ def merge_user_files(
                 F.coalesce("new_file", "last_file").alias("last_file"),
             )
         # Each batch stores the full current table; readers take the newest one.
-        _write_batch(merged, state, "customers_v", batch)
+        _write_batch(merged, state, "customers_v", batch, attempt)
         _write_batch(
             raw_users.where(F.col("extract_file").isin(*files))
             .groupBy("extract_file")
@@ -184,12 +190,15 @@ def merge_user_files(
             state,
             "ledger",
             batch,
+            attempt,
         )
     return current_customers(spark, state)
 
 
 def current_customers(spark: SparkSession, state: str) -> DataFrame:
-    batches = committed_batches(spark, state)
-    if not batches:
+    """The customer table of the latest committed batch."""
+    pairs = committed_batches(spark, state)
+    if not pairs:
         raise FileNotFoundError(f"nothing loaded under {state}")
-    return spark.read.parquet(os.path.join(state, "customers_v", f"batch={batches[-1]}"))
+    batch, attempt = pairs[-1]
+    return spark.read.parquet(os.path.join(state, "customers_v", f"batch={batch}", f"attempt={attempt}"))

@@ -7,31 +7,77 @@ publishing (see :func:`ledgerloom.plans.audits.primary_key_violations`).
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def new_version_id() -> str:
+    """A fresh, time-ordered folder id (starts with a letter so it stays text)."""
+    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible sub-folders of ``path`` (empty if it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and not st.getPath().getName().startswith(("_", "."))
+    )
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_version(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new version under ``folder``; nothing is overwritten."""
+    path = os.path.join(folder, f"version={new_version_id()}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest committed version under ``folder``, if any."""
+    for name in reversed(list_folders(spark, folder)):
+        path = os.path.join(folder, name)
+        if name.startswith("version=") and _committed(spark, path):
+            return path
+    return None
+
+
 def replace_table(df: DataFrame, name: str, location: str | None = None) -> None:
     """Replace table ``name`` with ``df``.
 
-    With ``location``, the table is Parquet at ``<location>/<name>`` (registered as
-    a temporary view of that name); otherwise it is a managed catalog table in the
-    current database.
+    Without ``location`` it is a managed catalog table in the current database,
+    replaced the catalog's way. With ``location``, each publication is a new
+    Parquet version under ``<location>/<name>`` (older versions are left for the
+    owner to expire) and the temporary view ``name`` points at it.
     """
     spark = df.sparkSession
     if location is None:
         df.write.mode("overwrite").format("parquet").saveAsTable(name)
     else:
-        path = os.path.join(location, name)
-        df.write.mode("overwrite").parquet(path)
+        path = write_version(df, os.path.join(location, name))
         spark.read.parquet(path).createOrReplaceTempView(name)
 
 
 def read_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
-    """Read a table written by :func:`replace_table`."""
+    """Read the current version of a table written by :func:`replace_table`."""
     if location is None:
         return spark.table(name)
-    return spark.read.parquet(os.path.join(location, name))
+    path = latest_version(spark, os.path.join(location, name))
+    if path is None:
+        raise FileNotFoundError(f"no published version of {name} under {location}")
+    return spark.read.parquet(path)
 
 
 def run_sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:

@@ -4,9 +4,11 @@ Delivered files (Parquet with the raw transaction extract schema) land in a
 folder; each job reads them as a stream with the schema declared, types and
 quarantines rows exactly as the batch fact build does, and keeps its output
 current. Every job has its own checkpoint folder: a stopped job restarts from
-its saved offsets and state, and its sinks are exactly-once (Spark's file sink
-commits each batch through its log; ``foreachBatch`` sinks overwrite a folder
-named by the batch id, so a replayed batch replaces its own output).
+its saved offsets and state, and its results are exactly-once. Spark's file sink
+commits each batch through its log; ``foreachBatch`` sinks write each batch to a
+fresh ``batch_id=<n>/attempt=<id>`` folder and readers use one attempt per batch
+(a batch replayed after a crash writes the same rows again), so nothing is ever
+overwritten or deleted.
 
 Jobs run with an ``availableNow`` trigger by default: they process everything
 that has landed, in batches of at most ``max_files_per_trigger`` files, and stop.
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import month_start
 from ledgerloom.plans.incremental import latest_versions
 from ledgerloom.plans.star import FACT_COLUMNS, RAW_TXN_COLUMNS, SPENDING_TYPE, classify_transactions
+from ledgerloom.plans.warehouse import new_version_id
 from ledgerloom.sources.extracts import TXN_EXTRACT_SCHEMA
 
 
@@ -72,10 +75,17 @@ def fact_ingest(
 
 def _batch_writer(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        path = os.path.join(target, f"batch_id={batch_id}", f"attempt={new_version_id()}")
+        batch.write.mode("errorifexists").parquet(path)
     return write
 
 
+def _one_attempt_per_batch(updates: DataFrame) -> DataFrame:
+    """Rows of the first attempt of every batch (replays repeat the same rows)."""
+    first = updates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return updates.join(first, ["batch_id", "attempt"], "left_semi")
+
+
 def fact_upsert(
     spark: SparkSession,
     landings: list[str],
@@ -96,7 +106,7 @@ def fact_upsert(
     winners = latest_versions(stream)
     _run(winners.writeStream.outputMode("update").foreachBatch(_batch_writer(target))
          .option("checkpointLocation", checkpoint))
-    return latest_versions(spark.read.parquet(target).drop("batch_id"))
+    return latest_versions(_one_attempt_per_batch(spark.read.parquet(target)).drop("batch_id", "attempt"))
 
 
 def running_monthly_revenue(
@@ -113,11 +123,12 @@ def running_monthly_revenue(
         .agg(F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-
-    _run(monthly.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(target)
+    _run(monthly.writeStream.outputMode("complete").foreachBatch(_batch_writer(target))
+         .option("checkpointLocation", checkpoint))
+    # Complete mode: the newest batch holds the whole result.
+    snapshots = _one_attempt_per_batch(spark.read.parquet(target))
+    newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
+    return snapshots.join(newest, "batch_id", "left_semi").drop("batch_id", "attempt")
 
 
 def running_spending_per_user(
@@ -136,7 +147,7 @@ def running_spending_per_user(
     )
     _run(spend.writeStream.outputMode("update").foreachBatch(_batch_writer(target))
          .option("checkpointLocation", checkpoint))
-    updates = spark.read.parquet(target)
+    updates = _one_attempt_per_batch(spark.read.parquet(target))
     return updates.groupBy("customer_id").agg(
         F.max_by("total_spending", "batch_id").alias("total_spending")
     )
