@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import null_if_token, with_parsed_timestamp
+from ledgerloom.operators import attach_by_key
 from ledgerloom.plans import audits, delimited, incremental, loads, reports, star
 from ledgerloom.plans.warehouse import (
     JDBC_PRIMARY_KEYS,
@@ -126,7 +127,8 @@ def first_row_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """
     users = star.dedup_user_rows(read_user_extract(spark, folder)).where(F.col("customer_id").isNotNull())
     spend = star.spending_per_user(_fct(spark, folder))
-    rows = users.join(spend, "customer_id", "left").withColumn(
+    # Salted: a customer with very many rows is spread over several tasks.
+    rows = attach_by_key(users, spend, "customer_id", salt_by=("line_no",), how="left").withColumn(
         "total_spending", F.coalesce("total_spending", F.lit(0).cast(star.SPENDING_TYPE))
     )
     best = F.min(
@@ -380,7 +382,7 @@ def ingest_raw_extract_files(spark: SparkSession, folder: str, location: str | N
     raw = read_raw_lines(spark, folder)
     checks = delimited.extract_schema_check(raw).checkpoint()
     accepted = checks.where("accepted").select("extract_file", "kind")
-    lines = delimited.decoded_lines(raw).join(accepted, "extract_file", "inner").checkpoint()
+    lines = delimited.decoded_lines(raw, accepted).checkpoint()
     replace_table(lines.where(F.col("reason").isNotNull()).select("extract_file", "line_no", "reason"),
                   "rejected_extract_lines", location)
 

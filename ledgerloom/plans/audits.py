@@ -93,9 +93,9 @@ def _known_customer_subscriptions(fct: DataFrame, dim_user: DataFrame, dim_produ
         )
     )
     known = per_pair.join(dim_user.select("customer_id"), "customer_id", "left_semi")
-    catalog = dim_product.select("subscription_id").where(F.col("subscription_id").isNotNull()).distinct()
-    catalog = catalog.withColumn("in_catalog", F.lit(True))
-    return known.join(catalog, "subscription_id", "left")
+    # Salted, since one subscription may be bought by a large share of customers.
+    return flag_membership(known, dim_product, "subscription_id", "subscription_id", "in_catalog",
+                           salt_by=("customer_id", "subscription_id"))
 
 
 def subscription_audit(fct: DataFrame, dim_user: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def subscription_audit(fct: DataFrame, dim_user: DataFrame, dim_product: DataFra
     """
     rows = _known_customer_subscriptions(fct, dim_user, dim_product)
     null_cls = F.col("subscription_id").isNull()
-    unknown_cls = F.col("subscription_id").isNotNull() & F.col("in_catalog").isNull()
+    unknown_cls = F.col("subscription_id").isNotNull() & ~F.col("in_catalog")
 
     def measures(prefix, cls):
         return [
@@ -125,7 +125,7 @@ def approx_audit_customers(
     """HyperLogLog++ estimates of the two distinct-customer measures of the audit."""
     rows = _known_customer_subscriptions(fct, dim_user, dim_product)
     null_cls = F.col("subscription_id").isNull()
-    unknown_cls = F.col("subscription_id").isNotNull() & F.col("in_catalog").isNull()
+    unknown_cls = F.col("subscription_id").isNotNull() & ~F.col("in_catalog")
     return rows.agg(
         F.approx_count_distinct(F.when(null_cls, F.col("customer_id")), rsd).cast("double").alias("null_sub_customers"),
         F.approx_count_distinct(F.when(unknown_cls, F.col("customer_id")), rsd).cast("double").alias("unknown_sub_customers"),

@@ -98,15 +98,26 @@ def extract_schema_check(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def decoded_lines(raw_lines: DataFrame) -> DataFrame:
-    """Every non-blank data line with its fields, its file's header and a reject reason."""
+def decoded_lines(raw_lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Every non-blank data line with its fields, its file's header and a reject reason.
+
+    ``files`` (one row per ``extract_file``, e.g. the accepted files with their
+    kind) limits the lines to those files and carries its other columns along; it is
+    attached in the same salted lookup as the header, so a huge file is spread over
+    many tasks.
+    """
     h = headers(raw_lines).select("extract_file", "names", "collides")
+    extra = []
+    if files is not None:
+        h = h.join(files, "extract_file")
+        extra = [c for c in files.columns if c != "extract_file"]
     data = raw_lines.where((F.col("line_no") > 1) & ~_is_blank(F.col("line")))
     data = attach_by_key(data, h, "extract_file", salt_by=("extract_file", "line_no"))
     fields = split_fields(F.col("line"))
     return data.select(
         "extract_file",
         "line_no",
+        *extra,
         "names",
         fields.alias("fields"),
         F.when(F.col("collides"), F.lit(HEADER_COLLISION))
@@ -134,22 +145,3 @@ def parse_delimited_extracts(raw_lines: DataFrame) -> DataFrame:
         F.col("c.names").alias("column_name"),
         _null_token(F.col("c.fields")).alias("value"),
     ).where(F.col("column_name").isNotNull())
-
-
-def accepted_rows(raw_lines: DataFrame, kind: str, checks: DataFrame | None = None) -> DataFrame:
-    """Accepted lines of accepted files of one kind, as rows of that kind's columns.
-
-    Files are combined by normalised column name; extra columns are ignored and
-    missing trailing fields are null. Values keep their text; null tokens stay as
-    text so that the kind's own cleaning sees them.
-    """
-    checks = extract_schema_check(raw_lines) if checks is None else checks
-    good_files = checks.where(F.col("accepted") & (F.col("kind") == kind)).select("extract_file")
-    lines = decoded_lines(raw_lines).where(F.col("reason").isNull())
-    lines = lines.join(good_files, "extract_file", "left_semi")
-    as_map = F.map_from_entries(F.arrays_zip("names", "fields"))
-    return lines.select(
-        "extract_file",
-        "line_no",
-        *[as_map[c].alias(c) for c in EXPECTED_COLUMNS[kind]],
-    )

@@ -57,3 +57,51 @@ def test_parse_and_reject(spark):
     bad = {(r["extract_file"], r["line_no"]): r["reason"]
            for r in delimited.malformed_extract_lines(raw(spark)).collect()}
     assert bad == {(f, 5): "too_many_fields", ("users_20240102_c.tsv", 2): "header_collision"}
+
+
+def _python_decode(lines):
+    """Brute-force decoder with the csv module, line by line."""
+    import csv
+
+    def split(line):
+        return next(csv.reader([line], delimiter="\t", quotechar='"', doublequote=True, strict=False))
+
+    tokens = {"", "NA", "N/A", "NULL", "null", "NaN", "None"}
+    headers = {}
+    for f, n, line in lines:
+        if n == 1:
+            names = [h.replace(" ", "_").replace("(", "").replace(")", "").lower() for h in line.split("\t")]
+            headers[f] = names
+    cells, rejected = {}, {}
+    for f, n, line in lines:
+        if n == 1 or line.strip(" ") == "":
+            continue
+        names = headers[f]
+        fields = split(line)
+        if len(set(names)) != len(names):
+            rejected[(f, n)] = "header_collision"
+        elif len(fields) > len(names):
+            rejected[(f, n)] = "too_many_fields"
+        else:
+            for i, name in enumerate(names):
+                v = fields[i] if i < len(fields) else None
+                cells[(f, n, name)] = None if v in tokens else v
+    return cells, rejected
+
+
+def test_decoding_matches_brute_force(spark):
+    import os
+    from conftest import data_dir
+    from ledgerloom.sources import read_raw_lines
+
+    for scale in ("sf0.01", "odd"):
+        folder = data_dir(scale)
+        if not os.path.isdir(folder):
+            continue
+        raw = read_raw_lines(spark, folder)
+        lines = [tuple(r) for r in raw.collect()]
+        cells, rejected = _python_decode(lines)
+        got_cells = {(r[0], r[1], r[2]): r[3] for r in delimited.parse_delimited_extracts(raw).collect()}
+        got_rejected = {(r[0], r[1]): r[2] for r in delimited.malformed_extract_lines(raw).collect()}
+        assert got_rejected == rejected, scale
+        assert got_cells == cells, scale
