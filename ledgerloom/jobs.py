@@ -93,9 +93,11 @@ def quarantine_bad_transactions(spark: SparkSession, folder: str, location: str
 def parse_mixed_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct non-null date text with its UTC instant and whether it is readable."""
     texts = read_txn_extract(spark, folder).select(F.col("date_utc").alias("date_text"))
-    texts = texts.where(F.col("date_text").isNotNull()).distinct()
+    texts = star.spread_narrow_scan(texts.where(F.col("date_text").isNotNull()))
+    # Parse before the distinct: the parse then runs in the scan's tasks, and the
+    # instant depends only on the text, so the distinct rows are the same.
     parsed = with_parsed_timestamp(texts, "date_text", "date_utc")
-    return parsed.select("date_text", "date_utc", F.col("date_utc").isNotNull().alias("readable"))
+    return parsed.select("date_text", "date_utc", F.col("date_utc").isNotNull().alias("readable")).distinct()
 
 
 def dedup_user_rows(spark: SparkSession, folder: str) -> DataFrame:

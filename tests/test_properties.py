@@ -177,3 +177,38 @@ def test_build_star_schema_publishes(spark, golden, scratch):
     assert out == {"dim_product": (4, 0), "fct_transaction": (11, 0), "dim_user": (6, 0)}
     again = {r[0]: (r[1], r[2]) for r in jobs.build_star_schema(spark, golden, location=loc).collect()}
     assert again == out
+
+
+def _sequential_users(raw_rows):
+    """Apply customer rows one at a time in (file, line) order, as a person would."""
+    tokens = {"", "NA", "N/A", "NULL", "null", "NaN", "None"}
+    seen, table, history = set(), {}, {}
+    for cid, name, email, f, line in sorted(raw_rows, key=lambda r: (r[3], r[4])):
+        cid, name, email = (None if v in tokens else v for v in (cid, name, email))
+        key = (cid, name, email)
+        if key in seen:
+            continue
+        seen.add(key)
+        if cid is None:
+            continue
+        old = table.get(cid, (None, None, None))
+        new = (name if name is not None else old[0], email if email is not None else old[1], f)
+        if cid not in table or (new[0], new[1]) != (old[0], old[1]):
+            history.setdefault(cid, []).append((line, new[0], new[1]))
+        table[cid] = new
+    return table, history
+
+
+def test_user_merge_and_history_match_sequential_application(spark):
+    raw = read_user_extract(spark, data_dir("sf0.01"))
+    table, history = _sequential_users([tuple(r) for r in raw.select(
+        "customer_id", "customer_name", "customer_email", "extract_file", "line_no").collect()])
+    state = tempfile.mkdtemp(prefix="users-")
+    merged = {r[0]: tuple(r[1:]) for r in loads.merge_user_files(spark, raw, state).collect()}
+    assert merged == table
+    expected = []
+    for cid, versions in history.items():
+        for i, (line, name, email) in enumerate(versions):
+            nxt = versions[i + 1][0] if i + 1 < len(versions) else None
+            expected.append((cid, line, nxt, name, email, nxt is None))
+    assert_same_rows(rows(incremental.user_change_history(raw, block_lines=101)), expected, "history")
