@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import NULL_TOKENS, month_start, with_parsed_timestamp
 from ledgerloom.operators import flag_membership, key_violations
 from ledgerloom.operators.components import component_sizes, min_label_components
-from ledgerloom.plans.reports import as_of_column
+from ledgerloom.plans.reports import APPROX_RSD, as_of_column
 from ledgerloom.plans.star import (
     FACT_COLUMNS,
     PRODUCT_COLUMNS,
@@ -120,7 +120,7 @@ def subscription_audit(fct: DataFrame, dim_user: DataFrame, dim_product: DataFra
 
 
 def approx_audit_customers(
-    fct: DataFrame, dim_user: DataFrame, dim_product: DataFrame, rsd: float = 0.01
+    fct: DataFrame, dim_user: DataFrame, dim_product: DataFrame, rsd: float = APPROX_RSD
 ) -> DataFrame:
     """HyperLogLog++ estimates of the two distinct-customer measures of the audit."""
     rows = _known_customer_subscriptions(fct, dim_user, dim_product)

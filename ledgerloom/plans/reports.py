@@ -25,6 +25,10 @@ from ledgerloom.functions.labels import percent_change
 
 REVENUE_TYPE = "decimal(28,2)"
 
+# Relative standard deviation of the distinct-count sketches: a 5% error bound is
+# then four standard errors away. Lower values cost noticeably more per group.
+APPROX_RSD = 0.0125
+
 
 def as_of_column(as_of: str | datetime | None) -> Column:
     """The report time as a ``timestamp_ntz`` column; ``None`` is the current time."""
@@ -75,7 +79,7 @@ def monthly_active_customers(fct: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(fct: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_active_customers(fct: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per month (relative std. dev. ``rsd``).
 
     Memory per month is fixed by ``rsd``, however many customers there are.
