@@ -35,6 +35,7 @@ from ledgerloom.session import state_path, work_dir
 from ledgerloom.sources import (
     ExtractMissing,
     read_product_extract,
+    read_extract_files,
     read_raw_lines,
     read_txn_extract,
     read_txn_late_extract,
@@ -380,8 +381,20 @@ def ingest_raw_extract_files(spark: SparkSession, folder: str, location: str | N
     ``quarantine_file_transactions``; the cleaned rows are written to
     ``file_transactions``, ``file_users`` and ``file_products``.
     """
+    return load_extract_lines(spark, read_raw_lines(spark, folder), location)
+
+
+def ingest_delimited_files(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
+    """:func:`ingest_raw_extract_files` over delimited files on disk (file, folder or
+    glob); each file's name tells its kind (``transactions_…``, ``users_…``,
+    ``products_…``)."""
+    return load_extract_lines(spark, read_extract_files(spark, path), location)
+
+
+def load_extract_lines(spark: SparkSession, raw: DataFrame, location: str | None = None) -> DataFrame:
+    """Check headers, decode, type, quarantine and deduplicate numbered extract lines
+    (``extract_file, line_no, line``), write the cleaned tables and report counts."""
     work_dir(spark)
-    raw = read_raw_lines(spark, folder)
     checks = delimited.extract_schema_check(raw).checkpoint()
     accepted = checks.where("accepted").select("extract_file", "kind")
     lines = delimited.decoded_lines(raw, accepted).checkpoint()

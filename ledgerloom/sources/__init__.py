@@ -1,5 +1,6 @@
 """Readers for the raw extracts, delimited files and external databases."""
 
+from ledgerloom.sources.delimited import read_extract_files
 from ledgerloom.sources.extracts import (
     PRODUCT_EXTRACT_SCHEMA,
     RAW_LINES_SCHEMA,
@@ -21,6 +22,7 @@ __all__ = [
     "USER_EXTRACT_SCHEMA",
     "ExtractMissing",
     "read_extract",
+    "read_extract_files",
     "read_product_extract",
     "read_raw_lines",
     "read_txn_extract",

@@ -105,3 +105,34 @@ def test_decoding_matches_brute_force(spark):
         got_rejected = {(r[0], r[1]): r[2] for r in delimited.malformed_extract_lines(raw).collect()}
         assert got_rejected == rejected, scale
         assert got_cells == cells, scale
+
+
+def test_files_on_disk_become_numbered_lines(spark):
+    import os
+    import tempfile
+
+    from ledgerloom import jobs
+    from ledgerloom.sources import read_extract_files
+
+    folder = tempfile.mkdtemp(prefix="tsv-")
+    by_file = {}
+    for f, n, line in LINES:
+        by_file.setdefault(f, []).append(line)
+    # One larger made-up file split over many blocks of a small split size.
+    big = ["Subscription ID\tPlan\tProduct"] + [f"s{i}\tmonthly\tP{i % 7}" for i in range(20000)]
+    by_file["products_20240105_big.tsv"] = big
+    for f, lines in by_file.items():
+        with open(os.path.join(folder, f), "w", encoding="utf-8") as out:
+            out.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = sorted(tuple(r) for r in read_extract_files(spark, folder).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = sorted([(f, i + 1, line) for f, lines in by_file.items() for i, line in enumerate(lines)])
+    assert got == expected
+    report = {r["kind"]: tuple(r)[1:] for r in jobs.ingest_delimited_files(
+        spark, folder, location=tempfile.mkdtemp(prefix="wh-")).collect()}
+    # products: the big file plus products_..._b (its Notes column ignored).
+    assert report["products"] == (2, 20001, 0, 0, 20001)
+    assert report["users"][0] == 1
