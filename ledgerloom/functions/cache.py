@@ -8,7 +8,7 @@ built once can serve every plan of the same SparkContext.
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable
-from typing import TypeVar
+from typing import TypeVar, cast
 
 from pyspark import SparkContext
 
@@ -23,4 +23,4 @@ def cached_expressions(key: Hashable, build: Callable[[], T]) -> T:
     k = (ctx, key)
     if k not in _CACHE:
         _CACHE[k] = build()
-    return _CACHE[k]  # type: ignore[return-value]
+    return cast(T, _CACHE[k])

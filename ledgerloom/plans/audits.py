@@ -19,6 +19,8 @@ from ledgerloom.operators.components import component_sizes, min_label_component
 from ledgerloom.plans.reports import APPROX_RSD, as_of_column
 from ledgerloom.plans.star import (
     FACT_COLUMNS,
+    NULL_TOKEN_LIST_SQL,
+    STAR_SCHEMA_CTES_SQL,
     PRODUCT_COLUMNS,
     USER_COLUMNS,
     classify_transactions,
@@ -331,7 +333,6 @@ def currency_spelling_audit(fct: DataFrame) -> DataFrame:
 # ---- reference SQL ---------------------------------------------------------------
 # DuckDB statements of the audits over the star CTEs of ``star``.
 
-from ledgerloom.plans.star import NULL_TOKEN_LIST_SQL, STAR_SCHEMA_CTES_SQL  # noqa: E402
 
 CUSTOMER_AUDIT_SQL = STAR_SCHEMA_CTES_SQL + """
 SELECT

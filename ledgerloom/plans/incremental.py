@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import month_start
-from ledgerloom.plans.star import FACT_COLUMNS, classify_transactions, dedup_user_rows
+from ledgerloom.plans.star import STAR_SCHEMA_CTES_SQL, FACT_COLUMNS, classify_transactions, dedup_user_rows
 
 # Default width, in extract lines, of the blocks the customer history is cut into.
 HISTORY_BLOCK_LINES = 1 << 20
@@ -151,7 +151,6 @@ def user_change_history(raw_users: DataFrame, block_lines: int = HISTORY_BLOCK_L
 
 # ---- reference SQL ---------------------------------------------------------------
 
-from ledgerloom.plans.star import STAR_SCHEMA_CTES_SQL  # noqa: E402
 
 _VERSIONS_CTES_SQL = STAR_SCHEMA_CTES_SQL.replace(
     "FROM txn_extract",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import growth_class, money_label, month_start, percent_label
 from ledgerloom.functions.labels import percent_change
+from ledgerloom.plans.star import STAR_SCHEMA_CTES_SQL
 
 REVENUE_TYPE = "decimal(28,2)"
 
@@ -361,7 +362,6 @@ def monthly_refunds(fct: DataFrame) -> DataFrame:
 # DuckDB statements of the reports over the star CTEs of ``star``; ``:as_of`` is
 # the report time as a timestamp literal text.
 
-from ledgerloom.plans.star import STAR_SCHEMA_CTES_SQL  # noqa: E402
 
 _WINDOW_SQL = """, win AS (
   SELECT *, date_trunc('month', date_utc) AS month FROM fct_transaction

@@ -1,15 +1,10 @@
 import os
-import sys
 import tempfile
 from datetime import datetime
 
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
-from ledgerloom.session import build_session  # noqa: E402
+from ledgerloom.session import build_session
 
 
 def data_dir(scale: str) -> str:
