@@ -518,13 +518,11 @@ def dashboard_refresh(
     """Recompute the three dashboard reports with one ``as_of`` and replace a table
     for each (``report_monthly_avg_transaction``, ``report_top_product``,
     ``report_monthly_revenue_growth``). Returns each report's row count."""
+    work_dir(spark)
     now = spark.range(1).select(reports.as_of_column(as_of).alias("t")).first()["t"] if as_of is None else as_of
-    fct = _fct(spark, folder)
-    built = {
-        "monthly_avg_transaction": reports.monthly_avg_transaction(fct, now),
-        "top_product": reports.top_product(fct, _dim_product(spark, folder)),
-        "monthly_revenue_growth": reports.monthly_revenue_growth(fct, now),
-    }
+    # One pass over the fact; the small summary is checkpointed and feeds all three.
+    summary = reports.dashboard_summary(_fct(spark, folder), now).checkpoint()
+    built = reports.dashboard_reports(summary, _dim_product(spark, folder))
     rows = []
     for name, df in built.items():
         replace_table(df, f"report_{name}", location)

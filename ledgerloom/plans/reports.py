@@ -115,10 +115,22 @@ def monthly_avg_transaction(
     fct: DataFrame, as_of: str | datetime | None = None, months: int = 6, limit: int = 6
 ) -> DataFrame:
     """Mean total per transaction per month, for the ``limit`` newest window months."""
+    return avg_from_monthly(window_monthly_sums(fct, as_of, months), limit)
+
+
+def window_monthly_sums(fct: DataFrame, as_of: str | datetime | None = None, months: int = 6) -> DataFrame:
+    """Per window month: ``total_sum`` and ``total_count`` of the non-null totals."""
     return (
         _with_month(trailing_window(fct, as_of, months))
         .groupBy("month")
-        .agg((F.sum("total").cast("double") / F.count("total")).alias("avg_transaction"))
+        .agg(F.sum("total").alias("total_sum"), F.count("total").alias("total_count"))
+    )
+
+
+def avg_from_monthly(monthly: DataFrame, limit: int = 6) -> DataFrame:
+    """Average transaction from per-month ``total_sum`` and ``total_count``."""
+    return (
+        monthly.select("month", (F.col("total_sum").cast("double") / F.col("total_count")).alias("avg_transaction"))
         .orderBy(F.desc("month"))
         .limit(limit)
     )
@@ -146,11 +158,13 @@ def monthly_avg_per_user(
 
 
 def _window_monthly_revenue(fct: DataFrame, as_of, months: int) -> DataFrame:
+    return _with_lag(window_monthly_sums(fct, as_of, months))
+
+
+def _with_lag(monthly: DataFrame) -> DataFrame:
     by_month = Window.orderBy("month")
     return (
-        _with_month(trailing_window(fct, as_of, months))
-        .groupBy("month")
-        .agg(F.sum("total").alias("monthly_revenue"))
+        monthly.select("month", F.col("total_sum").alias("monthly_revenue"))
         .withColumn("prev_month", F.lag("month").over(by_month))
         .withColumn("prev_month_revenue", F.lag("monthly_revenue").over(by_month))
     )
@@ -165,9 +179,14 @@ def monthly_revenue_growth(
     the next month's base. Growth is rounded half to even at two decimals; it is null
     when the previous revenue is 0 or either revenue is null.
     """
+    return growth_from_monthly(window_monthly_sums(fct, as_of, months))
+
+
+def growth_from_monthly(monthly: DataFrame) -> DataFrame:
+    """Month-over-month growth from per-month ``total_sum`` (see ``monthly_revenue_growth``)."""
     growth = F.bround(percent_change(F.col("monthly_revenue"), F.col("prev_month_revenue")), 2)
     return (
-        _window_monthly_revenue(fct, as_of, months)
+        _with_lag(monthly)
         .where(F.col("prev_month").isNotNull())
         .withColumn("revenue_growth", growth.cast("double"))
         .select(
@@ -227,6 +246,11 @@ def product_sales(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
         .groupBy("subscription_id")
         .agg(F.sum("total").alias("sales"), F.count(F.lit(1)).alias("transactions"))
     )
+    return sales_from_subscriptions(per_sub, dim_product)
+
+
+def sales_from_subscriptions(per_sub: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Product sales from per-subscription ``sales`` and ``transactions``."""
     matched = per_sub.join(dim_product.select("subscription_id", "product"), "subscription_id")
     return matched.groupBy("product").agg(
         F.sum("sales").alias("total_sales"), F.sum("transactions").alias("transactions")
@@ -238,9 +262,13 @@ def top_product(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
 
     Ties go to the smaller product text. No row when nothing matches.
     """
+    return top_from_sales(product_sales(fct, dim_product))
+
+
+def top_from_sales(sales: DataFrame) -> DataFrame:
+    """The top row of a product sales table, with its money label."""
     return (
-        product_sales(fct, dim_product)
-        .orderBy(F.desc_nulls_first("total_sales"), F.asc("product"))
+        sales.orderBy(F.desc_nulls_first("total_sales"), F.asc("product"))
         .limit(1)
         .select(
             "product",
@@ -250,6 +278,44 @@ def top_product(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_summary(fct: DataFrame, as_of: str | datetime | None = None, months: int = 6) -> DataFrame:
+    """One pass over the fact for the three dashboard reports.
+
+    One row per (month, in_window, subscription_id) with ``total_sum``,
+    ``total_count`` and ``rows``; its size is bounded by months times catalog
+    subscriptions, not by the number of transactions.
+    """
+    cutoff = as_of_column(as_of) - F.make_ym_interval(F.lit(0), F.lit(months))
+    return fct.groupBy(
+        month_start("date_utc").alias("month"),
+        F.coalesce(F.col("date_utc") >= cutoff, F.lit(False)).alias("in_window"),
+        "subscription_id",
+    ).agg(
+        F.sum("total").alias("total_sum"),
+        F.count("total").alias("total_count"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def dashboard_reports(summary: DataFrame, dim_product: DataFrame, limit: int = 6) -> dict[str, DataFrame]:
+    """The three dashboard reports from :func:`dashboard_summary`."""
+    monthly = (
+        summary.where("in_window")
+        .groupBy("month")
+        .agg(F.sum("total_sum").cast(REVENUE_TYPE).alias("total_sum"), F.sum("total_count").alias("total_count"))
+    )
+    per_sub = (
+        summary.where(F.col("subscription_id").isNotNull())
+        .groupBy("subscription_id")
+        .agg(F.sum("total_sum").alias("sales"), F.sum("rows").alias("transactions"))
+    )
+    return {
+        "monthly_avg_transaction": avg_from_monthly(monthly, limit),
+        "top_product": top_from_sales(sales_from_subscriptions(per_sub, dim_product)),
+        "monthly_revenue_growth": growth_from_monthly(monthly),
+    }
+
+
 def product_sales_ranking(fct: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Every product with sales, numbered by total sales (null first, then descending)."""
     rank = Window.orderBy(F.desc_nulls_first("total_sales"), F.asc("product"))

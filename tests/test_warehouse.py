@@ -37,3 +37,22 @@ def test_publish_to_jdbc(spark, golden):
     assert got == {"dim_product": 4, "fct_transaction": 11, "dim_user": 6}
     again = {r[0]: r[1] for r in jobs.publish_star_external_db(spark, golden, url=url).collect()}
     assert again == got
+
+
+def test_dashboard_from_one_summary_equals_reports(spark):
+    from compare import assert_same_rows
+    from conftest import data_dir
+    from ledgerloom.plans import reports
+
+    folder = data_dir("sf0.01")
+    fct, products = jobs._fct(spark, folder), jobs._dim_product(spark, folder)
+    as_of = "2025-01-15 12:00:00"
+    built = reports.dashboard_reports(reports.dashboard_summary(fct, as_of), products)
+    plain = {
+        "monthly_avg_transaction": reports.monthly_avg_transaction(fct, as_of),
+        "top_product": reports.top_product(fct, products),
+        "monthly_revenue_growth": reports.monthly_revenue_growth(fct, as_of),
+    }
+    for name, df in plain.items():
+        assert built[name].schema == df.schema, name
+        assert_same_rows([tuple(r) for r in built[name].collect()], [tuple(r) for r in df.collect()], name)
