@@ -16,7 +16,6 @@ import logging
 import os
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +25,13 @@ from ledgerloom.operators import attach_by_key
 from ledgerloom.plans import audits, delimited, incremental, loads, reports, star
 from ledgerloom.plans.warehouse import (
     JDBC_PRIMARY_KEYS,
+    latest_version,
+    publish_version,
     read_table,
     replace_jdbc_table,
     replace_table,
     run_sql,
+    write_version,
 )
 from ledgerloom.session import state_path, work_dir
 from ledgerloom.sources import (
@@ -566,24 +568,29 @@ def _state_for(spark: SparkSession, job: str, folder: str) -> str:
 
 
 def incremental_fact_merge(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Upsert the late correction files into the latest-version fact table
+    """Upsert the late correction files into the latest-version fact and publish it as
     ``fct_transaction_latest`` (one row per transaction_id with its delivery time).
 
-    The published table, when present, is merged with the late rows; otherwise it
-    is first built from the main extract. The merge keeps, per transaction, the
-    version delivered last, so reruns and any order of files give the same table.
+    The merged fact of this source is kept as versions under the shared work
+    folder; the newest one is merged with the late rows (on the first run it is
+    built from the main extract). The merge keeps, per transaction, the version
+    delivered last, so reruns and any order of files give the same table.
     """
     work_dir(spark)
+    state = _state_for(spark, "fact_merge", folder)
     late = incremental.typed_versions([read_txn_late_extract(spark, folder)])
-    try:
-        current = read_table(spark, "fct_transaction_latest", location)
-        current.schema  # resolve now, so a missing table falls back to a rebuild
-        current = current.select(*late.columns)
-    except (AnalysisException, FileNotFoundError):
+    current_path = latest_version(spark, state)
+    if current_path is None:
         current = incremental.typed_versions([read_txn_extract(spark, folder)])
-    merged = incremental.latest_versions(current.unionByName(late)).checkpoint()
-    replace_table(merged, "fct_transaction_latest", location)
-    return read_table(spark, "fct_transaction_latest", location)
+    else:
+        current = spark.read.parquet(current_path).select(*late.columns)
+    merged = incremental.latest_versions(current.unionByName(late))
+    path = write_version(merged, state)
+    if location is None:
+        publish_version(spark, "fct_transaction_latest", path)
+    else:
+        replace_table(spark.read.parquet(path), "fct_transaction_latest", location)
+    return spark.read.parquet(path)
 
 
 def merged_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:

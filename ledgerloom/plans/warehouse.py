@@ -54,19 +54,41 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def tables_root(spark: SparkSession) -> str:
+    """Folder under the session's warehouse where published versions are kept."""
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "ledgerloom_tables")
+
+
+def publish_version(spark: SparkSession, name: str, path: str) -> None:
+    """Point catalog table ``name`` at the written version ``path``.
+
+    The table is external: replacing it changes only the catalog entry, so no data
+    is deleted and a folder left by an earlier session never blocks a new one.
+    """
+    # A temporary view of that name would shadow the table; views hold no data.
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"table {name} exists and is {kind}; it is not replaced")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def replace_table(df: DataFrame, name: str, location: str | None = None) -> None:
     """Replace table ``name`` with ``df``.
 
-    Without ``location`` it is a managed catalog table in the current database,
-    replaced the catalog's way. With ``location``, each publication is a new
-    Parquet version under ``<location>/<name>`` (older versions are left for the
-    owner to expire) and the temporary view ``name`` points at it.
+    Each publication is a new Parquet version under ``<root>/<name>``; older
+    versions are left for the owner to expire. Without ``location`` the root is
+    under the warehouse folder and ``name`` becomes an external catalog table of
+    the current database; with ``location`` the root is that folder and ``name``
+    a temporary view.
     """
     spark = df.sparkSession
+    path = write_version(df, os.path.join(location or tables_root(spark), name))
     if location is None:
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        publish_version(spark, name, path)
     else:
-        path = write_version(df, os.path.join(location, name))
         spark.read.parquet(path).createOrReplaceTempView(name)
 
 
