@@ -56,3 +56,26 @@ def test_dashboard_from_one_summary_equals_reports(spark):
     for name, df in plain.items():
         assert built[name].schema == df.schema, name
         assert_same_rows([tuple(r) for r in built[name].collect()], [tuple(r) for r in df.collect()], name)
+
+
+def test_missing_extract_is_reported_by_path(spark, caplog):
+    import logging
+    import shutil
+
+    from conftest import GOLDEN_PRODUCTS, GOLDEN_TXN, GOLDEN_USERS, write_extracts
+    from ledgerloom.sources import ExtractMissing
+
+    base = tempfile.mkdtemp(prefix="partial-")
+    full = os.path.join(base, "full")
+    write_extracts(spark, full, GOLDEN_TXN, GOLDEN_USERS, GOLDEN_PRODUCTS)
+    partial = os.path.join(base, "partial")
+    os.makedirs(partial)
+    for name in ("txn_extract", "product_extract"):
+        shutil.copytree(os.path.join(full, f"{name}.parquet"), os.path.join(partial, f"{name}.parquet"))
+    with caplog.at_level(logging.WARNING):
+        got = {r[0]: tuple(r[1:]) for r in jobs.ingest_extracts(spark, partial).collect()}
+    assert got == {"products": (4, 0, 4), "transactions": (12, 0, 11)}
+    assert os.path.join(partial, "user_extract.parquet") in caplog.text
+    import pytest
+    with pytest.raises(ExtractMissing, match="user_extract.parquet"):
+        jobs.ingest_extracts(spark, partial, required=True)
