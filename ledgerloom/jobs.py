@@ -16,7 +16,6 @@ import logging
 import os
 from datetime import datetime
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,16 +51,19 @@ AsOf = str | datetime | None
 
 # ---- star tables -----------------------------------------------------------------
 
-def _fct(spark: SparkSession, folder: str) -> DataFrame:
+def clean_fct(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned transaction fact built from the folder's raw extract (not published)."""
     return star.fct_transaction(read_txn_extract(spark, folder))
 
 
-def _dim_product(spark: SparkSession, folder: str) -> DataFrame:
+def clean_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension built from the catalog extract (not published)."""
     return star.dim_product(read_product_extract(spark, folder))
 
 
-def _dim_user(spark: SparkSession, folder: str, fct: DataFrame | None = None) -> DataFrame:
-    fct = _fct(spark, folder) if fct is None else fct
+def clean_dim_user(spark: SparkSession, folder: str, fct: DataFrame | None = None) -> DataFrame:
+    """The customer dimension built from the extracts (not published)."""
+    fct = clean_fct(spark, folder) if fct is None else fct
     return star.dim_user(read_user_extract(spark, folder), fct)
 
 
@@ -76,13 +78,13 @@ def fct_transaction(spark: SparkSession, folder: str, location: str | None = Non
 
 def dim_product(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Build and publish the product dimension."""
-    replace_table(_dim_product(spark, folder), "dim_product", location)
+    replace_table(clean_dim_product(spark, folder), "dim_product", location)
     return read_table(spark, "dim_product", location)
 
 
 def dim_user(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Build and publish the customer dimension."""
-    replace_table(_dim_user(spark, folder), "dim_user", location)
+    replace_table(clean_dim_user(spark, folder), "dim_user", location)
     return read_table(spark, "dim_user", location)
 
 
@@ -112,15 +114,15 @@ def latest_user_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spending_per_user(spark: SparkSession, folder: str) -> DataFrame:
-    return star.spending_per_user(_fct(spark, folder))
+    return star.spending_per_user(clean_fct(spark, folder))
 
 
 def spending_per_user_currency(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.spending_per_user_currency(_fct(spark, folder))
+    return reports.spending_per_user_currency(clean_fct(spark, folder))
 
 
 def preview_users(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.preview_users(_dim_user(spark, folder))
+    return reports.preview_users(clean_dim_user(spark, folder))
 
 
 def first_row_per_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +133,7 @@ def first_row_per_user(spark: SparkSession, folder: str) -> DataFrame:
     with very many rows is reduced map-side instead of sorted in one task.
     """
     users = star.dedup_user_rows(read_user_extract(spark, folder)).where(F.col("customer_id").isNotNull())
-    spend = star.spending_per_user(_fct(spark, folder))
+    spend = star.spending_per_user(clean_fct(spark, folder))
     # Salted: a customer with very many rows is spread over several tasks.
     rows = attach_by_key(users, spend, "customer_id", salt_by=("line_no",), how="left").withColumn(
         "total_spending", F.coalesce("total_spending", F.lit(0).cast(star.SPENDING_TYPE))
@@ -157,111 +159,111 @@ def first_row_per_user(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reports ---------------------------------------------------------------------
 
 def monthly_revenue_all(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_revenue_all(_fct(spark, folder))
+    return reports.monthly_revenue_all(clean_fct(spark, folder))
 
 
 def monthly_revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_revenue_by_currency(_fct(spark, folder))
+    return reports.monthly_revenue_by_currency(clean_fct(spark, folder))
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_active_customers(_fct(spark, folder))
+    return reports.monthly_active_customers(clean_fct(spark, folder))
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_monthly_active_customers(_fct(spark, folder))
+    return reports.approx_monthly_active_customers(clean_fct(spark, folder))
 
 
 def approx_transaction_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_transaction_quantiles(_fct(spark, folder))
+    return reports.approx_transaction_quantiles(clean_fct(spark, folder))
 
 
 def monthly_avg_transaction(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.monthly_avg_transaction(_fct(spark, folder), as_of)
+    return reports.monthly_avg_transaction(clean_fct(spark, folder), as_of)
 
 
 def monthly_avg_per_user(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.monthly_avg_per_user(_fct(spark, folder), as_of)
+    return reports.monthly_avg_per_user(clean_fct(spark, folder), as_of)
 
 
 def monthly_revenue_growth(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.monthly_revenue_growth(_fct(spark, folder), as_of)
+    return reports.monthly_revenue_growth(clean_fct(spark, folder), as_of)
 
 
 def monthly_growth_labels(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.monthly_growth_labels(_fct(spark, folder), as_of)
+    return reports.monthly_growth_labels(clean_fct(spark, folder), as_of)
 
 
 def top_users(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_users(_dim_user(spark, folder))
+    return reports.top_users(clean_dim_user(spark, folder))
 
 
 def top_product(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_product(_fct(spark, folder), _dim_product(spark, folder))
+    return reports.top_product(clean_fct(spark, folder), clean_dim_product(spark, folder))
 
 
 def product_sales_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_sales_ranking(_fct(spark, folder), _dim_product(spark, folder))
+    return reports.product_sales_ranking(clean_fct(spark, folder), clean_dim_product(spark, folder))
 
 
 def product_sales_no_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_sales_no_fanout(_fct(spark, folder), _dim_product(spark, folder))
+    return reports.product_sales_no_fanout(clean_fct(spark, folder), clean_dim_product(spark, folder))
 
 
 def product_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_revenue_monthly(_fct(spark, folder), _dim_product(spark, folder))
+    return reports.product_revenue_monthly(clean_fct(spark, folder), clean_dim_product(spark, folder))
 
 
 def product_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_fanout_audit(_fct(spark, folder), _dim_product(spark, folder))
+    return reports.product_fanout_audit(clean_fct(spark, folder), clean_dim_product(spark, folder))
 
 
 def monthly_refunds(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_refunds(_fct(spark, folder))
+    return reports.monthly_refunds(clean_fct(spark, folder))
 
 
 # ---- audits ----------------------------------------------------------------------
 
 def customer_audit(spark: SparkSession, folder: str) -> DataFrame:
-    fct = _fct(spark, folder)
-    return audits.customer_audit(fct, _dim_user(spark, folder, fct))
+    fct = clean_fct(spark, folder)
+    return audits.customer_audit(fct, clean_dim_user(spark, folder, fct))
 
 
 def subscription_audit(spark: SparkSession, folder: str) -> DataFrame:
-    fct = _fct(spark, folder)
-    return audits.subscription_audit(fct, _dim_user(spark, folder, fct), _dim_product(spark, folder))
+    fct = clean_fct(spark, folder)
+    return audits.subscription_audit(fct, clean_dim_user(spark, folder, fct), clean_dim_product(spark, folder))
 
 
 def approx_audit_customers(spark: SparkSession, folder: str) -> DataFrame:
-    fct = _fct(spark, folder)
-    return audits.approx_audit_customers(fct, _dim_user(spark, folder, fct), _dim_product(spark, folder))
+    fct = clean_fct(spark, folder)
+    return audits.approx_audit_customers(fct, clean_dim_user(spark, folder, fct), clean_dim_product(spark, folder))
 
 
 def transactions_without_user(spark: SparkSession, folder: str) -> DataFrame:
-    fct = _fct(spark, folder)
-    return audits.transactions_without_user(fct, _dim_user(spark, folder, fct))
+    fct = clean_fct(spark, folder)
+    return audits.transactions_without_user(fct, clean_dim_user(spark, folder, fct))
 
 
 def idle_users(spark: SparkSession, folder: str) -> DataFrame:
-    fct = _fct(spark, folder)
-    return audits.idle_users(fct, _dim_user(spark, folder, fct))
+    fct = clean_fct(spark, folder)
+    return audits.idle_users(fct, clean_dim_user(spark, folder, fct))
 
 
 def unknown_subscription_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.unknown_subscription_transactions(_fct(spark, folder), _dim_product(spark, folder))
+    return audits.unknown_subscription_transactions(clean_fct(spark, folder), clean_dim_product(spark, folder))
 
 
 def future_dated_transactions(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return audits.future_dated_transactions(_fct(spark, folder), as_of)
+    return audits.future_dated_transactions(clean_fct(spark, folder), as_of)
 
 
 def spending_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    fct = _fct(spark, folder)
-    return audits.spending_reconciliation(fct, _dim_user(spark, folder, fct))
+    fct = clean_fct(spark, folder)
+    return audits.spending_reconciliation(fct, clean_dim_user(spark, folder, fct))
 
 
 def currency_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.currency_spelling_audit(_fct(spark, folder))
+    return audits.currency_spelling_audit(clean_fct(spark, folder))
 
 
 def user_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,11 +296,11 @@ def dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    fct = _fct(spark, folder)
+    fct = clean_fct(spark, folder)
     tables = {
-        "dim_product": _dim_product(spark, folder),
+        "dim_product": clean_dim_product(spark, folder),
         "fct_transaction": fct,
-        "dim_user": _dim_user(spark, folder, fct),
+        "dim_user": clean_dim_user(spark, folder, fct),
     }
     return audits.primary_key_violations(tables)
 
@@ -493,10 +495,10 @@ def sql_over_star(
     ``dim_user`` and ``dim_product`` for this session. The default question is
     revenue and customers per product and currency.
     """
-    fct = _fct(spark, folder)
+    fct = clean_fct(spark, folder)
     fct.createOrReplaceTempView("fct_transaction")
-    _dim_product(spark, folder).createOrReplaceTempView("dim_product")
-    _dim_user(spark, folder, fct).createOrReplaceTempView("dim_user")
+    clean_dim_product(spark, folder).createOrReplaceTempView("dim_product")
+    clean_dim_user(spark, folder, fct).createOrReplaceTempView("dim_user")
     return run_sql(spark, query or DEFAULT_STAR_QUESTION, args)
 
 
@@ -523,8 +525,8 @@ def dashboard_refresh(
     work_dir(spark)
     now = spark.range(1).select(reports.as_of_column(as_of).alias("t")).first()["t"] if as_of is None else as_of
     # One pass over the fact; the small summary is checkpointed and feeds all three.
-    summary = reports.dashboard_summary(_fct(spark, folder), now).checkpoint()
-    built = reports.dashboard_reports(summary, _dim_product(spark, folder))
+    summary = reports.dashboard_summary(clean_fct(spark, folder), now).checkpoint()
+    built = reports.dashboard_reports(summary, clean_dim_product(spark, folder))
     rows = []
     for name, df in built.items():
         replace_table(df, f"report_{name}", location)
@@ -539,11 +541,11 @@ def publish_star_external_db(
     their primary keys. ``url`` defaults to an in-process Derby memory database
     (no server) when not given. Returns ``table_name`` and ``rows_written``."""
     url = url or "jdbc:derby:memory:ledgerloom_star;create=true"
-    fct = _fct(spark, folder)
+    fct = clean_fct(spark, folder)
     tables = {
-        "dim_product": _dim_product(spark, folder),
+        "dim_product": clean_dim_product(spark, folder),
         "fct_transaction": fct,
-        "dim_user": _dim_user(spark, folder, fct),
+        "dim_user": clean_dim_user(spark, folder, fct),
     }
     bad = audits.primary_key_violations(tables).limit(1).count()
     if bad:
@@ -595,7 +597,7 @@ def incremental_fact_merge(spark: SparkSession, folder: str, location: str | Non
 
 def merged_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     versions = incremental.typed_versions([read_txn_extract(spark, folder), read_txn_late_extract(spark, folder)])
-    return incremental.merged_monthly_revenue(incremental.latest_versions(versions), _fct(spark, folder))
+    return incremental.merged_monthly_revenue(incremental.latest_versions(versions), clean_fct(spark, folder))
 
 
 def incremental_file_load(

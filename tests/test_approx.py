@@ -42,7 +42,7 @@ def test_quantiles_within_one_percent_of_rank(spark, scale):
     folder = data_dir(scale)
     if not os.path.isdir(folder):
         pytest.skip(scale)
-    fct = jobs._fct(spark, folder).where("date_utc IS NOT NULL AND total IS NOT NULL")
+    fct = jobs.clean_fct(spark, folder).where("date_utc IS NOT NULL AND total IS NOT NULL")
     totals = {}
     for r in fct.select(month_start("date_utc").alias("m"), F.col("total").cast("double")).collect():
         totals.setdefault(r[0], []).append(r[1])

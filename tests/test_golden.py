@@ -66,7 +66,7 @@ def test_subscription_audit(spark, golden):
 
 
 def test_fact_dedups_spellings_of_one_value(spark, golden):
-    fct = jobs._fct(spark, golden)
+    fct = jobs.clean_fct(spark, golden)
     t03 = rows(fct.where("transaction_id = 't03'"))
     assert t03 == [("t03", "c2", "s2", datetime(2024, 5, 2, 8, 0), D("200.00"), "usd")]
     assert fct.count() == 11

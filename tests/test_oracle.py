@@ -13,9 +13,9 @@ from ledgerloom.plans import audits, incremental, reports, star
 AS_OF = "2025-01-15 12:00:00"
 
 CASES = [
-    ("fct_transaction", lambda s, d: jobs._fct(s, d), star.FCT_TRANSACTION_SQL),
-    ("dim_product", lambda s, d: jobs._dim_product(s, d), star.DIM_PRODUCT_SQL),
-    ("dim_user", lambda s, d: jobs._dim_user(s, d), star.DIM_USER_SQL),
+    ("fct_transaction", lambda s, d: jobs.clean_fct(s, d), star.FCT_TRANSACTION_SQL),
+    ("dim_product", lambda s, d: jobs.clean_dim_product(s, d), star.DIM_PRODUCT_SQL),
+    ("dim_user", lambda s, d: jobs.clean_dim_user(s, d), star.DIM_USER_SQL),
     ("dedup_user_rows", jobs.dedup_user_rows, star.DEDUP_USER_ROWS_SQL),
     ("latest_user_attributes", jobs.latest_user_attributes, star.LATEST_USER_ATTRIBUTES_SQL),
     ("spending_per_user", jobs.spending_per_user, star.SPENDING_PER_USER_SQL),

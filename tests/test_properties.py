@@ -28,13 +28,13 @@ def test_user_collapse_ignores_partitioning(spark):
 
 
 def test_dedup_is_idempotent(spark):
-    fct = jobs._fct(spark, data_dir("sf0.01"))
+    fct = jobs.clean_fct(spark, data_dir("sf0.01"))
     assert fct.count() == fct.distinct().count()
 
 
 def test_dim_user_keeps_every_customer_once(spark):
     folder = data_dir("sf0.01")
-    dim = jobs._dim_user(spark, folder)
+    dim = jobs.clean_dim_user(spark, folder)
     latest = jobs.latest_user_attributes(spark, folder)
     assert dim.count() == latest.count() == dim.select("customer_id").distinct().count()
 
@@ -49,7 +49,7 @@ def test_history_blocks_do_not_change_versions(spark):
 
 
 def test_salted_lookup_equals_plain_join(spark):
-    fct = jobs._fct(spark, data_dir("sf0.01"))
+    fct = jobs.clean_fct(spark, data_dir("sf0.01"))
     users = jobs.latest_user_attributes(spark, data_dir("sf0.01"))
     flagged = flag_membership(fct, users, "customer_id", "customer_id", "known", salt_buckets=5)
     plain = fct.join(users.select("customer_id"), "customer_id", "left_semi")

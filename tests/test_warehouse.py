@@ -45,7 +45,7 @@ def test_dashboard_from_one_summary_equals_reports(spark):
     from ledgerloom.plans import reports
 
     folder = data_dir("sf0.01")
-    fct, products = jobs._fct(spark, folder), jobs._dim_product(spark, folder)
+    fct, products = jobs.clean_fct(spark, folder), jobs.clean_dim_product(spark, folder)
     as_of = "2025-01-15 12:00:00"
     built = reports.dashboard_reports(reports.dashboard_summary(fct, as_of), products)
     plain = {
