@@ -3,9 +3,11 @@
 Nodes (say customers) link through shared attribute values (say e-mail keys).
 Each node starts with its own id as label; every round, each attribute value takes
 the smallest label among its nodes, and each node the smallest label among its
-values. Labels only decrease, so the loop ends when a round changes nothing, with
-every node labelled by the smallest id of its component. The number of rounds
-grows with the longest chain of links, not with the data size.
+values, and then its label's own label (pointer jumping). Labels only decrease and
+always name a node of the same component, so the loop ends when a round changes
+nothing, with every node labelled by the smallest id of its component. Pointer
+jumping keeps the number of rounds near the logarithm of the longest chain of
+links, not proportional to it.
 
 Both steps are partial aggregates and the joins are salted lookups, so one value
 shared by a huge number of nodes, or one node with many values, is spread over
@@ -35,11 +37,26 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         value_label = with_label.groupBy("value").agg(F.min("label").alias("vlabel"))
         offered = attach_by_key(edges, value_label, "value", salt_by=("node", "value"))
         best = offered.groupBy("node").agg(F.min("vlabel").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
+        propagated = labels.join(best, "node", "left").select(
             "node",
+            F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        ).checkpoint()
+        )
+        # Pointer jumping: a node adopts its label's own label, which roughly halves
+        # the remaining chain length each round (salted: a big component's label is
+        # a hot key).
+        jumped = attach_by_key(
+            propagated,
+            propagated.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")),
+            "label",
+            salt_by=("node",),
+            how="left",
+        )
+        updated = jumped.select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"),
+            "old",
+        ).withColumn("changed", F.col("label") < F.col("old")).checkpoint()
         labels = updated.select("node", "label")
         if updated.where("changed").limit(1).count() == 0:
             return labels

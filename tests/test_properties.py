@@ -212,3 +212,17 @@ def test_user_merge_and_history_match_sequential_application(spark):
             nxt = versions[i + 1][0] if i + 1 < len(versions) else None
             expected.append((cid, line, nxt, name, email, nxt is None))
     assert_same_rows(rows(incremental.user_change_history(raw, block_lines=101)), expected, "history")
+
+
+def test_components_on_a_long_chain(spark):
+    from ledgerloom.operators.components import min_label_components
+
+    # A path of 200 nodes linked through shared values, plus an isolated node.
+    n = 200
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)] + [("z",)], "node string")
+    edges = spark.createDataFrame(
+        [(f"n{i:04d}", f"v{i}") for i in range(n - 1)] + [(f"n{i + 1:04d}", f"v{i}") for i in range(n - 1)],
+        "node string, value string",
+    )
+    got = {r[0]: r[1] for r in min_label_components(nodes, edges).collect()}
+    assert got == {**{f"n{i:04d}": "n0000" for i in range(n)}, "z": "z"}
