@@ -25,11 +25,14 @@ from ledgerloom.plans import audits, delimited, incremental, loads, reports, sta
 from ledgerloom.plans.warehouse import (
     JDBC_PRIMARY_KEYS,
     latest_version,
+    publish,
     publish_version,
     read_table,
+    remove_unpublished,
     replace_jdbc_table,
     replace_table,
     run_sql,
+    tables_root,
     write_version,
 )
 from ledgerloom.session import state_path, work_dir
@@ -454,35 +457,40 @@ def load_extract_lines(spark: SparkSession, raw: DataFrame, location: str | None
 
 def build_star_schema(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Read the three extracts, build the star tables, check every primary key and,
-    only if all hold, replace the three tables.
+    only if all hold, replace the three tables and the quarantine table.
 
-    The fact is checkpointed to the shared work folder once, so the key check, the
-    customer spending and the write all read the same materialised rows. Returns
-    one row per table: ``table_name``, ``rows_written`` (0 when nothing was written)
-    and ``key_violations`` (distinct violating key values).
+    Each table is written once, as a new version that nothing reads yet; the key
+    checks run on those written versions, and only when all pass are the versions
+    published. Otherwise this run's versions are removed and nothing changes.
+    Returns one row per table: ``table_name``, ``rows_written`` (0 when nothing was
+    published) and ``key_violations`` (distinct violating key values).
     """
-    work_dir(spark)
+    root = location or tables_root(spark)
     raw = read_txn_extract(spark, folder)
-    replace_table(star.quarantined_transactions(raw), "quarantine_transactions", location)
-    fct = star.fct_transaction(raw).checkpoint()
-    tables = {
-        "dim_product": star.dim_product(read_product_extract(spark, folder)).checkpoint(),
-        "fct_transaction": fct,
-        "dim_user": star.dim_user(read_user_extract(spark, folder), fct).checkpoint(),
-    }
+    paths = {"fct_transaction": write_version(star.fct_transaction(raw), os.path.join(root, "fct_transaction"))}
+    fct = spark.read.parquet(paths["fct_transaction"])
+    paths["dim_product"] = write_version(
+        star.dim_product(read_product_extract(spark, folder)), os.path.join(root, "dim_product"))
+    paths["dim_user"] = write_version(
+        star.dim_user(read_user_extract(spark, folder), fct), os.path.join(root, "dim_user"))
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
     violations = {
         r["table_name"]: r["n"]
         for r in audits.primary_key_violations(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     ok = not any(violations.values())
-    written = {}
-    for name, df in tables.items():
-        if ok:
-            replace_table(df, name, location)
-            written[name] = read_table(spark, name, location).count()
-        else:
-            written[name] = 0
-    rows = [(name, written[name], violations.get(name, 0)) for name in tables]
+    order = ("dim_product", "fct_transaction", "dim_user")
+    if ok:
+        quarantine = write_version(star.quarantined_transactions(raw), os.path.join(root, "quarantine_transactions"))
+        publish(spark, "quarantine_transactions", quarantine, location)
+        for name in order:
+            publish(spark, name, paths[name], location)
+        written = {name: tables[name].count() for name in order}
+    else:
+        for path in paths.values():
+            remove_unpublished(spark, path)
+        written = dict.fromkeys(order, 0)
+    rows = [(name, written[name], violations.get(name, 0)) for name in order]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, key_violations bigint")
 
 

@@ -45,6 +45,21 @@ def write_version(df: DataFrame, folder: str) -> str:
     return path
 
 
+def remove_unpublished(spark: SparkSession, path: str) -> None:
+    """Delete a version folder this run wrote and never published."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def publish(spark: SparkSession, name: str, path: str, location: str | None = None) -> None:
+    """Make a written version the current table ``name`` (see :func:`replace_table`)."""
+    if location is None:
+        publish_version(spark, name, path)
+    else:
+        spark.read.parquet(path).createOrReplaceTempView(name)
+
+
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest committed version under ``folder``, if any."""
     for name in reversed(list_folders(spark, folder)):
@@ -86,10 +101,7 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> None
     """
     spark = df.sparkSession
     path = write_version(df, os.path.join(location or tables_root(spark), name))
-    if location is None:
-        publish_version(spark, name, path)
-    else:
-        spark.read.parquet(path).createOrReplaceTempView(name)
+    publish(spark, name, path, location)
 
 
 def read_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:

@@ -168,7 +168,9 @@ def test_build_star_schema_blocks_bad_keys(spark, scratch):
     out = {r[0]: (r[1], r[2]) for r in jobs.build_star_schema(spark, folder, location=os.path.join(scratch, "wh1"))
            .collect()}
     assert out == {"dim_product": (0, 0), "fct_transaction": (0, 1), "dim_user": (0, 0)}
-    assert not os.path.exists(os.path.join(scratch, "wh1", "fct_transaction"))
+    for name in ("fct_transaction", "dim_product", "dim_user", "quarantine_transactions"):
+        folder_ = os.path.join(scratch, "wh1", name)
+        assert not os.path.exists(folder_) or os.listdir(folder_) == []
 
 
 def test_build_star_schema_publishes(spark, golden, scratch):
