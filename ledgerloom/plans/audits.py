@@ -66,7 +66,7 @@ def customer_audit(fct: DataFrame, dim_user: DataFrame) -> DataFrame:
 
     ``rows_without_user``: fact rows whose customer is null or not in the dimension.
     ``rows_without_transaction``: dimension rows without a fact row, plus fact rows
-    with a null customer (such a row counts in both, as the original report did).
+    with a null customer (such a row counts in both, by definition of the audit).
     """
     per_cust = fct.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     users = dim_user.select("customer_id", F.lit(True).alias("in_dim"))
