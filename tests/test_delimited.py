@@ -136,3 +136,40 @@ def test_files_on_disk_become_numbered_lines(spark):
     # products: the big file plus products_..._b (its Notes column ignored).
     assert report["products"] == (2, 20001, 0, 0, 20001)
     assert report["users"][0] == 1
+
+
+def test_raw_file_ingest_counts_match_brute_force(spark):
+    import tempfile
+
+    from conftest import data_dir
+    from ledgerloom import jobs
+    from ledgerloom.sources import read_raw_lines
+
+    folder = data_dir("sf0.01")
+    lines = [tuple(r) for r in read_raw_lines(spark, folder).collect()]
+    expected_cols = {
+        "transactions": {"transaction_id", "customer_id", "subscription_id", "date_utc", "total", "currency"},
+        "users": {"customer_id", "customer_name", "customer_email"},
+        "products": {"subscription_id", "plan", "product"},
+    }
+    headers = {f: [h.replace(" ", "_").replace("(", "").replace(")", "").lower() for h in line.split("\t")]
+               for f, n, line in lines if n == 1}
+    accepted = {f for f, names in headers.items()
+                if len(set(names)) == len(names) and expected_cols.get(f.split("_")[0], {None}) <= set(names)}
+    cells, rejected = _python_decode([r for r in lines if r[0] in accepted])
+    tokens = {"", "NA", "N/A", "NULL", "null", "NaN", "None"}
+    expected = {}
+    for kind, cols in expected_cols.items():
+        files = {f for f in accepted if f.startswith(kind + "_")}
+        data = [(f, n) for f, n, line in lines if f in files and n > 1 and line.strip(" ") != ""]
+        bad = [k for k in rejected if k[0] in files]
+        good = sorted(set(data) - set(bad))
+        order = sorted(cols)
+        rows = {tuple(cells.get((f, n, c)) for c in order) for f, n in good}
+        expected[kind] = (len(files), len(data), len(bad), rows)
+    got = {r["kind"]: r for r in jobs.ingest_raw_extract_files(
+        spark, folder, location=tempfile.mkdtemp(prefix="wh-")).collect()}
+    for kind, (files, read, bad, rows) in expected.items():
+        assert (got[kind]["files_accepted"], got[kind]["lines_read"], got[kind]["lines_rejected"]) == (files, read, bad)
+        if kind != "transactions":
+            assert got[kind]["rows_out"] == len({tuple(None if v in tokens else v for v in r) for r in rows})
