@@ -82,7 +82,7 @@ def _between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of ``column``, or one row."""
     for batch in batches:
-        offsets = _text_buffers(batch.column(batch.schema.get_field_index(column)))[1]
+        offsets = text_buffers(batch.column(batch.schema.get_field_index(column)))[1]
         row = 0
         while row < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1
@@ -91,7 +91,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             row = end
 
 
-def _text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and row offsets; null is no text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -115,7 +115,7 @@ class TextBatch:
     """
 
     def __init__(self, texts: pa.Array, word_bytes: np.ndarray = SPACED, fold_case: bool = False):
-        self.data, self.offsets = _text_buffers(texts)
+        self.data, self.offsets = text_buffers(texts)
         self.fold_case = fold_case
         inside = word_bytes[self.data]
         begin, end = inside.copy(), inside.copy()

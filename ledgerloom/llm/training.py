@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +34,19 @@ def excerpts(sample: DataFrame, chars: int) -> DataFrame:
     room = F.greatest(F.length("text") - chars, F.lit(0))
     start = F.pmod(F.xxhash64("doc_id"), room + 1).cast("int") + 1
     return sample.withColumn("text", F.coalesce(F.substring("text", start, F.lit(chars)), F.lit("")))
+
+
+def calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic curve through labels ``y``, by Newton's method."""
+    scale = max(float(np.std(x)), 1e-9)
+    data = np.stack([x / scale, np.ones(len(x))], 1)
+    weights = np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(data @ weights, -500, 500)))
+        slope = data.T @ (y - p) - 1e-2 * weights
+        curve = (data * (p * (1 - p))[:, None]).T @ data + 1e-2 * np.eye(2)
+        step = np.linalg.solve(curve, slope)
+        weights += step
+        if np.abs(step).max() < 1e-8:
+            break
+    return float(weights[0] / scale), float(weights[1])
