@@ -20,7 +20,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
-_BYTE_VALUES = _RANDOM.integers(1, 2**64, 256, dtype=np.uint64, endpoint=False) | np.uint64(1)
+FINGERPRINT_BYTES = _RANDOM.integers(1, 2**64, 256, dtype=np.uint64, endpoint=False) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 5  # odd, so it has an inverse modulo 2**64
 _BLOCK = 4096
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -60,7 +60,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _scaled(values: np.ndarray) -> np.ndarray:
+def scaled(values: np.ndarray) -> np.ndarray:
     """Running sums of ``values[i] * base**i``, starting with 0."""
     n = len(values)
     out = np.zeros(n + 1, np.uint64)
@@ -71,7 +71,7 @@ def _scaled(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The polynomial of each stretch, independent of where it starts."""
     high = starts // _BLOCK
     top = int(high.max(initial=0)) + 1
@@ -137,15 +137,15 @@ class TextBatch:
 
     @cached_property
     def _sums(self) -> np.ndarray:
-        values = _BYTE_VALUES.copy()
+        values = FINGERPRINT_BYTES.copy()
         if self.fold_case:
             values[0x41:0x5B] = values[0x61:0x7B]
-        return _scaled(values[self.data])
+        return scaled(values[self.data])
 
     @cached_property
     def words(self) -> np.ndarray:
         """A fingerprint for each word."""
-        return mix(_between(self._sums, self.starts, self.ends))
+        return mix(between(self._sums, self.starts, self.ends))
 
     @cached_property
     def document(self) -> np.ndarray:
@@ -169,10 +169,10 @@ class TextBatch:
 
     def stretches(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A fingerprint for each stretch of bytes."""
-        return mix(_between(self._sums, starts, ends))
+        return mix(between(self._sums, starts, ends))
 
     def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and fingerprint of each run of ``size`` words within a document."""
         at = np.arange(max(0, len(self.words) - size + 1))
         at = at[at + size <= self.first[1:][self.document[at]]]
-        return at, mix(_between(_scaled(self.words), at, at + size))
+        return at, mix(between(scaled(self.words), at, at + size))
