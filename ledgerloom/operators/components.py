@@ -1,17 +1,13 @@
-"""Connected components of a bipartite graph by minimum-label propagation.
+"""Connected components of large graphs by alternating star contraction.
 
-Nodes (say customers) link through shared attribute values (say e-mail keys).
-Each node starts with its own id as label; every round, each attribute value takes
-the smallest label among its nodes, and each node the smallest label among its
-values, and then its label's own label (pointer jumping). Labels only decrease and
-always name a node of the same component, so the loop ends when a round changes
-nothing, with every node labelled by the smallest id of its component. Pointer
-jumping keeps the number of rounds near the logarithm of the longest chain of
-links, not proportional to it.
+Every round re-hangs edges onto the smallest neighbour of each node, first for the larger
+neighbours and then for the smaller ones. Paths shrink by a constant factor a round, so
+the number of rounds grows with the logarithm of the longest chain, in whatever order its
+ids come. At the end each node hangs on the smallest id of its component.
 
-Both steps are partial aggregates and the joins are salted lookups, so one value
-shared by a huge number of nodes, or one node with many values, is spread over
-many tasks. Each round is checkpointed to the shared folder to cut the lineage.
+Minimums are partial aggregates and the joins are plain sort-merge joins, so adaptive
+execution can split a node with very many neighbours. Each round is checkpointed to the
+shared folder to cut the lineage.
 """
 
 from __future__ import annotations
@@ -20,47 +16,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.lookup import attach_by_key
+from ledgerloom.session import work_dir
 
-MAX_ROUNDS = 200
 
+def _hang(edges: DataFrame, larger: bool) -> DataFrame:
+    """Link neighbours of each node to the smallest of them and the node itself."""
+    around = edges
+    if larger:
+        around = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    # ``a`` is the larger end of an edge, so a node's smaller neighbours are its ``b``.
+    lowest = around.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+    hung = around.join(lowest, "a")
+    if larger:
+        hung = hung.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        hung = hung.select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(lowest.select("a", F.col("low").alias("b")))
+    return hung.where("a > b").distinct()
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, label`` for every node of ``edges`` (columns ``a, b``) but the smallest of its component.
+
+    ``label`` is that smallest id. Null ends, loops and repeated edges are ignored.
+    """
+    work_dir(edges.sparkSession)
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") != F.col("b")).alias("link"))
+    edges = edges.where("link").select("a", "b").distinct().checkpoint()
+    state = None
+    while True:
+        size = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if size == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+        state = size
+        edges = _hang(_hang(edges, larger=True), larger=False).checkpoint()
+
+
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``nodes``: column ``node`` (distinct ids). ``edges``: columns ``node`` and
-    ``value``, one row per distinct link. Returns ``node, label``.
+    ``nodes``: column ``node`` (distinct ids). ``edges``: columns ``node`` and ``value``;
+    nodes that share a value are linked. Returns ``node, label``.
     """
-    edges = edges.select("node", "value").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        with_label = attach_by_key(edges, labels, "node", salt_by=("node", "value"))
-        value_label = with_label.groupBy("value").agg(F.min("label").alias("vlabel"))
-        offered = attach_by_key(edges, value_label, "value", salt_by=("node", "value"))
-        best = offered.groupBy("node").agg(F.min("vlabel").alias("offer"))
-        propagated = labels.join(best, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        )
-        # Pointer jumping: a node adopts its label's own label, which roughly halves
-        # the remaining chain length each round (salted: a big component's label is
-        # a hot key).
-        jumped = attach_by_key(
-            propagated,
-            propagated.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")),
-            "label",
-            salt_by=("node",),
-            how="left",
-        )
-        updated = jumped.select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"),
-            "old",
-        ).withColumn("changed", F.col("label") < F.col("old")).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    edges = edges.select("node", "value").distinct()
+    lowest = edges.groupBy("value").agg(F.min("node").alias("first"))
+    links = attach_by_key(edges, lowest, "value", salt_by=("node", "value")).select(F.col("node").alias("a"), F.col("first").alias("b"))
+    labels = connected_components(links)
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
