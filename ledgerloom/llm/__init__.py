@@ -1,0 +1 @@
+"""Preparation of text corpora for training language models."""

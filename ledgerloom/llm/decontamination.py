@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -238,11 +238,16 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, cut: bool = False) ->
     return marked.mapInArrow(_cut, schema) if cut else marked
 
 
+def hit_words() -> Column:
+    """Words inside the ``spans`` of a row."""
+    signed = F.transform("spans", lambda x, i: F.when(i % 2 == 0, -x).otherwise(x))
+    return F.aggregate(signed, F.lit(0).cast("long"), lambda total, x: total + x)
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    spans = F.transform("spans", lambda x, i: F.when(i % 2 == 0, -x).otherwise(x))
-    hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, x: total + x)
+    hit = hit_words()
     return find_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
