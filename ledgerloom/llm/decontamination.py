@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import ALPHANUMERIC, TextBatch, slices
 
 WINDOW = 10
@@ -234,8 +235,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, cut: bool = False) ->
     marked = rows.withColumns({"n_words": F.lit(0).cast("long"), "spans": F.array().cast("array<bigint>"), "items": F.array().cast("array<string>")})
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        marked = marked.mapInArrow(_finder(Phrases(part["item_id"].tolist(), pa.array(part["text"], pa.string()))), schema)
-    return marked.mapInArrow(_cut, schema) if cut else marked
+        marked = marked.transform(map_texts, _finder(Phrases(part["item_id"].tolist(), pa.array(part["text"], pa.string()))), schema)
+    return marked.transform(map_texts, _cut, schema) if cut else marked
 
 
 def hit_words() -> Column:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import text_buffers, slices
 from ledgerloom.llm.training import excerpts, held_out
 
@@ -176,7 +177,7 @@ def identify_language(docs: DataFrame, fold: tuple[int, int], per_language: int
     if len(sample):
         network = train_language_network(sample["text"].tolist(), sample["lang"].tolist())
         schema = rows.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
-        named = rows.mapInArrow(_predictor(network), schema)
+        named = rows.transform(map_texts, _predictor(network), schema)
     else:
         named = rows.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.llm.tasks import map_texts
 from ledgerloom.session import state_path
 
 BLANKS = b" \t\n\v\f\r"
@@ -90,7 +91,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def line_keys(docs: DataFrame) -> DataFrame:
     """``text_key, line``: the digest of each different line of each row's text."""
-    return docs.select(F.md5("text").alias("text_key"), "text").mapInArrow(_keys, "text_key string, line binary")
+    return docs.select(F.md5("text").alias("text_key"), "text").transform(map_texts, _keys, "text_key string, line binary")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +141,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, deliveries: int = 4)
     whole = rows.select(F.struct(*(rows[f"`{c}`"] for c in rows.columns)).alias("doc"), F.md5("text").alias("text_key"))
     marked = whole.join(found, "text_key", "left").select("doc.*", F.col("common").alias("common lines"))
     schema = T.StructType([*rows.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    return marked.mapInArrow(_without, schema)
+    return marked.transform(map_texts, _without, schema)
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.pieces import ragged
+from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import SPACED, TextBatch, between, mix, scaled, slices
 from ledgerloom.operators.components import connected_components
 from ledgerloom.plans.warehouse import write_version
@@ -33,6 +34,10 @@ SHINGLE = 5
 SMALL_GROUP = 8
 #: Members of a shared block that one task compares with so many others.
 PART = 2048
+#: One in so many shared blocks is compared before the others.
+FIRST_PASS = 16
+#: Numbers that ids are hashed to, to leave most texts out of a shuffle. It bounds a broadcast.
+ID_SLOTS = 1 << 20
 #: Up to this size every shingle is a block; above it blocks hold 1.2 to 2.4 on average.
 SINGLE_UP_TO = 64
 BLOCK_LOAD = 2.4
@@ -219,34 +224,65 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield piece.select(["a", "b"]).filter(pa.array(100 * both >= 80 * (union - both)))
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    """Pairs of one part of a shared block that may link and are in different groups yet."""
-    sizes, labels = table.column("n_shingles").to_numpy(), table.column("label").to_numpy()
-    sides, ids = table.column("side").to_numpy(), table.column("doc_id")
-    sketches = table.column("sketch").to_pylist()
-    width = min(map(len, sketches))
-    bits = np.frombuffer(b"".join(_folded(s, width).to_bytes(width, "little") for s in sketches), np.uint64).reshape(len(sketches), -1)
-    one, two = [], []
-    left = np.flatnonzero(sides != 1)
-    for i in left:
+def _comparer(closest: int) -> Callable[[pa.Table], pa.Table]:
+    """Compares the members of one part of a shared block that are in different groups yet.
+
+    Proposes for each member the ``closest`` others by sketch that it may link with. If a
+    member has more, the block is returned as well: it isn't settled.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        sizes, labels = table.column("n_shingles").to_numpy(), table.column("label").to_numpy()
+        sides, ids = table.column("side").to_numpy(), table.column("doc_id")
+        sketches = table.column("sketch").to_pylist()
+        width = min(map(len, sketches))
+        bits = np.frombuffer(b"".join(_folded(s, width).to_bytes(width, "little") for s in sketches), np.uint64).reshape(len(sketches), -1)
         # One part is compared with itself, or the first of two parts with the second.
-        others = left[left > i] if sides[i] == 2 else np.flatnonzero(sides == 1)
-        others = others[labels[others] != labels[i]]
-        apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
-        n, m = sizes[i], sizes[others]
-        found = others[(apart <= (n + m) // 9) & (10 * np.minimum(n, m) >= 8 * np.maximum(n, m))]
-        one.append(np.full(len(found), i))
-        two.append(found)
-    one, two = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (one, two))
-    return pa.table({"a": ids.take(pa.array(one)), "b": ids.take(pa.array(two))})
+        left, right = np.flatnonzero(sides != 1), np.flatnonzero(sides == 1)
+        one, two, more = [], [], False
+        for i in left:
+            others = left[left > i] if sides[i] == 2 else right
+            others = others[labels[others] != labels[i]]
+            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
+            n, m = sizes[i], sizes[others]
+            may = (apart <= (n + m) // 9) & (10 * np.minimum(n, m) >= 8 * np.maximum(n, m))
+            found, apart = others[may], apart[may]
+            if len(found) > closest:
+                found, more = found[np.argsort(apart, kind="stable")[:closest]], True
+            one.append(np.full(len(found), i))
+            two.append(found)
+        one, two = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (one, two))
+        block = pa.array([table.column("block")[0].as_py()] if more else [], pa.int64())
+        pairs = [pa.concat_arrays([ids.take(pa.array(x)).combine_chunks(), pa.nulls(len(block), pa.int64())]) for x in (one, two)]
+        return pa.table({"a": pairs[0], "b": pairs[1], "block": pa.concat_arrays([pa.nulls(len(one), pa.int64()), block])})
+
+    return compare
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of document ids whose texts are similar enough."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
+    def slot(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(ID_SLOTS)).alias("slot")
+
+    needed = pairs.select(slot("a")).union(pairs.select(slot("b"))).distinct()
+    texts = docs.select("doc_id", "text", slot("doc_id")).join(F.broadcast(needed), "slot", "left_semi").drop("slot")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_linked, pairs.schema)
+    return both.select("a", "b", "text_a", "text_b").transform(map_texts, _linked, pairs.schema)
+
+
+def _in_parts(members: DataFrame, blocks: DataFrame) -> GroupedData:
+    """Members of those ``blocks`` that hold several groups, dealt so that every two meet in some part."""
+    parts = (
+        members.groupBy("block").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low < high").join(blocks, "block").select("block", F.ceil(F.col("size") / PART).cast("int").alias("parts"))
+    )
+    spread = (
+        members.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+        .withColumn("side", F.when(F.col("low") == F.col("high"), 2).when(F.col("part") == F.col("low"), 0).otherwise(1))
+    )
+    return spread.select("block", "low", "high", "side", "doc_id", "n_shingles", "label", "sketch").groupBy("block", "low", "high")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -268,40 +304,41 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         columns = {"set_key": f"set_{name}", "doc_id": name, "n_shingles": f"n_{name}", "sketch": f"sketch_{name}"}
         return sets.select(*(F.col(c).alias(to) for c, to in columns.items()))
 
-    rows = keep(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long, sketch binary"), "documents")
+    rows = keep(docs.transform(map_texts, _describe, "doc_id long, n_shingles long, set_key long, sketch binary"), "documents")
     sets = keep(
         rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "sets",
     )
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.where("doc_id is not null").select("text").mapInArrow(_packed_keys(buckets), "bucket int, block_keys binary, sets binary")
+    packed = docs.where("doc_id is not null").select("text").transform(map_texts, _packed_keys(buckets), "bucket int, block_keys binary, sets binary")
     proposed = keep(packed.groupBy("bucket").applyInArrow(_propose, "a long, b long, block long"), "proposed")
 
     pairs = proposed.where("b is not null").select(F.col("a").alias("set_a"), F.col("b").alias("set_b")).distinct()
-    pairs = pairs.join(side("a"), "set_a").join(side("b"), "set_b").mapInArrow(_may_link, "a long, b long")
+    pairs = pairs.join(side("a"), "set_a").join(side("b"), "set_b").transform(map_texts, _may_link, "a long, b long")
     links = keep(_verified(keep(pairs, "pairs"), docs), "links")
     labels = connected_components(links)
 
-    # Blocks of many documents: compare what is still in different groups.
-    members = proposed.where("b is null").select(F.col("a").alias("set_key"), "block").join(sets, "set_key")
-    members = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    open_blocks = (
-        members.groupBy("block").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
-        .where("low < high").select("block", F.ceil(F.col("size") / PART).cast("int").alias("parts"))
-    )
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    spread = (
-        members.join(open_blocks, "block").withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-        .withColumn("side", F.when(F.col("low") == F.col("high"), 2).when(F.col("part") == F.col("low"), 0).otherwise(1))
-        .select("block", "low", "high", "side", "doc_id", "n_shingles", "label", "sketch")
-    )
-    more = keep(spread.groupBy("block", "low", "high").applyInArrow(_compare, "a long, b long").distinct(), "more_pairs")
-    if more.head(1):
-        links = links.unionAll(keep(_verified(more, docs), "more_links"))
-        labels = connected_components(links)
+    # Blocks of many documents: compare what is still in different groups, closest first. A
+    # first pass over some blocks joins most members, which then need no more comparing.
+    shared = keep(proposed.where("b is null").select(F.col("a").alias("set_key"), "block").join(sets, "set_key"), "shared")
+    every = shared.select("block").distinct()
+    blocks, closest, first_pass = every.where(F.pmod(F.xxhash64("block"), F.lit(FIRST_PASS)) == 0), 2, True
+    while True:
+        members = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        members = keep(members.withColumn("label", F.coalesce("label", "doc_id")), "members")
+        compared = keep(_in_parts(members, blocks).applyInArrow(_comparer(closest), "a long, b long, block long"), "compared")
+        found = keep(_verified(compared.where("a is not null").select("a", "b").distinct(), docs), "links")
+        if found.head(1):
+            links = links.unionAll(found)
+            labels = connected_components(links)
+        if first_pass:
+            blocks, first_pass = every, False
+            continue
+        blocks = compared.where("block is not null").select("block").distinct()
+        if not blocks.head(1):
+            break
+        closest *= 256
 
     roots = sets.select("set_key", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     roots = roots.select("set_key", F.coalesce("label", "doc_id").alias("root"))

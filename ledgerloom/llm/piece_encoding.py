@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.pieces import Pieces, default_model, normalised, pre_tokens, ragged
+from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import FINGERPRINT_BYTES, between, mix, scaled, slices
 
 _CHUNK = 8  # bytes compared at once
@@ -320,7 +321,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, check: bool =
     """
     rows = docs.drop("piece_ids", "lossless")
     added = {"piece_ids": F.array().cast("array<int>")} | ({"lossless": F.lit(True)} if check else {})
-    return rows.mapInArrow(_encoder(Pieces.load(model_file or default_model()), check), rows.withColumns(added).schema)
+    return rows.transform(map_texts, _encoder(Pieces.load(model_file or default_model()), check), rows.withColumns(added).schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -335,7 +336,7 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
             texts = [None if i is None else decoder.decode(i).decode(errors="replace") for i in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
-    return rows.mapInArrow(decode, rows.withColumn("decoded", F.lit("")).schema)
+    return rows.transform(map_texts, decode, rows.withColumn("decoded", F.lit("")).schema)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.training import calibrate, excerpts, held_out, labelled_sample
 
 #: Texts are compressed in blocks, so that a dictionary helps the end of a long text as
@@ -95,7 +96,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, fold: tuple[int, int], sam
     sample = excerpts(labelled_sample(docs, labels, "quality", sample_rows, fold), sample_chars).orderBy("doc_id").toPandas()
     model = fit_compression_classifier([t.encode() for t in sample["text"]], sample["label"].to_numpy())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(_scorer(model), f"doc_id {kind}, score double")
+    return docs.select("doc_id", "text").transform(map_texts, _scorer(model), f"doc_id {kind}, score double")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

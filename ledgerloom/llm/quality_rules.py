@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import SPACED, TextBatch, mix, slices
 from ledgerloom.llm.training import labelled_sample
 
@@ -98,7 +99,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, " + ", ".join(f"{name} long" for name in COUNTS)
-    return docs.select("doc_id", "text").mapInArrow(_measured, schema)
+    return docs.select("doc_id", "text").transform(map_texts, _measured, schema)
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.pieces import Pieces, default_model, normalised, pre_tokens
+from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import FINGERPRINT_BYTES, between, mix, scaled, slices
 
 #: Log-probability of spelling a character in bytes, below that of the rarest piece.
@@ -134,7 +135,7 @@ def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     Other columns are ignored; repeated rows are counted each.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(_counter(Pieces.load(model_file or default_model())), f"doc_id {kind}, n_tokens long")
+    return docs.select("doc_id", "text").transform(map_texts, _counter(Pieces.load(model_file or default_model())), f"doc_id {kind}, n_tokens long")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

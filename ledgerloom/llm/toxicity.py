@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import ALPHANUMERIC, TextBatch, slices
 from ledgerloom.llm.training import calibrate, excerpts, held_out, labelled_sample
 
@@ -201,7 +202,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fold: tuple[int, int], sa
     sample = excerpts(labelled_sample(docs, labels, "toxic", sample_rows, fold), sample_chars).orderBy("doc_id").toPandas()
     model = fit_toxicity(sample["text"].tolist(), sample["label"].to_numpy())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(_scorer(model), f"doc_id {kind}, score double")
+    return docs.select("doc_id", "text").transform(map_texts, _scorer(model), f"doc_id {kind}, score double")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
