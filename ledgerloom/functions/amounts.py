@@ -10,7 +10,7 @@ from ledgerloom.functions.nulls import null_if_token
 MONEY_TYPE = "decimal(18,2)"
 
 # Signed decimal text such as 19, 19.9, 19.90 or -49.00.
-_AMOUNT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_AMOUNT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def parse_amount(c: Column | str) -> Column:

@@ -14,12 +14,13 @@ from pyspark import SparkContext
 
 T = TypeVar("T")
 
-_CACHE: dict[tuple[int, Hashable], object] = {}
+_CACHE: dict[tuple[str | None, Hashable], object] = {}
 
 
 def cached_expressions(key: Hashable, build: Callable[[], T]) -> T:
     """``build()`` once per active SparkContext and ``key``."""
-    ctx = id(SparkContext._active_spark_context)
+    context = SparkContext._active_spark_context
+    ctx = context.applicationId if context else None
     k = (ctx, key)
     if k not in _CACHE:
         _CACHE[k] = build()

@@ -43,6 +43,7 @@ from ledgerloom.sources import (
     read_raw_lines,
     read_txn_extract,
     read_txn_late_extract,
+    read_txn_plan_extract,
     read_user_extract,
 )
 from ledgerloom.sources.extracts import read_extract
@@ -101,11 +102,9 @@ def quarantine_bad_transactions(spark: SparkSession, folder: str, location: str
 def parse_mixed_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct non-null date text with its UTC instant and whether it is readable."""
     texts = read_txn_extract(spark, folder).select(F.col("date_utc").alias("date_text"))
-    texts = star.spread_narrow_scan(texts.where(F.col("date_text").isNotNull()))
-    # Parse before the distinct: the parse then runs in the scan's tasks, and the
-    # instant depends only on the text, so the distinct rows are the same.
+    texts = texts.where(F.col("date_text").isNotNull()).distinct()
     parsed = with_parsed_timestamp(texts, "date_text", "date_utc")
-    return parsed.select("date_text", "date_utc", F.col("date_utc").isNotNull().alias("readable")).distinct()
+    return parsed.select("date_text", "date_utc", F.col("date_utc").isNotNull().alias("readable"))
 
 
 def dedup_user_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +172,14 @@ def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_active_customers(clean_fct(spark, folder))
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_cohort_retention(clean_fct(spark, folder))
+
+
+def revenue_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_plan(clean_fct(spark, folder), read_txn_plan_extract(spark, folder))
+
+
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_monthly_active_customers(clean_fct(spark, folder))
 

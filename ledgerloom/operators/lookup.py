@@ -55,7 +55,9 @@ def flag_membership(
         .withColumn(s, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
         .withColumn(flag, F.lit(True))
     )
-    salted = fact.withColumn(s, salt_column(salt_cols, salt_buckets))
+    # Null keys match nothing, so any salt will do: they are spread over all tasks.
+    spread = F.when(F.col(fact_key).isNull(), salt_column(salt_cols, 1 << 30)).otherwise(salt_column(salt_cols, salt_buckets))
+    salted = fact.withColumn(s, spread)
     joined = salted.join(
         key_side,
         (salted[fact_key] == key_side[k]) & (salted[s] == key_side[s]),

@@ -1,8 +1,8 @@
 """Loading delimited extract files from their undecoded lines.
 
 Input is one row per line: ``extract_file``, ``line_no`` (from 1) and ``line``.
-Line 1 of each file is its header. Lines are split on tabs outside double quotes;
-a quoted field loses its quotes and a doubled quote inside it means one quote.
+Line 1 of each file is its header. Lines are split on tabs; a field that
+starts with a double quote runs to its closing quote and loses both, and a doubled quote inside it means one quote.
 Blank lines are skipped. A line with more fields than its header, and every line
 of a file whose normalised header names collide, is rejected with a reason; a
 short line gets nulls for its missing fields. Null tokens are null.
@@ -27,9 +27,11 @@ EXPECTED_COLUMNS = {
     "products": ("subscription_id", "plan", "product"),
 }
 
-# A tab followed by an even number of double quotes up to the end of the line is
-# outside any quoted field.
-_FIELD_SEPARATOR = '\t(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# With a tab put before the line, each match is one field: quoted text up to its closing
+# quote and what follows it, or text up to the next tab. A quote that is never closed
+# reaches to the end of the line. No part is matched twice, so time is linear.
+_FIELD = '\t("(?:[^"]++|"")*+(?:"[^\t]*+|\\z)|[^\t]*+)'
+_QUOTED = '(?s)^"((?:[^"]++|"")*+)"?(.*)\\z'
 
 HEADER_COLLISION = "header_collision"
 TOO_MANY_FIELDS = "too_many_fields"
@@ -37,12 +39,12 @@ TOO_MANY_FIELDS = "too_many_fields"
 
 def split_fields(line: Column) -> Column:
     """Split a line into its field texts, quotes removed, tokens kept as text."""
-    raw = F.split(line, _FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike('^".*"$'),
-            F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
+            f.startswith('"'),
+            F.concat(F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(f, _QUOTED, 2)),
         ).otherwise(f),
     )
 

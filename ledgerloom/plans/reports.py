@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import growth_class, money_label, month_start, percent_label
+from ledgerloom.functions import growth_class, money_label, month_start, null_if_token, percent_label
 from ledgerloom.functions.labels import percent_change
 from ledgerloom.plans.star import STAR_SCHEMA_CTES_SQL
 
@@ -95,6 +95,34 @@ def approx_monthly_active_customers(fct: DataFrame, rsd: float = APPROX_RSD) ->
     )
 
 
+def customer_cohort_retention(fct: DataFrame) -> DataFrame:
+    """Share of the customers first seen in a month who buy in each later month.
+
+    A customer's months fit one small array, so one pass over the fact gives the first
+    month and all others; the rest works on one row per cohort.
+    """
+    months = _with_month(fct).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")).groupBy("cohort_month", "month").agg(F.count("*").alias("customers"))
+    cohorts = active.groupBy("cohort_month").agg(F.map_from_entries(F.collect_list(F.struct("month", "customers"))).alias("active"))
+    every_month = F.array_distinct(F.flatten(F.collect_list(F.map_keys("active")).over(Window.partitionBy())))
+    grid = cohorts.withColumn("month", every_month).withColumn("month", F.explode("month")).where("month >= cohort_month")
+    size, here = F.col("active")[F.col("cohort_month")], F.coalesce(F.col("active")[F.col("month")], F.lit(0).cast("long"))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    return grid.select(
+        "cohort_month", "month", since.cast("long").alias("months_since"), size.alias("cohort_customers"),
+        here.alias("active_customers"), (here / size).alias("retention"),
+    )
+
+
+def revenue_by_plan(fct: DataFrame, plans: DataFrame) -> DataFrame:
+    """Revenue and transactions per plan, each transaction under the plan it was last billed on."""
+    billed = (
+        plans.select("transaction_id", null_if_token("plan").alias("plan"), "extracted_at").where(F.col("plan").isNotNull())
+        .groupBy("transaction_id").agg(F.max(F.struct("extracted_at", "plan"))["plan"].alias("plan"))
+    )
+    return fct.join(billed, "transaction_id", "left").groupBy("plan").agg(F.sum("total").alias("revenue"), F.count("*").alias("transactions"))
+
+
 def approx_transaction_quantiles(fct: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of totals per month.
 
@@ -551,3 +579,22 @@ SELECT date_trunc('month', date_utc) AS month, currency,
     THEN -CAST(coalesce(sum(total) FILTER (WHERE total < 0), 0) AS DOUBLE)
          / CAST(sum(total) FILTER (WHERE total > 0) AS DOUBLE) END AS refund_share
 FROM fct_transaction WHERE date_utc IS NOT NULL GROUP BY 1, 2"""
+
+CUSTOMER_COHORT_RETENTION_SQL = STAR_SCHEMA_CTES_SQL + """
+, active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', date_utc)::TIMESTAMP AS month
+  FROM fct_transaction WHERE customer_id IS NOT NULL AND date_utc IS NOT NULL),
+first AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+size AS (SELECT cohort_month, count(*) AS n FROM first GROUP BY 1),
+hit AS (SELECT cohort_month, month, count(*) AS n FROM active JOIN first USING (customer_id) GROUP BY 1, 2)
+SELECT s.cohort_month, m.month, date_diff('month', s.cohort_month, m.month), s.n, coalesce(h.n, 0), coalesce(h.n, 0) / s.n
+FROM size s JOIN (SELECT DISTINCT month FROM active) m ON m.month >= s.cohort_month
+LEFT JOIN hit h ON h.cohort_month = s.cohort_month AND h.month = m.month
+"""
+
+REVENUE_BY_PLAN_SQL = STAR_SCHEMA_CTES_SQL + """
+, billed AS (
+  SELECT transaction_id, arg_max(plan, (extracted_at, plan)) AS plan FROM txn_plan_extract
+  WHERE plan IS NOT NULL AND plan NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'None') GROUP BY 1)
+SELECT plan, sum(total), count(*) FROM fct_transaction LEFT JOIN billed USING (transaction_id) GROUP BY 1
+"""

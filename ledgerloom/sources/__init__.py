@@ -12,6 +12,7 @@ from ledgerloom.sources.extracts import (
     read_raw_lines,
     read_txn_extract,
     read_txn_late_extract,
+    read_txn_plan_extract,
     read_user_extract,
 )
 

@@ -49,6 +49,8 @@ PRODUCT_EXTRACT_SCHEMA = T.StructType(
     ]
 )
 
+TXN_PLAN_EXTRACT_SCHEMA = "transaction_id string, plan string, extract_file string, extracted_at timestamp_ntz"
+
 RAW_LINES_SCHEMA = T.StructType(
     [
         T.StructField("extract_file", _S),
@@ -60,6 +62,7 @@ RAW_LINES_SCHEMA = T.StructType(
 _SCHEMAS = {
     "txn_extract": TXN_EXTRACT_SCHEMA,
     "txn_late_extract": TXN_EXTRACT_SCHEMA,
+    "txn_plan_extract": TXN_PLAN_EXTRACT_SCHEMA,
     "user_extract": USER_EXTRACT_SCHEMA,
     "product_extract": PRODUCT_EXTRACT_SCHEMA,
     "raw_lines": RAW_LINES_SCHEMA,
@@ -96,6 +99,10 @@ def read_txn_late_extract(spark: SparkSession, folder: str) -> DataFrame:
     return read_extract(spark, folder, "txn_late_extract")
 
 
+def read_txn_plan_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return read_extract(spark, folder, "txn_plan_extract")
+
+
 def read_user_extract(spark: SparkSession, folder: str) -> DataFrame:
     return read_extract(spark, folder, "user_extract")
 

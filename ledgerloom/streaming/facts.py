@@ -165,9 +165,11 @@ def watermarked_monthly_revenue(
 
     A month is closed, written once and its state dropped when the stream has seen
     a month at least ``delay`` later; rows for a closed month arriving afterwards
-    are dropped. Duplicate rows are removed within the watermark.
+    are dropped. Rows dated after their delivery are left out. Duplicate rows are removed within the watermark.
     """
-    facts = _typed(transaction_stream(spark, landing, max_files_per_trigger))
+    facts = _typed(transaction_stream(spark, landing, max_files_per_trigger), keep=("extracted_at",))
+    # One mistyped year must not close the months before it.
+    facts = facts.where("extracted_at is null or date_utc <= extracted_at").drop("extracted_at")
     monthly = (
         facts.where(F.col("date_utc").isNotNull())
         # Watermarks need a zoned timestamp; the month is read back as UTC.

@@ -60,6 +60,8 @@ CASES = [
         [jobs.read_txn_extract(s, d), jobs.read_txn_late_extract(s, d)])),
      incremental.LATEST_TRANSACTION_VERSIONS_SQL),
     ("merged_monthly_revenue", jobs.merged_monthly_revenue, incremental.MERGED_MONTHLY_REVENUE_SQL),
+    ("customer_cohort_retention", jobs.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
+    ("revenue_by_plan", jobs.revenue_by_plan, reports.REVENUE_BY_PLAN_SQL),
     ("monthly_refunds", jobs.monthly_refunds, reports.MONTHLY_REFUNDS_SQL),
     ("currency_spelling_audit", jobs.currency_spelling_audit, audits.CURRENCY_SPELLING_AUDIT_SQL),
 ]
@@ -69,7 +71,7 @@ SCALES = ["sf0.01", "odd"]
 
 def _duck(folder: str, sql: str):
     con = duckdb.connect()
-    for t in ("txn_extract", "txn_late_extract", "user_extract", "product_extract"):
+    for t in ("txn_extract", "txn_late_extract", "txn_plan_extract", "user_extract", "product_extract"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con.execute(sql.replace(":as_of", AS_OF)).fetchall()
 
