@@ -192,7 +192,7 @@ def _scorer(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return score
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, fold: tuple[int, int], sample_rows: int = 12_000, sample_chars: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, fold: tuple[int, int], sample_rows: int = 8_000, sample_chars: int = 20_000) -> DataFrame:
     """``doc_id, score``: the probability that each whole text is toxic.
 
     Fits on ``sample_rows`` documents outside ``fold`` at most, and ``sample_chars``
