@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.llm.tasks import map_texts
+from ledgerloom.llm.textbatches import slices
 from ledgerloom.session import state_path
 
 BLANKS = b" \t\n\v\f\r"
@@ -80,7 +81,7 @@ class LineRuns:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "text"):
         texts, lines = [], []
         for text_key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
             found = {_key(line) for line in (text or b"").split(b"\n")} - {None}
@@ -96,7 +97,7 @@ def line_keys(docs: DataFrame) -> DataFrame:
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the lines listed in the last column, and their line counts."""
-    for batch in batches:
+    for batch in slices(batches, "text"):
         at = batch.schema.get_field_index("text")
         kept, counts, dropped = [], [], []
         for text, common in zip(batch.column(at).cast(pa.binary()).to_pylist(), batch.column(batch.num_columns - 1).to_pylist(), strict=True):

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.pieces import ragged
-from ledgerloom.llm.tasks import map_texts
+from ledgerloom.llm.tasks import map_texts, release_memory
 from ledgerloom.llm.textbatches import SPACED, TextBatch, between, mix, scaled, slices
 from ledgerloom.operators.components import connected_components
 from ledgerloom.plans.warehouse import write_version
@@ -181,6 +181,7 @@ def _propose(table: pa.Table) -> pa.Table:
     pairs = np.unique(np.concatenate(pairs), axis=0)
     shared = keys[members].astype(np.int64) << 31 | bucket
     nothing = pa.nulls(len(members), pa.int64())
+    release_memory()
     return pa.table({
         "a": pa.concat_arrays([pa.array(pairs[:, 0]), pa.array(sets[members])]),
         "b": pa.concat_arrays([pa.array(pairs[:, 1]), nothing]),
