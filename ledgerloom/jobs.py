@@ -24,16 +24,14 @@ from ledgerloom.operators import attach_by_key
 from ledgerloom.plans import audits, delimited, incremental, loads, reports, star
 from ledgerloom.plans.warehouse import (
     JDBC_PRIMARY_KEYS,
-    latest_version,
+    move_version,
+    new_version_id,
     publish,
-    publish_version,
     read_table,
-    remove_unpublished,
     replace_jdbc_table,
     replace_table,
     run_sql,
     tables_root,
-    write_version,
 )
 from ledgerloom.session import state_path, work_dir
 from ledgerloom.sources import (
@@ -320,10 +318,15 @@ def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 _EXTRACT_TABLES = (("products", "product_extract"), ("transactions", "txn_extract"), ("users", "user_extract"))
 
 
-def ingest_extracts(spark: SparkSession, folder: str, required: bool = False) -> DataFrame:
+def ingest_extracts(
+    spark: SparkSession, folder: str, required: bool = False, location: str | None = None
+) -> DataFrame:
     """Type, quarantine, deduplicate and collapse the three extracts and report
     rows read, quarantined and kept per extract.
 
+    The cleaned rows are written to ``clean_transactions``, ``clean_users`` and
+    ``clean_products``, unreadable transaction rows to ``quarantine_transactions``.
+
     A missing extract is logged by path and gives no row (or raises when
     ``required``); the others are still ingested.
     """
@@ -339,17 +342,21 @@ def ingest_extracts(spark: SparkSession, folder: str, required: bool = False) ->
         # Each extract is reduced once to its distinct output rows with their
         # multiplicity; read, quarantined and kept counts follow in one aggregate.
         if label == "transactions":
+            replace_table(star.quarantined_transactions(raw), "quarantine_transactions", location)
+            replace_table(star.fct_transaction(raw), "clean_transactions", location)
             c = star.classify_transactions(raw)
             per_row = c.groupBy(
                 F.col("reason").isNotNull().alias("q"), *[f"t_{n}" for n in star.FACT_COLUMNS]
             ).agg(F.count(F.lit(1)).alias("n"))
             kept = ~F.col("q")
         elif label == "products":
+            replace_table(star.dim_product(raw), "clean_products", location)
             per_row = raw.select(*[null_if_token(c).alias(c) for c in star.PRODUCT_COLUMNS]).groupBy(
                 *star.PRODUCT_COLUMNS
             ).agg(F.count(F.lit(1)).alias("n"), F.lit(False).alias("q"))
             kept = F.lit(True)
         else:
+            replace_table(star.latest_user_attributes(raw), "clean_users", location)
             per_row = raw.select(null_if_token("customer_id").alias("c")).groupBy("c").agg(
                 F.count(F.lit(1)).alias("n"), F.lit(False).alias("q")
             )
@@ -379,8 +386,12 @@ def extract_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.extract_schema_check(read_raw_lines(spark, folder))
 
 
-def parse_delimited_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    return delimited.parse_delimited_extracts(read_raw_lines(spark, folder))
+def parse_delimited_extracts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Named field values of every accepted line; rejected lines go to
+    ``rejected_extract_lines`` with their reason."""
+    raw = read_raw_lines(spark, folder)
+    replace_table(delimited.malformed_extract_lines(raw), "rejected_extract_lines", location)
+    return delimited.parse_delimited_extracts(raw)
 
 
 def malformed_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -466,37 +477,37 @@ def build_star_schema(spark: SparkSession, folder: str, location: str | None = N
     """Read the three extracts, build the star tables, check every primary key and,
     only if all hold, replace the three tables and the quarantine table.
 
-    Each table is written once, as a new version that nothing reads yet; the key
-    checks run on those written versions, and only when all pass are the versions
-    published. Otherwise this run's versions are removed and nothing changes.
+    Each table is written once, to a staging folder that no reader looks into; the key
+    checks run there, and only when all pass are the tables moved into place. Otherwise
+    nothing changes, and the staged tables stay for a look at the violations.
     Returns one row per table: ``table_name``, ``rows_written`` (0 when nothing was
     published) and ``key_violations`` (distinct violating key values).
     """
     root = location or tables_root(spark)
+    stage = os.path.join(root, "_staged", new_version_id())
     raw = read_txn_extract(spark, folder)
-    paths = {"fct_transaction": write_version(star.fct_transaction(raw), os.path.join(root, "fct_transaction"))}
-    fct = spark.read.parquet(paths["fct_transaction"])
-    paths["dim_product"] = write_version(
-        star.dim_product(read_product_extract(spark, folder)), os.path.join(root, "dim_product"))
-    paths["dim_user"] = write_version(
-        star.dim_user(read_user_extract(spark, folder), fct), os.path.join(root, "dim_user"))
-    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+
+    def staged(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(os.path.join(stage, name))
+        return spark.read.parquet(os.path.join(stage, name))
+
+    fct = staged("fct_transaction", star.fct_transaction(raw))
+    tables = {
+        "dim_product": staged("dim_product", star.dim_product(read_product_extract(spark, folder))),
+        "fct_transaction": fct,
+        "dim_user": staged("dim_user", star.dim_user(read_user_extract(spark, folder), fct)),
+    }
     violations = {
         r["table_name"]: r["n"]
         for r in audits.primary_key_violations(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    ok = not any(violations.values())
-    order = ("dim_product", "fct_transaction", "dim_user")
-    if ok:
-        quarantine = write_version(star.quarantined_transactions(raw), os.path.join(root, "quarantine_transactions"))
-        publish(spark, "quarantine_transactions", quarantine, location)
-        for name in order:
-            publish(spark, name, paths[name], location)
-        written = {name: tables[name].count() for name in order}
-    else:
-        for path in paths.values():
-            remove_unpublished(spark, path)
-        written = dict.fromkeys(order, 0)
+    order = tuple(tables)
+    written = dict.fromkeys(order, 0)
+    if not any(violations.values()):
+        staged("quarantine_transactions", star.quarantined_transactions(raw))
+        written = {name: df.count() for name, df in tables.items()}
+        for name in ("quarantine_transactions", *order):
+            publish(spark, name, move_version(spark, os.path.join(stage, name), os.path.join(root, name)), location)
     rows = [(name, written[name], violations.get(name, 0)) for name in order]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, key_violations bigint")
 
@@ -504,17 +515,20 @@ def build_star_schema(spark: SparkSession, folder: str, location: str | None = N
 def sql_over_star(
     spark: SparkSession, folder: str, query: str | None = None, args: dict | None = None
 ) -> DataFrame:
-    """Run ad-hoc Spark SQL over the star tables built from ``folder``.
+    """Publish the star tables of ``folder`` and run ad-hoc Spark SQL over them.
 
-    The three tables are registered as temporary views ``fct_transaction``,
-    ``dim_user`` and ``dim_product`` for this session. The default question is
-    revenue and customers per product and currency.
+    The default question is revenue and customers per product and currency. To ask more
+    of tables that are already published, use :func:`query_published`.
     """
-    fct = clean_fct(spark, folder)
-    fct.createOrReplaceTempView("fct_transaction")
-    clean_dim_product(spark, folder).createOrReplaceTempView("dim_product")
-    clean_dim_user(spark, folder, fct).createOrReplaceTempView("dim_user")
-    return run_sql(spark, query or DEFAULT_STAR_QUESTION, args)
+    fct = fct_transaction(spark, folder)
+    dim_product(spark, folder)
+    replace_table(clean_dim_user(spark, folder, fct), "dim_user")
+    return query_published(spark, query or DEFAULT_STAR_QUESTION, args)
+
+
+def query_published(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
+    """Run ad-hoc Spark SQL over the published tables, with named parameters."""
+    return run_sql(spark, query, args)
 
 
 # Default question for sql_over_star: sales per product and currency with the
@@ -579,35 +593,34 @@ def publish_star_external_db(
 # ---- incremental loads -----------------------------------------------------------
 
 def _state_for(spark: SparkSession, job: str, folder: str) -> str:
-    """Per-job, per-source state folder under the shared work folder."""
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    """Per-job, per-source state folder under the shared work folder.
+
+    ``folder`` counts as written, so that a restart from elsewhere finds the same state.
+    """
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
     return state_path(spark, job, digest)
 
 
-def incremental_fact_merge(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Upsert the late correction files into the latest-version fact and publish it as
-    ``fct_transaction_latest`` (one row per transaction_id with its delivery time).
+def incremental_fact_merge(
+    spark: SparkSession, folder: str, location: str | None = None, state: str | None = None
+) -> DataFrame:
+    """Merge new files of the main and the late extract into the published fact.
 
-    The merged fact of this source is kept as versions under the shared work
-    folder; the newest one is merged with the late rows (on the first run it is
-    built from the main extract). The merge keeps, per transaction, the version
-    delivered last, so reruns and any order of files give the same table.
+    Per transaction the version delivered last wins, so reruns and any order of files
+    give the same table. ``fct_transaction`` is replaced by the merged rows; unreadable
+    rows of both extracts go to ``quarantine_merged_transactions``. Returns the merged
+    rows with their delivery time, one per transaction_id.
     """
     work_dir(spark)
-    state = _state_for(spark, "fact_merge", folder)
-    late = incremental.typed_versions([read_txn_late_extract(spark, folder)])
-    current_path = latest_version(spark, state)
-    if current_path is None:
-        current = incremental.typed_versions([read_txn_extract(spark, folder)])
-    else:
-        current = spark.read.parquet(current_path).select(*late.columns)
-    merged = incremental.latest_versions(current.unionByName(late))
-    path = write_version(merged, state)
-    if location is None:
-        publish_version(spark, "fct_transaction_latest", path)
-    else:
-        replace_table(spark.read.parquet(path), "fct_transaction_latest", location)
-    return spark.read.parquet(path)
+    state = state or _state_for(spark, "fact_merge", folder)
+    versions, bad = [], []
+    for name, raw in (("main", read_txn_extract(spark, folder)), ("late", read_txn_late_extract(spark, folder))):
+        versions.append(loads.merge_transaction_files(spark, raw, os.path.join(state, name)))
+        bad.append(loads.quarantined_rows(spark, os.path.join(state, name)))
+    merged = incremental.latest_versions(versions[0].unionByName(versions[1]))
+    replace_table(bad[0].unionByName(bad[1]), "quarantine_merged_transactions", location)
+    replace_table(merged.select(*star.FACT_COLUMNS), "fct_transaction", location)
+    return merged
 
 
 def merged_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:

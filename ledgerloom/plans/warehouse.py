@@ -18,24 +18,12 @@ def new_version_id() -> str:
     return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
-def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible sub-folders of ``path`` (empty if it does not exist)."""
+def committed_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Folders under ``folder`` that match ``pattern`` and were written completely, by name."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(hpath)
-        if st.isDirectory() and not st.getPath().getName().startswith(("_", "."))
-    )
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    marks = jvm.org.apache.hadoop.fs.Path(folder, f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(st.getPath().getParent().toString() for st in found or [])
 
 
 def write_version(df: DataFrame, folder: str) -> str:
@@ -45,11 +33,16 @@ def write_version(df: DataFrame, folder: str) -> str:
     return path
 
 
-def remove_unpublished(spark: SparkSession, path: str) -> None:
-    """Delete a version folder this run wrote and never published."""
+def move_version(spark: SparkSession, staged: str, folder: str) -> str:
+    """Move a version staged elsewhere in the same file system under ``folder``."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    source = jvm.org.apache.hadoop.fs.Path(staged)
+    target = jvm.org.apache.hadoop.fs.Path(folder, f"version={new_version_id()}")
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {staged} to {target}")
+    return target.toString()
 
 
 def publish(spark: SparkSession, name: str, path: str, location: str | None = None) -> None:
@@ -62,11 +55,7 @@ def publish(spark: SparkSession, name: str, path: str, location: str | None = No
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest committed version under ``folder``, if any."""
-    for name in reversed(list_folders(spark, folder)):
-        path = os.path.join(folder, name)
-        if name.startswith("version=") and _committed(spark, path):
-            return path
-    return None
+    return next(reversed(committed_folders(spark, folder, "version=*")), None)
 
 
 def tables_root(spark: SparkSession) -> str:

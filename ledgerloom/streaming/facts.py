@@ -6,9 +6,10 @@ quarantines rows exactly as the batch fact build does, and keeps its output
 current. Every job has its own checkpoint folder: a stopped job restarts from
 its saved offsets and state, and its results are exactly-once. Spark's file sink
 commits each batch through its log; ``foreachBatch`` sinks write each batch to a
-fresh ``batch_id=<n>/attempt=<id>`` folder and readers use one attempt per batch
-(a batch replayed after a crash writes the same rows again), so nothing is ever
-overwritten or deleted.
+fresh ``batch_id=<n>/attempt=<id>`` folder and readers use one complete attempt per
+batch (a batch replayed after a crash writes the same rows again), so nothing is ever
+overwritten or deleted. Unreadable rows are written with their reason: by
+:func:`fact_ingest` where it is told, by the other jobs to ``<target>_quarantine``.
 
 Jobs run with an ``availableNow`` trigger by default: they process everything
 that has landed, in batches of at most ``max_files_per_trigger`` files, and stop.
@@ -17,6 +18,7 @@ that has landed, in batches of at most ``max_files_per_trigger`` files, and stop
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import month_start
 from ledgerloom.plans.incremental import latest_versions
 from ledgerloom.plans.star import FACT_COLUMNS, RAW_TXN_COLUMNS, SPENDING_TYPE, classify_transactions
-from ledgerloom.plans.warehouse import new_version_id
+from ledgerloom.plans.warehouse import committed_folders, new_version_id
 from ledgerloom.sources.extracts import TXN_EXTRACT_SCHEMA
 
 
@@ -48,6 +50,12 @@ def _run(writer, path: str | None = None) -> None:
         raise q.exception()
 
 
+def _quarantine(raw: DataFrame, path: str, checkpoint: str) -> None:
+    c = classify_transactions(raw)
+    bad = c.where(F.col("reason").isNotNull()).select(*RAW_TXN_COLUMNS, "reason")
+    _run(bad.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint), path)
+
+
 def fact_ingest(
     spark: SparkSession,
     landing: str,
@@ -64,10 +72,7 @@ def fact_ingest(
     """
     raw = transaction_stream(spark, landing, max_files_per_trigger)
     facts = _typed(raw).dropDuplicates(list(FACT_COLUMNS))
-    c = classify_transactions(raw)
-    bad = c.where(F.col("reason").isNotNull()).select(*RAW_TXN_COLUMNS, "reason")
-    _run(bad.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", os.path.join(checkpoint, "quarantine")), quarantine_path)
+    _quarantine(raw, quarantine_path, os.path.join(checkpoint, "quarantine"))
     _run(facts.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", os.path.join(checkpoint, "fact")), fact_path)
     return spark.read.parquet(fact_path)
@@ -80,10 +85,12 @@ def _batch_writer(target: str):
     return write
 
 
-def _one_attempt_per_batch(updates: DataFrame) -> DataFrame:
-    """Rows of the first attempt of every batch (replays repeat the same rows)."""
-    first = updates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return updates.join(first, ["batch_id", "attempt"], "left_semi")
+def _written_batches(spark: SparkSession, target: str) -> DataFrame:
+    """Rows of the first complete attempt of every batch (replays repeat the same rows)."""
+    attempts: dict[str, str] = {}
+    for path in committed_folders(spark, target, "batch_id=*/attempt=*"):
+        attempts.setdefault(os.path.dirname(path), path)
+    return spark.read.option("basePath", target).parquet(*attempts.values())
 
 
 def fact_upsert(
@@ -99,14 +106,12 @@ def fact_upsert(
     emits each batch's changed transactions; they are written under ``target`` by
     batch id, and the current table is the newest version of each transaction.
     """
-    stream = None
-    for path in landings:
-        s = _typed(transaction_stream(spark, path, max_files_per_trigger), keep=("extracted_at",))
-        stream = s if stream is None else stream.unionByName(s)
-    winners = latest_versions(stream)
+    raw = reduce(DataFrame.unionByName, (transaction_stream(spark, path, max_files_per_trigger) for path in landings))
+    _quarantine(raw, f"{target}_quarantine", f"{checkpoint}_quarantine")
+    winners = latest_versions(_typed(raw, keep=("extracted_at",)))
     _run(winners.writeStream.outputMode("update").foreachBatch(_batch_writer(target))
          .option("checkpointLocation", checkpoint))
-    return latest_versions(_one_attempt_per_batch(spark.read.parquet(target)).drop("batch_id", "attempt"))
+    return latest_versions(_written_batches(spark, target).drop("batch_id", "attempt"))
 
 
 def running_monthly_revenue(
@@ -116,7 +121,9 @@ def running_monthly_revenue(
 
     The result (one row per month, small) is rewritten whole after every batch.
     """
-    facts = _typed(transaction_stream(spark, landing, max_files_per_trigger)).dropDuplicates(list(FACT_COLUMNS))
+    raw = transaction_stream(spark, landing, max_files_per_trigger)
+    _quarantine(raw, f"{target}_quarantine", f"{checkpoint}_quarantine")
+    facts = _typed(raw).dropDuplicates(list(FACT_COLUMNS))
     monthly = (
         facts.where(F.col("date_utc").isNotNull())
         .groupBy(month_start("date_utc").alias("month"))
@@ -126,7 +133,7 @@ def running_monthly_revenue(
     _run(monthly.writeStream.outputMode("complete").foreachBatch(_batch_writer(target))
          .option("checkpointLocation", checkpoint))
     # Complete mode: the newest batch holds the whole result.
-    snapshots = _one_attempt_per_batch(spark.read.parquet(target))
+    snapshots = _written_batches(spark, target)
     newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
     return snapshots.join(newest, "batch_id", "left_semi").drop("batch_id", "attempt")
 
@@ -139,7 +146,9 @@ def running_spending_per_user(
     Each batch writes only the customers it changed; the current table keeps each
     customer's row from the latest batch.
     """
-    facts = _typed(transaction_stream(spark, landing, max_files_per_trigger)).dropDuplicates(list(FACT_COLUMNS))
+    raw = transaction_stream(spark, landing, max_files_per_trigger)
+    _quarantine(raw, f"{target}_quarantine", f"{checkpoint}_quarantine")
+    facts = _typed(raw).dropDuplicates(list(FACT_COLUMNS))
     spend = (
         facts.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -147,7 +156,7 @@ def running_spending_per_user(
     )
     _run(spend.writeStream.outputMode("update").foreachBatch(_batch_writer(target))
          .option("checkpointLocation", checkpoint))
-    updates = _one_attempt_per_batch(spark.read.parquet(target))
+    updates = _written_batches(spark, target)
     return updates.groupBy("customer_id").agg(
         F.max_by("total_spending", "batch_id").alias("total_spending")
     )
@@ -167,7 +176,9 @@ def watermarked_monthly_revenue(
     a month at least ``delay`` later; rows for a closed month arriving afterwards
     are dropped. Rows dated after their delivery are left out. Duplicate rows are removed within the watermark.
     """
-    facts = _typed(transaction_stream(spark, landing, max_files_per_trigger), keep=("extracted_at",))
+    raw = transaction_stream(spark, landing, max_files_per_trigger)
+    _quarantine(raw, f"{target}_quarantine", f"{checkpoint}_quarantine")
+    facts = _typed(raw, keep=("extracted_at",))
     # One mistyped year must not close the months before it.
     facts = facts.where("extracted_at is null or date_utc <= extracted_at").drop("extracted_at")
     monthly = (
