@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import text_buffers, slices
-from ledgerloom.llm.training import excerpts, held_out
+from ledgerloom.llm.training import excerpts, held_out, may_be_chosen
 
 WIDTHS = (2, 3, 4)
 LENGTH = 256
@@ -126,9 +126,12 @@ class ByteNetwork:
 def language_sample(docs: DataFrame, fold: tuple[int, int], per_language: int, chars: int) -> DataFrame:
     """Up to ``per_language`` excerpts of ``chars`` characters for each language, outside ``fold``."""
     known = docs.select("doc_id", "lang").where("doc_id is not null and lang is not null and text is not null").where(~held_out(fold))
+    # One row for each language: the network has an output for each of them too.
+    totals = known.groupBy("lang").agg(F.count("*").alias("total"))
+    low = known.join(F.broadcast(totals), "lang").where(may_be_chosen(per_language, F.col("total")))
     by_language = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("nth", F.row_number().over(by_language)).where(F.col("nth") <= per_language)
-    text = docs.select("doc_id", "text").join(F.broadcast(chosen.drop("nth")), "doc_id")
+    chosen = low.withColumn("nth", F.row_number().over(by_language)).where(F.col("nth") <= per_language)
+    text = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
     return excerpts(text, chars)
 
 

@@ -13,6 +13,15 @@ def held_out(fold: tuple[int, int], doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % modulus == remainder, F.lit(False))
 
 
+def may_be_chosen(wanted: int, total: Column) -> Column:
+    """Whether a document's hash is low enough to be among the ``wanted`` lowest of ``total``.
+
+    About twice as many pass, so that ranking them is work for ``wanted`` rows, not for all.
+    """
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    return place * total <= 2 * wanted + 100
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, rows: int, fold: tuple[int, int] | None = None
 ) -> DataFrame:
@@ -25,7 +34,8 @@ def labelled_sample(
     known = labels.select("doc_id", F.col(label).alias("label")).where("doc_id is not null and label is not null")
     if fold:
         known = known.where(~held_out(fold))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
+    low = known.where(may_be_chosen(rows, F.lit(known.count())))
+    chosen = low.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerloom.llm.decontamination import find_benchmark, hit_words
-from ledgerloom.llm.language_id import identify_language
+from ledgerloom.llm.language_id import identify_language, language_sample
 from ledgerloom.llm.line_dedup import LineRuns, drop_common_lines, line_keys
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.piece_encoding import decode_pieces, encode_pieces
@@ -26,6 +26,7 @@ from ledgerloom.llm.quality_rules import apply_quality_rules, learn_rules, measu
 from ledgerloom.llm.sharding import assign_shards, rebalance
 from ledgerloom.llm.token_counts import count_tokens, unigram_scores
 from ledgerloom.llm.toxicity import fit_label_model, score_toxicity, with_silence
+from ledgerloom.llm.training import labelled_sample
 
 ODD = [None, "", " ", "\n\n", "a", "word", "Ünïcode — 漢字 🙂", "x " * 3000, "same text here", "same text here", "tab\tand  two spaces\r\n"]
 WORDS = "the of and river stone light carry under morning village letter winter garden answer silver bridge table window".split()
@@ -206,6 +207,17 @@ def test_classifiers_on_held_out_rows(labelled, label, score, fold):
     assert right >= 0.95 * held.count() > 0
 
 
+def test_samples_hold_the_lowest_hashes(spark):
+    rows = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") % 50 == 0, "rare").otherwise("often").alias("lang"), F.lit(1).alias("good")
+    )
+    ranked = [(r.doc_id, r.lang) for r in rows.orderBy(F.xxhash64("doc_id")).collect()]
+    got = {r.doc_id for r in labelled_sample(rows, rows, "good", 300).collect()}
+    assert got == {i for i, _ in ranked[:300]}
+    got = {r.doc_id for r in language_sample(rows, (1, 1), 300, 10).collect()}
+    assert got == {i for name in ("rare", "often") for i in [i for i, lang in ranked if lang == name][:300]}
+
+
 def test_quality_rules_hold_on_all_rows(labelled):
     docs, labels = labelled
     judged = apply_quality_rules(docs, labels).join(labels, "doc_id").where("quality is not null").select("kept", "quality").collect()
