@@ -7,23 +7,26 @@ needs from the raw text, and returns a DataFrame. Jobs that publish tables do so
 before returning and return the published result.
 
 Report jobs take ``as_of`` (default: now), the report time of the trailing windows.
+Reports and audits of the star tables alone read the published tables if ``folder`` is
+None.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import logging
 import os
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import null_if_token, with_parsed_timestamp
-from ledgerloom.operators import attach_by_key
 from ledgerloom.plans import audits, delimited, incremental, loads, reports, star
 from ledgerloom.plans.warehouse import (
     JDBC_PRIMARY_KEYS,
+    append_table,
     move_version,
     new_version_id,
     publish,
@@ -53,18 +56,27 @@ AsOf = str | datetime | None
 
 # ---- star tables -----------------------------------------------------------------
 
-def clean_fct(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned transaction fact built from the folder's raw extract (not published)."""
+def clean_fct(spark: SparkSession, folder: str | None) -> DataFrame:
+    """The cleaned transaction fact built from the folder's raw extract (not published),
+    or the published one without a folder."""
+    if folder is None:
+        return read_table(spark, "fct_transaction")
     return star.fct_transaction(read_txn_extract(spark, folder))
 
 
-def clean_dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension built from the catalog extract (not published)."""
+def clean_dim_product(spark: SparkSession, folder: str | None) -> DataFrame:
+    """The product dimension built from the catalog extract (not published), or the
+    published one without a folder."""
+    if folder is None:
+        return read_table(spark, "dim_product")
     return star.dim_product(read_product_extract(spark, folder))
 
 
-def clean_dim_user(spark: SparkSession, folder: str, fct: DataFrame | None = None) -> DataFrame:
-    """The customer dimension built from the extracts (not published)."""
+def clean_dim_user(spark: SparkSession, folder: str | None, fct: DataFrame | None = None) -> DataFrame:
+    """The customer dimension built from the extracts (not published), or the published
+    one without a folder."""
+    if folder is None:
+        return read_table(spark, "dim_user")
     fct = clean_fct(spark, folder) if fct is None else fct
     return star.dim_user(read_user_extract(spark, folder), fct)
 
@@ -130,29 +142,24 @@ def first_row_per_user(spark: SparkSession, folder: str) -> DataFrame:
     highest spending, then smallest line_no.
 
     An arg-min aggregate over a struct rather than a ranked window, so a customer
-    with very many rows is reduced map-side instead of sorted in one task.
+    with very many rows is reduced map-side instead of sorted in one task. Spending is
+    the same on all rows of a customer: it is joined to the chosen row only.
     """
     users = star.dedup_user_rows(read_user_extract(spark, folder)).where(F.col("customer_id").isNotNull())
-    spend = star.spending_per_user(clean_fct(spark, folder))
-    # Salted: a customer with very many rows is spread over several tasks.
-    rows = attach_by_key(users, spend, "customer_id", salt_by=("line_no",), how="left").withColumn(
-        "total_spending", F.coalesce("total_spending", F.lit(0).cast(star.SPENDING_TYPE))
-    )
     best = F.min(
         F.struct(
             F.col("customer_name").isNull().alias("name_missing"),
             F.col("customer_name").alias("name"),
-            (-F.col("total_spending")).alias("neg_spending"),
             F.col("line_no").alias("line_no"),
             F.col("customer_email").alias("email"),
-            F.col("total_spending").alias("spending"),
         )
     )
-    return rows.groupBy("customer_id").agg(best.alias("b")).select(
+    first = users.groupBy("customer_id").agg(best.alias("b"))
+    return first.join(star.spending_per_user(clean_fct(spark, folder)), "customer_id", "left").select(
         "customer_id",
         F.col("b.name").alias("customer_name"),
         F.col("b.email").alias("customer_email"),
-        F.col("b.spending").alias("total_spending"),
+        F.coalesce("total_spending", F.lit(0).cast(star.SPENDING_TYPE)).alias("total_spending"),
     )
 
 
@@ -230,6 +237,18 @@ def monthly_refunds(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_refunds(clean_fct(spark, folder))
 
 
+def monthly_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_revenue_bridge(clean_fct(spark, folder))
+
+
+def sales_reporting_table(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Publish every transaction once with its customer and catalog products, as ``sales_reporting``."""
+    fct = clean_fct(spark, folder)
+    wide = reports.sales_reporting_table(fct, clean_dim_user(spark, folder, fct), clean_dim_product(spark, folder))
+    replace_table(wide, "sales_reporting", location)
+    return read_table(spark, "sales_reporting", location)
+
+
 # ---- audits ----------------------------------------------------------------------
 
 def customer_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,14 +322,28 @@ def dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+def _star_tables(spark: SparkSession, folder: str | None) -> dict[str, DataFrame]:
     fct = clean_fct(spark, folder)
-    tables = {
+    return {
         "dim_product": clean_dim_product(spark, folder),
         "fct_transaction": fct,
         "dim_user": clean_dim_user(spark, folder, fct),
     }
-    return audits.primary_key_violations(tables)
+
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.primary_key_violations(_star_tables(spark, folder))
+
+
+def data_quality_report(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Check the star tables and add the results, with the time of the run, to the table
+    ``data_quality_history``. Returns this run's results."""
+    run = new_version_id()
+    results = audits.data_quality_report(_star_tables(spark, folder))
+    stamped = results.withColumn("run", F.lit(run)).withColumn("checked_at", F.current_timestamp())
+    append_table(stamped.coalesce(1), "data_quality_history", location)
+    history = spark.table("data_quality_history")
+    return history.where(F.col("run") == run).select(*results.columns)
 
 
 # ---- ingest ----------------------------------------------------------------------
@@ -512,6 +545,28 @@ def build_star_schema(spark: SparkSession, folder: str, location: str | None = N
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, key_violations bigint")
 
 
+def star_load_and_report(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Build and publish the star schema, then answer the main reports and audits from the
+    published tables alone: ``report, item, measure, value``.
+
+    Without rows if a primary key is violated; nothing is published then.
+    """
+    as_of = as_of or datetime.now(UTC).replace(tzinfo=None)
+    built = build_star_schema(spark, folder)
+    month = F.date_format("month", "yyyy-MM")
+    answers = [
+        reports.as_measures("top_users", top_users(spark, None), F.col("customer_id")),
+        reports.as_measures("top_product", top_product(spark, None), F.col("product")),
+        reports.as_measures("monthly_avg_transaction", monthly_avg_transaction(spark, None, as_of), month),
+        reports.as_measures("monthly_revenue_growth", monthly_revenue_growth(spark, None, as_of), month),
+        reports.as_measures("customer_audit", customer_audit(spark, None), F.lit(None)),
+        reports.as_measures("subscription_audit", subscription_audit(spark, None), F.lit(None)),
+    ] if not built.where("key_violations > 0").head(1) else [
+        spark.createDataFrame([], "report string, item string, measure string, value double")
+    ]
+    return functools.reduce(DataFrame.unionByName, answers)
+
+
 def sql_over_star(
     spark: SparkSession, folder: str, query: str | None = None, args: dict | None = None
 ) -> DataFrame:
@@ -649,3 +704,17 @@ def incremental_user_merge(
 
 def user_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.user_change_history(read_user_extract(spark, folder))
+
+
+def incremental_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the published star schema up to date from files not loaded before.
+
+    Transactions and customers are merged as in :func:`incremental_fact_merge` and
+    :func:`incremental_user_merge`, whose state it shares. Spending follows the merged
+    transactions, so a corrected one counts only as last delivered. Returns ``dim_user``.
+    """
+    incremental_fact_merge(spark, folder)
+    dim_product(spark, folder)
+    users = incremental_user_merge(spark, folder)
+    replace_table(star.with_spending(users, read_table(spark, "fct_transaction")), "dim_user")
+    return read_table(spark, "dim_user")

@@ -30,6 +30,11 @@ def salt_column(cols: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
+def _spread(key: str, salt_by: Sequence[str], buckets: int) -> Column:
+    """The salt of a row. Null keys match nothing, so they go to any task."""
+    return F.when(F.col(key).isNull(), salt_column(salt_by, 1 << 30)).otherwise(salt_column(salt_by, buckets))
+
+
 def flag_membership(
     fact: DataFrame,
     keys: DataFrame,
@@ -55,9 +60,7 @@ def flag_membership(
         .withColumn(s, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
         .withColumn(flag, F.lit(True))
     )
-    # Null keys match nothing, so any salt will do: they are spread over all tasks.
-    spread = F.when(F.col(fact_key).isNull(), salt_column(salt_cols, 1 << 30)).otherwise(salt_column(salt_cols, salt_buckets))
-    salted = fact.withColumn(s, spread)
+    salted = fact.withColumn(s, _spread(fact_key, salt_cols, salt_buckets))
     joined = salted.join(
         key_side,
         (salted[fact_key] == key_side[k]) & (salted[s] == key_side[s]),
@@ -85,5 +88,5 @@ def attach_by_key(
     """
     s = "__attach_salt"
     replicated = lookup.withColumn(s, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    salted = big.withColumn(s, salt_column(salt_by, salt_buckets))
+    salted = big.withColumn(s, _spread(key, salt_by, salt_buckets))
     return salted.join(replicated, [key, s], how).drop(s)

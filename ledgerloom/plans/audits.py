@@ -8,9 +8,10 @@ lookup that spreads a hot key over many tasks.
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import NULL_TOKENS, month_start, with_parsed_timestamp
@@ -61,6 +62,39 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per check of the star tables: ``table_name, column_name, check_name,
+    rows_checked, failed_rows``.
+
+    ``not_null`` for each column, ``unique`` for each primary key (all rows of a repeated
+    key fail) and ``known_reference`` for the fact's customers and subscriptions. Keys are
+    counted before they are compared, so one very frequent key is one row by then.
+    """
+    def total(value) -> Column:
+        return F.coalesce(F.sum(value), _zero())
+
+    def checked(df: DataFrame, name: str, column: str, check: str, failed: Column) -> DataFrame:
+        sums = df.agg(total("n").alias("rows_checked"), total(F.when(failed, F.col("n"))).alias("failed_rows"))
+        return sums.select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), "*")
+
+    parts = []
+    for name, keys in STAR_KEYS.items():
+        table = tables[name]
+        nulls = table.agg(F.count("*").alias("rows_checked"), *(F.count_if(F.col(c).isNull()).alias(c) for c in table.columns))
+        each = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failed_rows")) for c in table.columns)))
+        parts.append(nulls.select("rows_checked", each.alias("c")).select(
+            F.lit(name).alias("table_name"), "c.column_name", F.lit("not_null").alias("check_name"), "rows_checked", "c.failed_rows"
+        ))
+        whole = functools.reduce(Column.__and__, (F.col(k).isNotNull() for k in keys))
+        counts = table.groupBy(*keys).agg(F.count("*").alias("n"))
+        parts.append(checked(counts, name, ", ".join(keys), "unique", whole & (F.col("n") > 1)))
+    for key, name in (("customer_id", "dim_user"), ("subscription_id", "dim_product")):
+        known = tables[name].select(key).distinct().withColumn("known", F.lit(True))
+        counts = tables["fct_transaction"].groupBy(key).agg(F.count("*").alias("n")).join(known, key, "left")
+        parts.append(checked(counts, "fct_transaction", key, "known_reference", F.col(key).isNotNull() & F.col("known").isNull()))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def customer_audit(fct: DataFrame, dim_user: DataFrame) -> DataFrame:
     """Two counts over a full match of customers and transactions on customer_id.
 
@@ -480,3 +514,34 @@ CURRENCY_SPELLING_AUDIT_SQL = STAR_SCHEMA_CTES_SQL + """
 SELECT currency, lower(trim(currency)) AS canonical, count(*) AS rows, count(DISTINCT customer_id) AS customers,
   CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) AS amount
 FROM fct_transaction WHERE currency IS NOT NULL AND currency <> lower(trim(currency)) GROUP BY 1, 2"""
+
+DATA_QUALITY_REPORT_SQL = STAR_SCHEMA_CTES_SQL + """
+, nulls AS (
+  SELECT 'fct_transaction' AS t, unnest(['transaction_id', 'customer_id', 'subscription_id', 'date_utc', 'total', 'currency']) AS c, count(*) AS n,
+    unnest([count(*) - count(transaction_id), count(*) - count(customer_id), count(*) - count(subscription_id),
+            count(*) - count(date_utc), count(*) - count(total), count(*) - count(currency)]) AS failed FROM fct_transaction
+  UNION ALL
+  SELECT 'dim_user', unnest(['customer_id', 'customer_name', 'customer_email', 'total_spending']), count(*),
+    unnest([count(*) - count(customer_id), count(*) - count(customer_name), count(*) - count(customer_email),
+            count(*) - count(total_spending)]) FROM dim_user
+  UNION ALL
+  SELECT 'dim_product', unnest(['subscription_id', 'plan', 'product']), count(*),
+    unnest([count(*) - count(subscription_id), count(*) - count(plan), count(*) - count(product)]) FROM dim_product)
+SELECT t, c, 'not_null', n, failed FROM nulls
+UNION ALL
+SELECT 'fct_transaction', 'transaction_id', 'unique', (SELECT count(*) FROM fct_transaction), count(*) FROM fct_transaction
+WHERE transaction_id IN (SELECT transaction_id FROM fct_transaction GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'dim_user', 'customer_id', 'unique', (SELECT count(*) FROM dim_user), count(*) FROM dim_user
+WHERE customer_id IN (SELECT customer_id FROM dim_user GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'dim_product', 'subscription_id, plan', 'unique', (SELECT count(*) FROM dim_product), coalesce(sum(n), 0)
+FROM (SELECT count(*) AS n FROM dim_product WHERE subscription_id IS NOT NULL AND plan IS NOT NULL
+      GROUP BY subscription_id, plan HAVING count(*) > 1)
+UNION ALL
+SELECT 'fct_transaction', 'customer_id', 'known_reference', (SELECT count(*) FROM fct_transaction), count(*) FROM fct_transaction f
+WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_user u WHERE u.customer_id = f.customer_id)
+UNION ALL
+SELECT 'fct_transaction', 'subscription_id', 'known_reference', (SELECT count(*) FROM fct_transaction), count(*) FROM fct_transaction f
+WHERE subscription_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.subscription_id = f.subscription_id)
+"""

@@ -187,3 +187,7 @@ FROM after FULL JOIN (
   SELECT date_trunc('month', date_utc) AS month, sum(total) AS first_revenue FROM first_load
   WHERE date_utc IS NOT NULL GROUP BY 1) b USING (month)"""
 )
+
+REFRESHED_CUSTOMERS_SQL = _VERSIONS_CTES_SQL + """
+SELECT d.customer_id, d.customer_name, d.customer_email, coalesce(sum(m.total), 0)
+FROM dim_user d LEFT JOIN merged m USING (customer_id) GROUP BY 1, 2, 3"""

@@ -19,10 +19,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerloom.functions import growth_class, money_label, month_start, null_if_token, percent_label
 from ledgerloom.functions.labels import percent_change
-from ledgerloom.plans.star import STAR_SCHEMA_CTES_SQL
+from ledgerloom.operators import attach_by_key
+from ledgerloom.plans.star import FACT_COLUMNS, STAR_SCHEMA_CTES_SQL
 
 REVENUE_TYPE = "decimal(28,2)"
 
@@ -452,6 +454,84 @@ def monthly_refunds(fct: DataFrame) -> DataFrame:
     return agg.withColumn("refund_share", share)
 
 
+def monthly_revenue_bridge(fct: DataFrame) -> DataFrame:
+    """Each month's revenue change, split by what customers did since the month before.
+
+    The month before is the latest earlier one with any known customer's row. The fact is
+    reduced to one row per customer and month first, so a window holds no more than the
+    months of one customer. What leaving customers spent is summed under their last month
+    and counts as lost in the next.
+    """
+    zero = F.lit(0).cast(REVENUE_TYPE)
+    spent = (
+        _with_month(fct).where(F.col("customer_id").isNotNull()).groupBy("customer_id", "month")
+        .agg(F.coalesce(F.sum("total"), zero).alias("spent"))
+    )
+    by_month = Window.orderBy("month")
+    calendar = spent.select("month").distinct().select(
+        "month", F.lag("month").over(by_month).alias("month_before"), F.lead("month").over(by_month).alias("month_after")
+    )
+    own = Window.partitionBy("customer_id").orderBy("month")
+    steps = spent.select(
+        "month", "spent", F.lag("month").over(own).alias("last_month"), F.lag("spent").over(own).alias("last_spent"),
+        F.lead("month").over(own).alias("next_month"),
+    ).join(F.broadcast(calendar), "month")  # one row per calendar month
+    change = F.col("spent") - F.col("last_spent")
+    stayed = F.col("last_month") == F.col("month_before")
+
+    def part(when: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast(REVENUE_TYPE)
+
+    parts = steps.groupBy("month").agg(
+        F.sum("spent").cast(REVENUE_TYPE).alias("revenue"),
+        part(F.col("last_month").isNull(), F.col("spent")).alias("new_revenue"),
+        part(~stayed, F.col("spent")).alias("returned_revenue"),
+        part(stayed & (change > 0), change).alias("grown_revenue"),
+        part(stayed & (change < 0), change).alias("shrunk_revenue"),
+        part(~F.col("next_month").eqNullSafe(F.col("month_after")), -F.col("spent")).alias("leaving"),
+    )
+    return parts.select(
+        "month", "revenue", F.lag("revenue", 1).over(by_month).alias("before"), "new_revenue", "returned_revenue",
+        "grown_revenue", "shrunk_revenue", F.lag("leaving", 1).over(by_month).alias("lost"),
+    ).select(
+        "month", "revenue", F.coalesce("before", zero).alias("prev_revenue"), "new_revenue", "returned_revenue",
+        "grown_revenue", "shrunk_revenue", F.coalesce("lost", zero).alias("lost_revenue"),
+    )
+
+
+def sales_reporting_table(fct: DataFrame, dim_user: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Every fact row once, with its month, its customer and what the catalog sells under
+    its subscription.
+
+    The catalog is folded to one row per subscription before the join, so several plans
+    repeat no transaction. Both joins are salted, as one customer may hold many rows.
+    """
+    def listed(column: str) -> Column:
+        return F.sort_array(F.collect_set(column)).alias(f"{column}s")
+
+    users = dim_user.select("customer_id", "customer_name", "customer_email", F.lit(True).alias("known_customer"))
+    catalog = dim_product.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id").agg(
+        listed("product"), listed("plan"), F.lit(True).alias("known_subscription")
+    )
+    linked = attach_by_key(fct, users, "customer_id", salt_by=FACT_COLUMNS, how="left")
+    linked = attach_by_key(linked, catalog, "subscription_id", salt_by=FACT_COLUMNS, how="left")
+    none = F.array().cast("array<string>")
+    return linked.select(
+        *FACT_COLUMNS,
+        month_start("date_utc").alias("month"),
+        F.coalesce("known_customer", F.lit(False)).alias("known_customer"), "customer_name", "customer_email",
+        F.coalesce("known_subscription", F.lit(False)).alias("known_subscription"),
+        F.coalesce("products", none).alias("products"), F.coalesce("plans", none).alias("plans"),
+    )
+
+
+def as_measures(report: str, rows: DataFrame, item: Column) -> DataFrame:
+    """A report in long form: one row for each of its rows and numeric columns."""
+    numbers = [f.name for f in rows.schema if isinstance(f.dataType, NumericType)]
+    each = F.explode(F.array(*(F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in numbers)))
+    return rows.select(F.lit(report).alias("report"), item.cast("string").alias("item"), each.alias("m")).select("report", "item", "m.*")
+
+
 # ---- reference SQL ---------------------------------------------------------------
 # DuckDB statements of the reports over the star CTEs of ``star``; ``:as_of`` is
 # the report time as a timestamp literal text.
@@ -598,3 +678,34 @@ REVENUE_BY_PLAN_SQL = STAR_SCHEMA_CTES_SQL + """
   WHERE plan IS NOT NULL AND plan NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'None') GROUP BY 1)
 SELECT plan, sum(total), count(*) FROM fct_transaction LEFT JOIN billed USING (transaction_id) GROUP BY 1
 """
+
+MONTHLY_REVENUE_BRIDGE_SQL = STAR_SCHEMA_CTES_SQL + """
+, spent AS (
+  SELECT customer_id, date_trunc('month', date_utc)::TIMESTAMP AS month, coalesce(sum(total), 0) AS spent
+  FROM fct_transaction WHERE customer_id IS NOT NULL AND date_utc IS NOT NULL GROUP BY 1, 2),
+months AS (SELECT month, lag(month) OVER (ORDER BY month) AS before FROM (SELECT DISTINCT month FROM spent)),
+since AS (SELECT customer_id, min(month) AS since FROM spent GROUP BY 1),
+moves AS (
+  SELECT s.month, s.spent AS now, p.spent AS earlier, since = s.month AS is_new
+  FROM spent s JOIN months m USING (month) JOIN since USING (customer_id)
+  LEFT JOIN spent p ON p.customer_id = s.customer_id AND p.month = m.before
+  UNION ALL
+  SELECT m.month, NULL, p.spent, false FROM spent p JOIN months m ON m.before = p.month
+  WHERE NOT EXISTS (SELECT 1 FROM spent s WHERE s.customer_id = p.customer_id AND s.month = m.month))
+SELECT month, coalesce(sum(now), 0), coalesce(sum(earlier), 0), coalesce(sum(now) FILTER (is_new), 0),
+  coalesce(sum(now) FILTER (NOT is_new AND earlier IS NULL), 0),
+  coalesce(sum(now - earlier) FILTER (now > earlier), 0), coalesce(sum(now - earlier) FILTER (now < earlier), 0),
+  coalesce(-sum(earlier) FILTER (now IS NULL), 0)
+FROM moves GROUP BY 1
+"""
+
+SALES_REPORTING_TABLE_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT f.transaction_id, f.customer_id, f.subscription_id, f.date_utc, f.total, f.currency,
+  date_trunc('month', f.date_utc)::TIMESTAMP, u.customer_id IS NOT NULL, u.customer_name, u.customer_email,
+  c.subscription_id IS NOT NULL, coalesce(c.products, []), coalesce(c.plans, [])
+FROM fct_transaction f LEFT JOIN dim_user u ON u.customer_id = f.customer_id
+LEFT JOIN (
+  SELECT subscription_id, list_sort(list(DISTINCT product) FILTER (product IS NOT NULL)) AS products,
+    list_sort(list(DISTINCT plan) FILTER (plan IS NOT NULL)) AS plans
+  FROM dim_product GROUP BY 1) c ON c.subscription_id = f.subscription_id
+"""

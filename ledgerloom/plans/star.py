@@ -142,9 +142,12 @@ def dim_user(raw_users: DataFrame, fct: DataFrame) -> DataFrame:
 
     Customers seen only in transactions are not added.
     """
-    users = latest_user_attributes(raw_users)
-    spend = spending_per_user(fct)
-    joined = users.join(spend, "customer_id", "left")
+    return with_spending(latest_user_attributes(raw_users), fct)
+
+
+def with_spending(users: DataFrame, fct: DataFrame) -> DataFrame:
+    """Customers (one row each) with their lifetime spending in ``fct``, 0 when none."""
+    joined = users.join(spending_per_user(fct), "customer_id", "left")
     return joined.select(
         "customer_id",
         "customer_name",

@@ -67,7 +67,8 @@ def publish_version(spark: SparkSession, name: str, path: str) -> None:
     """Point catalog table ``name`` at the written version ``path``.
 
     The table is external: replacing it changes only the catalog entry, so no data
-    is deleted and a folder left by an earlier session never blocks a new one.
+    is deleted and a folder left by an earlier session never blocks a new one. Readers
+    find the old or the new version at any time, unless the columns change.
     """
     # A temporary view of that name would shadow the table; views hold no data.
     spark.catalog.dropTempView(name)
@@ -75,6 +76,11 @@ def publish_version(spark: SparkSession, name: str, path: str) -> None:
         kind = spark.catalog.getTable(name).tableType
         if kind != "EXTERNAL":
             raise ValueError(f"table {name} exists and is {kind}; it is not replaced")
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
 
@@ -93,6 +99,13 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> None
     publish(spark, name, path, location)
 
 
+def append_table(df: DataFrame, name: str, location: str | None = None) -> None:
+    """Add the rows of ``df`` to table ``name``, which keeps all earlier ones."""
+    path = os.path.join(location or tables_root(df.sparkSession), name, "all")
+    df.write.mode("append").parquet(path)
+    publish(df.sparkSession, name, path, location)
+
+
 def read_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
     """Read the current version of a table written by :func:`replace_table`."""
     if location is None:

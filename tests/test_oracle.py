@@ -63,6 +63,10 @@ CASES = [
     ("customer_cohort_retention", jobs.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
     ("revenue_by_plan", jobs.revenue_by_plan, reports.REVENUE_BY_PLAN_SQL),
     ("monthly_refunds", jobs.monthly_refunds, reports.MONTHLY_REFUNDS_SQL),
+    ("monthly_revenue_bridge", jobs.monthly_revenue_bridge, reports.MONTHLY_REVENUE_BRIDGE_SQL),
+    ("sales_reporting_table", jobs.sales_reporting_table, reports.SALES_REPORTING_TABLE_SQL),
+    ("data_quality_report", jobs.data_quality_report, audits.DATA_QUALITY_REPORT_SQL),
+    ("incremental_star_refresh", jobs.incremental_star_refresh, incremental.REFRESHED_CUSTOMERS_SQL),
     ("currency_spelling_audit", jobs.currency_spelling_audit, audits.CURRENCY_SPELLING_AUDIT_SQL),
 ]
 

@@ -31,6 +31,43 @@ def test_sql_over_star(spark, golden):
     assert jobs.sql_over_star(spark, golden).count() > 0
 
 
+def test_replacing_a_table_leaves_no_gap(spark):
+    replace_table(spark.range(3).toDF("x"), "gapless")
+    before = spark.table("gapless")
+    spark.sql("ALTER TABLE gapless SET TBLPROPERTIES ('owner_note' = 'stays')")
+    replace_table(spark.range(5).toDF("x"), "gapless")
+    assert spark.table("gapless").count() == 5 and before.count() in (3, 5)
+    # The catalog entry was changed, not dropped and made again.
+    assert "owner_note" in {r.key for r in spark.sql("SHOW TBLPROPERTIES gapless").collect()}
+    replace_table(spark.range(2).toDF("y"), "gapless")
+    assert spark.table("gapless").columns == ["y"]
+
+
+def test_reports_from_published_tables_equal_those_from_extracts(spark, golden):
+    got = jobs.star_load_and_report(spark, golden, GOLDEN_AS_OF).collect()
+    found = {(r.report, r.item, r.measure): r.value for r in got}
+    assert len(found) == len(got)
+    for row in jobs.top_users(spark, golden).collect():
+        assert found["top_users", row.customer_id, "total_spending"] == float(row.total_spending)
+    audit = jobs.customer_audit(spark, golden).first().asDict()
+    assert {m: v for (report, _, m), v in found.items() if report == "customer_audit"} == {k: float(v) for k, v in audit.items()}
+
+
+def test_no_reports_when_a_key_is_violated(spark):
+    from conftest import GOLDEN_PRODUCTS, GOLDEN_TXN, GOLDEN_USERS, write_extracts
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="bad-key-"), "extracts")
+    write_extracts(spark, folder, [*GOLDEN_TXN, ("t01", "c1", "s1", "04/15/24 11:59", "51", "usd")], GOLDEN_USERS, GOLDEN_PRODUCTS)
+    assert jobs.star_load_and_report(spark, folder, GOLDEN_AS_OF).collect() == []
+
+
+def test_quality_results_are_kept_run_by_run(spark, golden):
+    first = jobs.data_quality_report(spark, golden).collect()
+    assert len(first) == 18 and sorted(jobs.data_quality_report(spark, golden).collect()) == sorted(first)
+    history = spark.table("data_quality_history")
+    assert history.groupBy("run").count().where("count != 18").count() == 0 and history.select("run").distinct().count() >= 2
+
+
 def test_publish_to_jdbc(spark, golden):
     url = "jdbc:derby:memory:ledgerloom_test;create=true"
     got = {r[0]: r[1] for r in jobs.publish_star_external_db(spark, golden, url=url).collect()}
