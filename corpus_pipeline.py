@@ -31,8 +31,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that ten documents or more hold; every document stays."""
-    return _like(docs, drop_common_lines(docs))
+    """Cut lines that ten documents or more hold, copies counted as one; every document stays."""
+    return _like(docs, drop_common_lines(docs, copies_once=True))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

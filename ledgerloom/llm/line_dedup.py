@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.llm.near_duplicates import ID_SLOTS, near_duplicate_groups
 from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import slices
+from ledgerloom.plans.warehouse import write_version
 from ledgerloom.session import state_path
 
 BLANKS = b" \t\n\v\f\r"
@@ -117,7 +119,25 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, deliveries: int = 4) -> DataFrame:
+def _common_to_groups(docs: DataFrame, held: DataFrame, min_docs: int, folder: str) -> DataFrame:
+    """Lines of ``held`` (``text_key, line``, each once) in at least ``min_docs`` groups of near-duplicates.
+
+    Only texts that hold a line of so many different texts are grouped, each once.
+    """
+    often = held.groupBy("line").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") >= min_docs).select("line")
+    held = docs.sparkSession.read.parquet(write_version(held.join(often, "line"), os.path.join(folder, "often")))
+    holders = held.select("text_key").distinct()
+    slot = F.pmod(F.xxhash64("text_key"), F.lit(ID_SLOTS)).alias("slot")
+    texts = docs.select(F.md5("text").alias("text_key"), "text").withColumn("slot", slot)
+    # The slots leave most other texts out of the shuffle; copies are combined before it.
+    texts = texts.join(F.broadcast(holders.select(slot).distinct()), "slot", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    texts = texts.join(holders, "text_key", "left_semi").select(F.xxhash64("text_key").alias("doc_id"), "text")
+    groups = near_duplicate_groups(docs.sparkSession.read.parquet(write_version(texts, os.path.join(folder, "texts"))))
+    lines = held.withColumn("doc_id", F.xxhash64("text_key")).join(groups, "doc_id").select("line", "component_id").distinct()
+    return lines.groupBy("line").agg(F.count("*").alias("n_groups")).where(F.col("n_groups") >= min_docs).select("line")
+
+
+def drop_common_lines(docs: DataFrame, min_docs: int = 10, deliveries: int = 4, copies_once: bool = False) -> DataFrame:
     """Remove every line that at least ``min_docs`` documents hold, from all of them.
 
     Lines are compared without outer blanks and ASCII case; blank lines always stay.
@@ -125,6 +145,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, deliveries: int = 4)
     ``n_dropped``, which replace columns of those names. Repeated rows count as
     documents of their own. Null text has one empty line and stays null.
 
+    With ``copies_once``, exact copies and near-duplicates count as one document together,
+    so a text doesn't lose its lines for being copied often.
+
     The documents are counted in ``deliveries`` parts, as they would arrive over time.
     Work files go to the session's shared folder.
     """
@@ -137,7 +160,11 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, deliveries: int = 4)
     for delivery in range(deliveries):
         runs.add(keys.where(F.col("delivery") == delivery))
 
-    found = keys.join(runs.common(), "line").groupBy("text_key").agg(F.collect_set("line").alias("common"))
+    common = runs.common()
+    if copies_once:
+        keys = spark.read.parquet(write_version(keys.join(common, "line").select("text_key", "line").distinct(), os.path.join(folder, "held")))
+        common = _common_to_groups(docs, keys, min_docs, folder)
+    found = keys.join(common, "line").groupBy("text_key").agg(F.collect_set("line").alias("common"))
     rows = docs.drop("n_lines", "n_dropped")
     whole = rows.select(F.struct(*(rows[f"`{c}`"] for c in rows.columns)).alias("doc"), F.md5("text").alias("text_key"))
     marked = whole.join(found, "text_key", "left").select("doc.*", F.col("common").alias("common lines"))

@@ -260,6 +260,22 @@ def test_pipeline_keeps_clean_documents(spark, texts, tmp_path):
     assert all("MANY DOCUMENTS" not in out[i].text for i in range(first + 30, first + 42))
 
 
+def test_one_whole_text_of_many_copies_remains(spark):
+    rng = random.Random(6)
+    exact, edited = ("\n".join(prose(rng, 25) for _ in range(6)) for _ in range(2))
+    rows = [(i, exact) for i in range(12)]
+    for i in range(12, 26):
+        words = edited.split(" ")
+        words[7 * (i - 12) + 3] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(i, prose(rng, 30) + "\nthis line stands in many documents") for i in range(26, 38)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    cleaned = corpus_pipeline.without_common_lines(spark, docs, "")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.one_of_each_group(spark, cleaned, "").collect()}
+    whole = dict(rows)
+    assert kept == {0: exact, 12: whole[12]} | {i: whole[i].split("\n")[0] for i in range(26, 38)}
+
+
 def test_digests_do_not_depend_on_the_process():
     from ledgerloom.llm.textbatches import TextBatch
 
