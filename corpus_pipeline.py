@@ -36,9 +36,20 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    surplus = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows are judged one by one, whatever their ids: of repeated rows one stays, and of
+    different texts under one id only those go that copy a kept one. Rows without an id
+    come last in their group. Texts without words are no copies and stay.
+    """
+    # Written once, so that every later read finds the same row numbers.
+    numbered = docs.withColumn("row number", F.monotonically_increasing_id())
+    numbered = spark.read.parquet(write_version(numbered, state_path(spark, "corpus_pipeline", "numbered")))
+    rows = numbered.select(F.col("row number").alias("row"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    groups = near_duplicate_groups(numbered.select(F.col("row number").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = groups.join(rows, "row").groupBy("component_id").agg(F.min(F.struct("no_id", "doc_id", "row")).alias("first"))
+    surplus = groups.join(first.select("first.row"), "row", "left_anti").select(F.col("row").alias("row number"))
+    return numbered.join(surplus, "row number", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -276,6 +276,15 @@ def test_one_whole_text_of_many_copies_remains(spark):
     assert kept == {0: exact, 12: whole[12]} | {i: whole[i].split("\n")[0] for i in range(26, 38)}
 
 
+def test_near_duplicates_go_row_by_row(spark):
+    rng = random.Random(8)
+    one, two, three = (prose(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, one), (2, two), (2, one), (None, two), (None, three), (3, ""), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter((r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect())
+    assert kept == Counter([(1, one), (2, two), (None, three), (3, ""), (4, "")])
+
+
 def test_digests_do_not_depend_on_the_process():
     from ledgerloom.llm.textbatches import TextBatch
 
