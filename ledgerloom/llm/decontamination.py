@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import ALPHANUMERIC, TextBatch, slices
+from ledgerloom.plans.warehouse import write_version
+from ledgerloom.session import state_path
 
 WINDOW = 10
 SHARD_BYTES = 4 << 20
@@ -224,8 +226,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, cut: bool = False) ->
     names. Null and empty texts have no words. Items without words match nothing.
 
     Test items are sent to the tasks in blocks of about :data:`BLOCK_BYTES`; a larger
-    benchmark takes more passes over each batch, not more memory.
+    benchmark takes more passes, not more memory. Between passes the marked rows are
+    written to the session's shared folder; only the last copy stays there.
     """
+    spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
@@ -233,7 +237,14 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, cut: bool = False) ->
     added = [("n_words", T.LongType()), ("spans", T.ArrayType(T.LongType())), ("items", T.ArrayType(T.StringType()))]
     schema = T.StructType([*rows.schema.fields, *(T.StructField(n, t) for n, t in added)])
     marked = rows.withColumns({"n_words": F.lit(0).cast("long"), "spans": F.array().cast("array<bigint>"), "items": F.array().cast("array<string>")})
+    written = None
     for block in range(blocks):
+        if block:
+            earlier, written = written, write_version(marked, state_path(spark, "benchmark_passes"))
+            marked = spark.read.parquet(written)
+            if earlier:
+                path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(earlier)
+                path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
         marked = marked.transform(map_texts, _finder(Phrases(part["item_id"].tolist(), pa.array(part["text"], pa.string()))), schema)
     return marked.transform(map_texts, _cut, schema) if cut else marked

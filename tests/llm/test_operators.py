@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import find_benchmark, hit_words
 from ledgerloom.llm.language_id import identify_language, language_sample
 from ledgerloom.llm.line_dedup import LineRuns, drop_common_lines, line_keys
@@ -102,6 +103,18 @@ def test_benchmark_passages_are_found_and_cut(spark, texts, empty):
     assert find_benchmark(docs, benchmark.limit(0)).where(F.size("items") > 0).count() == 0
 
 
+def test_large_benchmarks_are_searched_block_by_block(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [prose(rng, 12) for _ in range(8)]
+    docs = spark.createDataFrame([(i, f"{items[i]} and {items[i - 1]}") for i in range(8)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    whole = sorted(find_benchmark(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 200)
+    found = find_benchmark(docs, benchmark)
+    assert sorted(found.collect()) == whole and all(len(r["items"]) == 2 for r in whole)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_near_duplicate_groups_match_brute_force(docs, texts, empty):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
