@@ -18,9 +18,9 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +51,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _LONG_SPACE = re.compile(r"\s{10000}")
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 
-ALIGNED = (
-    "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
-    "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
-)
+LISTS = ("a", "b", "a_sizes", "b_sizes")
+ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
 
 
 def default_byte_model() -> str:
@@ -98,13 +96,18 @@ class ByteTokenizer:
             raise ValueError(f"{path}: ids don't follow the order of merges")
         spelled = {bytes(letters[c] for c in t): i for t, i in ids.items()}
         self._fast = tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=spelled, special_tokens={})
-        self._any = Tokenizer.from_file(path)
-        self._any.encode_special_tokens = True
+        self._path = path
         text = [b""] * (max(model["model"]["vocab"].values()) + 1)
         for t, i in spelled.items():
             text[i] = t
         self.tokens = Tokens.of(text)
 
+    @cached_property
+    def _any(self) -> Tokenizer:
+        model = Tokenizer.from_file(self._path)
+        model.encode_special_tokens = True
+        return model
+
     def encode(self, text: str) -> list[int]:
         if _LONG_SPACE.search(text):
             return self._any.encode(text, add_special_tokens=False).ids
@@ -192,7 +195,23 @@ def merge(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return tuple(np.concatenate(x) for x in zip(*links, strict=True))
 
 
-def _aligner(byte_model: str, piece_model: str):
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of numbers as bytes, the lowest of all numbers first, so that they compress well."""
+    parts = (values[x:y].astype("<i4").view(np.uint8).reshape(-1, 4) for x, y in zip(offsets[:-1], offsets[1:], strict=True))
+    return pa.array([p.T.tobytes() for p in parts], pa.binary())
+
+
+def _unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of :func:`_packed` lists, and where each list starts."""
+    parts = [np.frombuffer(p, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel() for p in lists.to_pylist()]
+    return np.concatenate([np.zeros(0, np.int64), *parts]), np.cumsum([0, *map(len, parts)])
+
+
+def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
+
+
+def _aligner(byte_model: str, piece_model: str, lists: Callable[[np.ndarray, np.ndarray], pa.Array]):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side_a, side_b = _tokenizers(byte_model, piece_model)
         size_a, size_b = len(side_a.tokens.text), len(side_b.tokens.text)
@@ -224,9 +243,6 @@ def _aligner(byte_model: str, piece_model: str):
                 for x, y in np.lib.stride_tricks.sliding_window_view(first_a + first_b, 2)
             ]
 
-            def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-                return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
-
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(x) for x in (counts[:, 0], counts[:, 1], np.diff(groups), np.diff(links), hashes)),
                  lists(a, first_a), lists(b, first_b), lists(sizes_a, groups), lists(sizes_b, groups)],
@@ -236,9 +252,16 @@ def _aligner(byte_model: str, piece_model: str):
     return align
 
 
+def _align(docs: DataFrame, byte_model: str | None, piece_model: str | None, lists: Callable, kind: str) -> DataFrame:
+    align = _aligner(byte_model or default_byte_model(), piece_model or default_model(), lists)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return map_texts(docs, align, ALIGNED + ", ".join(f"{c} {kind}" for c in LISTS))
+
+
 def align_tokens(docs: DataFrame, byte_model: str | None = None, piece_model: str | None = None) -> DataFrame:
-    """Encode every text with both tokenizers and align their tokens, as :data:`ALIGNED`.
+    """Encode every text with both tokenizers and align their tokens.
 
+    Returns ``doc_id, n_a, n_b, n_groups, n_links, groups_sha256, a, b, a_sizes, b_sizes``.
     ``a`` and ``b`` are the ids of the byte-level and of the SentencePiece vocabulary, for the
     text with a space in front; ``a_sizes`` and ``b_sizes`` say how many of them are in each
     group. The names of special tokens are plain text. ``groups_sha256`` is the hash of all
@@ -247,8 +270,7 @@ def align_tokens(docs: DataFrame, byte_model: str | None = None, piece_model: st
     Null and empty texts, and texts that a tokenizer doesn't keep byte for byte, have no tokens
     and an empty ``groups_sha256``. Other columns are ignored; repeated rows are kept.
     """
-    align = _aligner(byte_model or default_byte_model(), piece_model or default_model())
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).transform(map_texts, align, ALIGNED)
+    return _align(docs, byte_model, piece_model, _lists, "array<int>")
 
 
 def _distinct(ids: np.ndarray, sizes: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -267,11 +289,7 @@ def _linked(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.
 
     Comes in slices of whole documents with the first one's number; a pair stands once per document.
     """
-    def lists(name: str) -> tuple[np.ndarray, np.ndarray]:
-        column = batch.column(name)
-        return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))])
-
-    (a, at_a), (b, at_b), (sizes_a, groups), (sizes_b, _) = map(lists, ("a", "b", "a_sizes", "b_sizes"))
+    (a, at_a), (b, at_b), (sizes_a, groups), (sizes_b, _) = (_unpacked(batch.column(c)) for c in LISTS)
     row = 0
     while row < batch.num_rows:
         end = max(row + 1, int(np.searchsorted(at_a, at_a[row] + SLICE_TOKENS, "right")) - 1)
@@ -349,23 +367,25 @@ def _scorer(width: int, common):
     return score
 
 
-def score_links(aligned: DataFrame) -> DataFrame:
-    """Add ``n_best`` and ``count_sum`` to the rows of :func:`align_tokens`, without the tokens.
+def score_alignment(docs: DataFrame, byte_model: str | None = None, piece_model: str | None = None) -> DataFrame:
+    """Align as :func:`align_tokens` and weigh each text's links by how common they are.
 
-    A pair of ids counts once for every row that links it. ``count_sum`` adds up the counts of
+    Returns the numbers of :func:`align_tokens` with ``n_best`` and ``count_sum``, without the
+    tokens. A pair of ids counts once for every row that links it. ``count_sum`` adds up the counts of
     all links of a row; ``n_best`` is how many links have the highest count of their ``a``,
     ties included. Work files go to the session's shared folder.
     """
-    spark = aligned.sparkSession
+    spark = docs.sparkSession
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(state_path(spark, "token_alignment", name), new_version_id())
         df.write.option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
+    aligned = _align(docs, byte_model, piece_model, _packed, "binary")
     stored = keep(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
-    width = (stored.select(F.max(F.array_max("b"))).first()[0] or 0) + 1
-    tokens = stored.where("n_links > 0").select("row", "a", "b", "a_sizes", "b_sizes")
+    width = 1 << 24  # every id is below
+    tokens = stored.where("n_links > 0").select("row", *LISTS)
     counts = keep(tokens.transform(map_texts, _counter(width), "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs")), "counts")
     # One row per id of the vocabulary at most.
     of = F.expr(f"pair div {width}").alias("a")
@@ -383,11 +403,11 @@ def score_links(aligned: DataFrame) -> DataFrame:
     sums = scored.where("pair is null").select("row", "count_sum", "n_best").unionByName(rare)
     sums = sums.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
     zero = F.lit(0).cast("long")
-    return stored.drop("a", "b", "a_sizes", "b_sizes").join(sums, "row", "left").select(
+    return stored.drop(*LISTS).join(sums, "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", zero).alias("n_best"), F.coalesce("count_sum", zero).alias("count_sum"), "groups_sha256"
     )
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of both vocabularies line up in every document."""
-    return score_links(align_tokens(spark.read.parquet(f"{folder}/documents.parquet")))
+    return score_alignment(spark.read.parquet(f"{folder}/documents.parquet"))
