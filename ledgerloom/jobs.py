@@ -17,13 +17,14 @@ import functools
 import hashlib
 import logging
 import os
+import re
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import null_if_token, with_parsed_timestamp
-from ledgerloom.plans import audits, delimited, incremental, loads, reports, star
+from ledgerloom.plans import audits, delimited, incremental, loads, reports, star, typed_files
 from ledgerloom.plans.warehouse import (
     JDBC_PRIMARY_KEYS,
     append_table,
@@ -504,6 +505,61 @@ def load_extract_lines(spark: SparkSession, raw: DataFrame, location: str | None
     )
 
 
+def load_any_delimited_file(
+    spark: SparkSession, folder: str, delimiter: str = "\t", location: str | None = None
+) -> DataFrame:
+    """:func:`load_typed_lines` over the delivered lines of ``folder``."""
+    return load_typed_lines(spark, read_raw_lines(spark, folder), delimiter, location)
+
+
+def load_typed_files(spark: SparkSession, path: str, delimiter: str = "\t", location: str | None = None) -> DataFrame:
+    """:func:`load_typed_lines` over delimited files on disk (file, folder or glob)."""
+    return load_typed_lines(spark, read_extract_files(spark, path), delimiter, location)
+
+
+def load_typed_lines(spark: SparkSession, lines: DataFrame, delimiter: str = "\t", location: str | None = None) -> DataFrame:
+    """Load delimited files with any columns, each as a table with the types of its values.
+
+    The file ``Some-name.csv`` becomes the table ``file_some_name_csv``. Rejected records go to
+    ``rejected_file_records`` with their reason, as does the header (line 1) of a rejected file.
+    Returns one row per loaded file and column: its type, the file's rows and the filled values.
+    """
+    root = location or tables_root(spark)
+    folder = os.path.join(root, "typed_files", new_version_id())
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(folder, name))
+        return spark.read.parquet(os.path.join(folder, name))
+
+    decoded = kept(typed_files.decoded_records(typed_files.records(lines, delimiter), delimiter), "_records")
+    rejected = decoded.where(F.col("reason").isNotNull()).select("extract_file", "line_no", "reason")
+    replace_table(rejected, "rejected_file_records", location)
+    columns = kept(typed_files.column_types(decoded), "_columns")
+
+    # What comes to the driver is a row per file. Files with the same columns are written together.
+    layout = F.array_sort(F.collect_list(F.struct("position", "column_name", "column_type")))
+    files = columns.groupBy("extract_file").agg(layout.alias("layout"), F.max("rows").alias("rows")).orderBy("extract_file").collect()
+    alike: dict[tuple, list[int]] = {}
+    for i, file in enumerate(files):
+        alike.setdefault(tuple((c["column_name"], c["column_type"]) for c in file["layout"]), []).append(i)
+    good = decoded.where((F.col("line_no") > 1) & F.col("reason").isNull())
+    names: set[str] = set()
+    for n, (kinds, members) in enumerate(alike.items()):
+        numbers = spark.createDataFrame([(files[i]["extract_file"], i) for i in members], "extract_file string, file_number int")
+        part = good.join(F.broadcast(numbers), "extract_file").select("file_number", *typed_files.typed_columns(list(kinds)))
+        path = os.path.join(folder, f"columns_{n}")
+        part.write.partitionBy("file_number").parquet(path)
+        for i in members:
+            own = os.path.join(path, f"file_number={i}")
+            if not files[i]["rows"]:
+                part.drop("file_number").limit(0).write.parquet(own)
+            name = "file_" + re.sub(r"\W", "_", files[i]["extract_file"].lower(), flags=re.ASCII)
+            name = name if name not in names else f"{name}_{i}"
+            names.add(name)
+            publish(spark, name, own, location)
+    return columns
+
+
 # ---- publishing ------------------------------------------------------------------
 
 def build_star_schema(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

@@ -27,19 +27,27 @@ EXPECTED_COLUMNS = {
     "products": ("subscription_id", "plan", "product"),
 }
 
-# With a tab put before the line, each match is one field: quoted text up to its closing
-# quote and what follows it, or text up to the next tab. A quote that is never closed
+# With a delimiter put before the line, each match is one field: quoted text up to its closing
+# quote and what follows it, or text up to the next delimiter. A quote that is never closed
 # reaches to the end of the line. No part is matched twice, so time is linear.
-_FIELD = '\t("(?:[^"]++|"")*+(?:"[^\t]*+|\\z)|[^\t]*+)'
+_FIELD = '{0}("(?:[^"]++|"")*+(?:"[^{0}]*+|\\z)|[^{0}]*+)'
 _QUOTED = '(?s)^"((?:[^"]++|"")*+)"?(.*)\\z'
 
 HEADER_COLLISION = "header_collision"
 TOO_MANY_FIELDS = "too_many_fields"
 
 
-def split_fields(line: Column) -> Column:
+def delimiter_pattern(delimiter: str) -> str:
+    """The one character that separates fields, for use anywhere in a regular expression."""
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError(f"not a delimiter: {delimiter!r}")
+    return f"\\x{{{ord(delimiter):x}}}"
+
+
+def split_fields(line: Column, delimiter: str = "\t") -> Column:
     """Split a line into its field texts, quotes removed, tokens kept as text."""
-    raw = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD), F.lit(1))
+    pattern = _FIELD.format(delimiter_pattern(delimiter))
+    raw = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(pattern), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(
