@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import null_if_token, with_parsed_timestamp
-from ledgerloom.plans import audits, delimited, incremental, loads, reports, star, typed_files
+from ledgerloom.plans import audits, delimited, incremental, loads, merges, reports, star, typed_files
 from ledgerloom.plans.warehouse import (
     JDBC_PRIMARY_KEYS,
     append_table,
@@ -718,20 +718,23 @@ def incremental_fact_merge(
     """Merge new files of the main and the late extract into the published fact.
 
     Per transaction the version delivered last wins, so reruns and any order of files
-    give the same table. ``fct_transaction`` is replaced by the merged rows; unreadable
-    rows of both extracts go to ``quarantine_merged_transactions``. Returns the merged
-    rows with their delivery time, one per transaction_id.
+    give the same table. Only the buckets of the fact that the files' transactions fall
+    into are written again (:mod:`ledgerloom.plans.merges`). ``fct_transaction`` is then the
+    merged rows, ``quarantine_merged_transactions`` the unreadable ones of both extracts.
+    Returns the merged rows with their delivery time, one per transaction_id.
     """
+    return merge_deliveries(spark, folder, location, state).rows()
+
+
+def merge_deliveries(
+    spark: SparkSession, folder: str, location: str | None = None, state: str | None = None
+) -> merges.MergedFact:
+    """The work of :func:`incremental_fact_merge`; returns the merged fact with its spending."""
     work_dir(spark)
-    state = state or _state_for(spark, "fact_merge", folder)
-    versions, bad = [], []
-    for name, raw in (("main", read_txn_extract(spark, folder)), ("late", read_txn_late_extract(spark, folder))):
-        versions.append(loads.merge_transaction_files(spark, raw, os.path.join(state, name)))
-        bad.append(loads.quarantined_rows(spark, os.path.join(state, name)))
-    merged = incremental.latest_versions(versions[0].unionByName(versions[1]))
-    replace_table(bad[0].unionByName(bad[1]), "quarantine_merged_transactions", location)
-    replace_table(merged.select(*star.FACT_COLUMNS), "fct_transaction", location)
-    return merged
+    fact = merges.MergedFact(spark, state or _state_for(spark, "merged_fact", folder))
+    fact.merge({"main": read_txn_extract(spark, folder), "late": read_txn_late_extract(spark, folder)})
+    fact.publish("fct_transaction", "quarantine_merged_transactions", location)
+    return fact
 
 
 def merged_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -767,10 +770,11 @@ def incremental_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     Transactions and customers are merged as in :func:`incremental_fact_merge` and
     :func:`incremental_user_merge`, whose state it shares. Spending follows the merged
-    transactions, so a corrected one counts only as last delivered. Returns ``dim_user``.
+    transactions, so a corrected one counts only as last delivered; it is kept up by what
+    each delivery changes, not summed again. Returns ``dim_user``.
     """
-    incremental_fact_merge(spark, folder)
+    fact = merge_deliveries(spark, folder)
     dim_product(spark, folder)
     users = incremental_user_merge(spark, folder)
-    replace_table(star.with_spending(users, read_table(spark, "fct_transaction")), "dim_user")
+    replace_table(star.with_spending(users, fact.spending()), "dim_user")
     return read_table(spark, "dim_user")

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.plans.incremental import latest_versions, typed_versions
 from ledgerloom.plans.star import FACT_COLUMNS, USER_COLUMNS, classify_transactions, quarantined_transactions, user_rows
 from ledgerloom.plans.warehouse import committed_folders, new_version_id
 from ledgerloom.sources.extracts import TXN_EXTRACT_SCHEMA
@@ -140,24 +139,6 @@ def quarantined_rows(spark: SparkSession, state: str) -> DataFrame:
     return bad.drop("batch")
 
 
-def merge_transaction_files(
-    spark: SparkSession, raw: DataFrame, state: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Store the transaction versions of pending files and return those of all files.
-
-    Each batch stores its latest version of every transaction it names, so a small
-    delivery writes little; :func:`latest_versions` over the result gives the merged
-    fact. Unreadable rows are kept with their reason (:func:`quarantined_rows`).
-    """
-    for rows in _pending_files(spark, raw, state, files_per_batch):
-        batch = new_version_id()
-        _write(latest_versions(typed_versions([rows])), state, "versions", batch)
-        _write(quarantined_transactions(rows), state, "quarantine", batch)
-        _write(rows.select("extract_file").distinct(), state, "ledger", batch)
-    versions = _committed(spark, state, "versions")
-    return typed_versions([raw.limit(0)]) if versions is None else versions.drop("batch")
-
-
 def merge_user_files(
     spark: SparkSession, raw_users: DataFrame, state: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -197,6 +178,9 @@ def merge_user_files(
 def current_customers(spark: SparkSession, state: str) -> DataFrame:
     """Each customer as the latest batch that names them left them."""
     columns = ("customer_name", "customer_email", "last_file")
-    newest = _loaded(spark, state, "customers").groupBy("customer_id").agg(
+    customers = _committed(spark, state, "customers")
+    if customers is None:
+        return spark.createDataFrame([], "customer_id string, customer_name string, customer_email string, last_file string")
+    newest = customers.groupBy("customer_id").agg(
         F.max_by(F.struct(*columns), "batch").alias("c"))
     return newest.select("customer_id", *[F.col(f"c.{n}").alias(n) for n in columns])

@@ -142,12 +142,12 @@ def dim_user(raw_users: DataFrame, fct: DataFrame) -> DataFrame:
 
     Customers seen only in transactions are not added.
     """
-    return with_spending(latest_user_attributes(raw_users), fct)
+    return with_spending(latest_user_attributes(raw_users), spending_per_user(fct))
 
 
-def with_spending(users: DataFrame, fct: DataFrame) -> DataFrame:
-    """Customers (one row each) with their lifetime spending in ``fct``, 0 when none."""
-    joined = users.join(spending_per_user(fct), "customer_id", "left")
+def with_spending(users: DataFrame, spending: DataFrame) -> DataFrame:
+    """Customers (one row each) with their ``total_spending``, 0 where there is none."""
+    joined = users.join(spending, "customer_id", "left")
     return joined.select(
         "customer_id",
         "customer_name",

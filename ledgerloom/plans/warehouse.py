@@ -9,10 +9,15 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# A version made by publish_folders has this column first.
+_FOLDERS = "_folders_of_this_version"
+
+
 def new_version_id() -> str:
     """A fresh, time-ordered folder id (starts with a letter so it stays text)."""
     return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
@@ -74,6 +79,10 @@ def publish_version(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.dropTempView(name)
     if spark.catalog.tableExists(name):
         kind = spark.catalog.getTable(name).tableType
+        if kind == "VIEW":  # made by publish_folders
+            spark.sql(f"DROP VIEW {name}")
+            spark.catalog.createTable(name, path=path, source="parquet")
+            return
         if kind != "EXTERNAL":
             raise ValueError(f"table {name} exists and is {kind}; it is not replaced")
         if spark.table(name).schema == spark.read.parquet(path).schema:
@@ -85,6 +94,29 @@ def publish_version(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.createTable(name, path=path, source="parquet")
 
 
+def publish_folders(
+    spark: SparkSession, name: str, folders: Sequence[str], columns: Sequence[str], location: str | None = None
+) -> None:
+    """Make the rows of several Parquet folders the current table ``name``, without a copy.
+
+    The table is a view of the folders, replaced in one step. With ``location`` the list of
+    folders is the newest version there.
+    """
+    if location is not None:
+        parts = spark.createDataFrame([(list(folders), list(columns))], f"{_FOLDERS} array<string>, columns array<string>")
+        write_version(parts, os.path.join(location, name))
+        read_table(spark, name, location).createOrReplaceTempView(name)
+        return
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")  # its files stay
+    # One pattern for all of them: what they begin with, and the rest of each.
+    shared = os.path.commonprefix([os.path.dirname(f) + "/" for f in folders])
+    shared = shared[: shared.rindex("/") + 1]
+    paths = shared + "{" + ",".join(f.removeprefix(shared) for f in folders) + "}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{paths}`")
+
+
 def replace_table(df: DataFrame, name: str, location: str | None = None) -> None:
     """Replace table ``name`` with ``df``.
 
@@ -113,7 +145,11 @@ def read_table(spark: SparkSession, name: str, location: str | None = None) -> D
     path = latest_version(spark, os.path.join(location, name))
     if path is None:
         raise FileNotFoundError(f"no published version of {name} under {location}")
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    if table.columns[0] == _FOLDERS:
+        parts = table.first()
+        table = spark.read.parquet(*parts[_FOLDERS]).select(*parts["columns"])
+    return table
 
 
 def run_sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:

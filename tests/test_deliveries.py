@@ -1,12 +1,13 @@
 """Files that arrive between runs, late or unreadable: nothing may be lost. All rows are made up."""
 
 import os
+import random
 from datetime import datetime
 
 import pytest
 
 from ledgerloom import jobs, streaming
-from ledgerloom.plans import loads, star
+from ledgerloom.plans import incremental, loads, merges, star
 from ledgerloom.plans.warehouse import committed_folders, read_table
 from ledgerloom.sources import TXN_EXTRACT_SCHEMA, USER_EXTRACT_SCHEMA
 
@@ -101,3 +102,65 @@ def test_streams_restart_quarantine_and_ignore_cut_off_attempts(spark, tmp_path,
     assert run() == 3
     assert run() == 3
     assert [r.transaction_id for r in spark.read.parquet(f"{target}_quarantine").collect()] == ["x"]
+
+
+def test_a_delivery_writes_only_its_buckets(spark, tmp_path):
+    def files(name):
+        return {str(p.relative_to(tmp_path)) for p in tmp_path.glob(f"fact/{name}/*/*/*.parquet")}
+
+    def deliver(*rows):
+        merges.MergedFact(spark, str(tmp_path / "fact")).merge({"main": spark.createDataFrame(rows, TXN_EXTRACT_SCHEMA)})
+        return merges.MergedFact(spark, str(tmp_path / "fact"))
+
+    first = [_txn(f"t{i}", "1", 1) for i in range(300)]
+    deliver(*first)
+    before = files("fact")
+    fact = deliver(*first, _txn("t7", "5", 2), _txn("new", "2", 2))
+    assert len(before) > 100 and len(files("fact") - before) <= 2
+    assert fact.rows().count() == 301
+    assert [(r.customer_id, int(r.total_spending)) for r in fact.spending().collect()] == [("c1", 306)]
+
+
+def test_any_order_of_files_gives_the_same_fact_and_spending(spark, tmp_path):
+    rng = random.Random(5)
+    days = {
+        day: [(f"t{rng.randrange(30)}", rng.choice(["c1", "c2", None]), "s1", "2024-01-05", rng.choice(["1", "-2.5", "", "?"]), "usd",
+               f"transactions_202401{day:02d}.tsv", datetime(2024, 1, day)) for _ in range(12)]
+        for day in range(1, 6)
+    }
+    every = spark.createDataFrame([r for rows in days.values() for r in rows], TXN_EXTRACT_SCHEMA)
+    expected = incremental.latest_versions(incremental.typed_versions([every]))
+    sums = {r.customer_id: r.total_spending for r in star.spending_per_user(expected).collect()}
+    for order in ([5, 1, 3, 2, 4], [4, 2, 5, 1, 3]):
+        fact = merges.MergedFact(spark, str(tmp_path / str(order[0])), buckets=4)
+        seen = []
+        for day in order:
+            seen += days[day]
+            fact.merge({"main": spark.createDataFrame(seen, TXN_EXTRACT_SCHEMA), "late": every.limit(0)})
+        assert sorted(map(tuple, fact.rows().collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+        found = {r.customer_id: r.total_spending for r in fact.spending().collect()}
+        assert {c: n for c, n in found.items() if n} == {c: n for c, n in sums.items() if n}
+
+
+def test_merged_tables_give_way_to_rebuilt_ones(spark, tmp_path):
+    src = tmp_path / "in"
+    _deliver(spark, src, "txn_extract", [_txn("a", "1", 1), _txn("x", "?", 1)])
+    _deliver(spark, src, "txn_late_extract", [_txn("a", "5", 3, "late")])
+    for _ in range(2):
+        jobs.incremental_fact_merge(spark, str(src))
+        assert [int(r.total) for r in spark.table("fct_transaction").collect()] == [5]
+        assert [r.reason for r in spark.table("quarantine_merged_transactions").collect()] == ["bad_total"]
+        jobs.fct_transaction(spark, str(src))
+        assert [int(r.total) for r in spark.table("fct_transaction").collect()] == [1]
+
+
+def test_nothing_delivered_gives_empty_tables(spark, tmp_path):
+    src = tmp_path / "in"
+    for table in ("txn_extract", "txn_late_extract"):
+        _deliver(spark, src, table, [])
+    _deliver(spark, src, "user_extract", [], USER_EXTRACT_SCHEMA)
+    _deliver(spark, src, "product_extract", [], "subscription_id string, plan string, product string")
+    assert jobs.incremental_fact_merge(spark, str(src)).collect() == []
+    assert jobs.incremental_user_merge(spark, str(src)).collect() == []
+    assert jobs.incremental_star_refresh(spark, str(src)).collect() == []
+    assert spark.table("fct_transaction").columns == list(star.FACT_COLUMNS)
