@@ -23,7 +23,7 @@ from ledgerloom.plans.warehouse import write_version
 from ledgerloom.session import state_path
 
 WINDOW = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 BLOCK_BYTES = 4 << 20
 SAMPLE_EVERY = 8
 
@@ -175,8 +175,11 @@ def _merged(spans: list[tuple[int, int]]) -> list[int]:
     return out
 
 
-def _finder(phrases: Phrases) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds what ``phrases`` hit to the last three columns: words, spans and items."""
+def _finder(phrases: Phrases, cut: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds what ``phrases`` hit to the last three columns: words, spans and items.
+
+    With ``cut`` the texts then lose all spans.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", SHARD_BYTES):
@@ -195,27 +198,25 @@ def _finder(phrases: Phrases) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 spans[doc] = _merged(earlier + list(zip(starts.tolist(), ends.tolist(), strict=True)))
                 items[doc] = sorted({*items[doc], *phrases.items(np.unique(windows[low:high]))})
             new = [pa.array(batch.n_words, pa.int64()), pa.array(spans, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays([*piece.columns[:-3], *new], names)
+            columns = [*piece.columns[:-3], *new]
+            if cut:
+                columns[names.index("text")] = _without(spans, batch, piece.column(names.index("text")))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return find
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without(spans: list[list[int]], batch: TextBatch, column: pa.Array) -> pa.Array:
     """Texts without the bytes from the first to the last word of each span."""
-    for piece in slices(batches, "text"):
-        at = piece.schema.get_field_index("text")
-        batch = TextBatch(piece.column(at), ALPHANUMERIC)
-        texts = piece.column(at).cast(pa.binary()).to_pylist()
-        for doc, spans in enumerate(piece.column(piece.schema.get_field_index("spans")).to_pylist()):
-            if spans:
-                words = np.array(spans) + batch.first[doc]
-                starts = batch.starts[words[::2]] - batch.offsets[doc]
-                ends = batch.ends[words[1::2] - 1] - batch.offsets[doc]
-                edges = [0, *np.stack([starts, ends], 1).ravel().tolist(), len(texts[doc])]
-                texts[doc] = b"".join(texts[doc][a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-        columns = piece.columns
-        columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
-        yield pa.RecordBatch.from_arrays(columns, piece.schema.names)
+    texts = column.cast(pa.binary()).to_pylist()
+    for doc, hit in enumerate(spans):
+        if hit:
+            words = np.array(hit) + batch.first[doc]
+            starts = batch.starts[words[::2]] - batch.offsets[doc]
+            ends = batch.ends[words[1::2] - 1] - batch.offsets[doc]
+            edges = [0, *np.stack([starts, ends], 1).ravel().tolist(), len(texts[doc])]
+            texts[doc] = b"".join(texts[doc][a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+    return pa.array(texts, pa.binary()).cast(pa.string())
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, cut: bool = False) -> DataFrame:
@@ -223,14 +224,15 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, cut: bool = False) ->
 
     Adds ``n_words``, ``spans`` (first word and end of each merged passage, flat) and
     ``items`` (sorted ids as text) to all columns of ``docs``, replacing columns of those
-    names. Null and empty texts have no words. Items without words match nothing.
+    names. Null and empty texts have no words. Items without words match nothing; items
+    without an id share the empty one.
 
     Test items are sent to the tasks in blocks of about :data:`BLOCK_BYTES`; a larger
     benchmark takes more passes, not more memory. Between passes the marked rows are
     written to the session's shared folder; only the last copy stays there.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where("text is not null")
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
     rows = docs.drop("n_words", "spans", "items")
@@ -246,8 +248,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, cut: bool = False) ->
                 path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(earlier)
                 path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        marked = marked.transform(map_texts, _finder(Phrases(part["item_id"].tolist(), pa.array(part["text"], pa.string()))), schema)
-    return marked.transform(map_texts, _cut, schema) if cut else marked
+        phrases = Phrases(part["item_id"].tolist(), pa.array(part["text"], pa.string()))
+        marked = marked.transform(map_texts, _finder(phrases, cut and block == blocks - 1), schema)
+    return marked
 
 
 def hit_words() -> Column:

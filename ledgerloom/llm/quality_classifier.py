@@ -59,10 +59,14 @@ class CompressionClassifier:
 def fit_compression_classifier(texts: list[bytes], labels: np.ndarray, dictionary_bytes: int = 1 << 16) -> CompressionClassifier:
     """Build the dictionaries from two thirds of the texts and calibrate on the rest.
 
-    ``labels`` are 1 for good and 0 for bad text; each kind is needed.
+    ``labels`` are 1 for good and 0 for bad text. Unless both kinds are among the texts for
+    calibration, every text gets the rate of good labels.
     """
-    labels = np.asarray(labels)
+    labels = np.asarray(labels, float)
     for_dictionary = np.arange(len(texts)) % 3 < 2
+    if len(np.unique(labels[~for_dictionary])) < 2:
+        rate = (labels.sum() + 0.5) / (len(labels) + 1)
+        return CompressionClassifier(b" " * 8, b" " * 8, 0.0, float(np.log(rate / (1 - rate))))
 
     def dictionary(label: int) -> bytes:
         parts = [b for i in np.flatnonzero(for_dictionary & (labels == label)) for b in _blocks(texts[i])]

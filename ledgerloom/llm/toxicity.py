@@ -23,7 +23,7 @@ from ledgerloom.llm.training import calibrate, excerpts, held_out, labelled_samp
 #: A feature is a whole word, or its first so many bytes.
 PREFIXES = (4, 5, 6, 8)
 #: Standard deviations by which a feature's count in toxic text must differ from chance.
-MIN_PULL = 5
+MIN_PULL = 2
 
 
 def features(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -141,11 +141,17 @@ def _train_linear(document: np.ndarray, feature: np.ndarray, target: np.ndarray,
     return weights[:-1], float(weights[-1])
 
 
+def _rate_only(labels: np.ndarray) -> ToxicityModel:
+    """Gives every text the rate of toxic labels."""
+    rate = (labels.sum() + 0.5) / (len(labels) + 1)
+    return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(rate / (1 - rate))))
+
+
 def fit_toxicity(texts: list[str], labels: np.ndarray, voters: int = 400, vocabulary: int = 8_000) -> ToxicityModel:
     """Choose voters from labelled texts, let the label model judge, train the classifier.
 
     A voter fires in five toxic texts at least and almost only in toxic ones. Without
-    any voter every text gets the rate of toxic labels.
+    any voter, or with labels of one kind only, every text gets the rate of toxic labels.
     """
     document, found = presence(texts)
     single = without_near_copies(document, found, len(texts))
@@ -159,9 +165,8 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, voters: int = 400, vocabu
     total = np.bincount(feature, minlength=len(known))
     chosen = np.flatnonzero((toxic >= 5) & (toxic >= 0.9 * total))
     chosen = np.sort(chosen[np.argsort(-toxic[chosen], kind="stable")][:voters])
-    if not len(chosen):
-        rate = (labels.sum() + 0.5) / (len(labels) + 1)
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(rate / (1 - rate))))
+    if not len(chosen) or labels.all():
+        return _rate_only(labels)
     at = np.minimum(np.searchsorted(chosen, feature), len(chosen) - 1)
     fired = chosen[at] == feature
     votes = np.zeros((len(labels), len(chosen)), bool)
@@ -174,6 +179,8 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, voters: int = 400, vocabu
     pull = np.abs(np.bincount(feature, belief[document], len(known)) - expected) / np.sqrt(expected + 1)
     used = np.argsort(-pull, kind="stable")[:vocabulary]
     used = np.sort(used[pull[used] >= MIN_PULL])
+    if not len(used):
+        return _rate_only(labels)
     at = np.minimum(np.searchsorted(used, feature), len(used) - 1)
     kept = used[at] == feature
     weights, offset = _train_linear(document[kept], at[kept], belief, len(used))
