@@ -6,7 +6,7 @@ executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import find_benchmark, hit_words
@@ -18,21 +18,30 @@ from ledgerloom.plans.warehouse import write_version
 from ledgerloom.session import state_path
 
 
-def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` counted again."""
-    counted = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return counted.select(*(F.col(f"`{c}`") for c in docs.columns))
+def _plain(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but ``doc_id`` and ``text`` numbered, so that none clashes with an operator's."""
+    return docs.select(*(F.col(f"`{c}`").alias(c if c in ("doc_id", "text") else f"column {i}") for i, c in enumerate(docs.columns)))
+
+
+def _like(docs: DataFrame, rows: DataFrame, cut: bool = False) -> DataFrame:
+    """Rows of :func:`_plain` with the names of ``docs`` again; ``n_chars`` is counted again if texts were cut."""
+    def column(i: int, name: str) -> Column:
+        if cut and name == "n_chars":
+            return F.length("text").cast(docs.schema[name].dataType)
+        return F.col(name if name in ("doc_id", "text") else f"column {i}")
+
+    return rows.select(*(column(i, c).alias(c) for i, c in enumerate(docs.columns)))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language, such as null texts and texts without letters."""
-    named = identify_language(docs, fold=(4, 2)).where(F.col("lang_pred") != UNDETERMINED)
-    return named.select(*(F.col(f"`{c}`") for c in docs.columns))
+    texts = _plain(docs).withColumn("lang", F.col(f"column {docs.columns.index('lang')}"))
+    return _like(docs, identify_language(texts, fold=(4, 2)).where(F.col("lang_pred") != UNDETERMINED))
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that ten documents or more hold, copies counted as one; every document stays."""
-    return _like(docs, drop_common_lines(docs, copies_once=True))
+    return _like(docs, drop_common_lines(_plain(docs), copies_once=True), cut=True)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,20 +52,20 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     come last in their group. Texts without words are no copies and stay.
     """
     # Written once, so that every later read finds the same row numbers.
-    numbered = docs.withColumn("row number", F.monotonically_increasing_id())
+    numbered = _plain(docs).withColumn("row number", F.monotonically_increasing_id())
     numbered = spark.read.parquet(write_version(numbered, state_path(spark, "corpus_pipeline", "numbered")))
     rows = numbered.select(F.col("row number").alias("row"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
     groups = near_duplicate_groups(numbered.select(F.col("row number").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
     first = groups.join(rows, "row").groupBy("component_id").agg(F.min(F.struct("no_id", "doc_id", "row")).alias("first"))
     surplus = groups.join(first.select("first.row"), "row", "left_anti").select(F.col("row").alias("row number"))
-    return numbered.join(surplus, "row number", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return _like(docs, numbered.join(surplus, "row number", "left_anti"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages; a document that is nothing else goes."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = find_benchmark(docs, benchmark, cut=True).where((F.size("spans") == 0) | (hit_words() < F.col("n_words")))
-    return _like(docs, found)
+    found = find_benchmark(_plain(docs), benchmark, cut=True).where((F.size("spans") == 0) | (hit_words() < F.col("n_words")))
+    return _like(docs, found, cut=True)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
