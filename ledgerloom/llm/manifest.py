@@ -22,6 +22,7 @@ from ledgerloom.session import state_path
 FANOUT = 16
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
+_PATH = "array<struct<before:string,after:string>>"
 _PART_BITS = 33  # monotonically_increasing_id has the partition above these bits
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -98,10 +99,11 @@ def _levels(leaves: DataFrame, keep: Keep, name: str) -> list[DataFrame]:
     return levels
 
 
-def _proofs(levels: list[DataFrame], above: DataFrame) -> DataFrame:
-    """``row, hash, subroot, path`` of all leaves; ``above`` has the path of each tree's top."""
+def _proofs(levels: list[DataFrame], above: DataFrame | None) -> DataFrame:
+    """``row, hash, subroot, path`` of all leaves; ``above`` has the path of each tree's top, if any."""
     def tops(level: DataFrame, *more: str) -> DataFrame:
-        return level.where("size = 1").select("tree", "place", F.col("hash").alias("subroot"), *more).join(above, "tree")
+        ends = level.where("size = 1").select("tree", "place", F.col("hash").alias("subroot"), *more)
+        return ends.withColumn("path", F.array().cast(_PATH)) if above is None else ends.join(above, "tree")
 
     columns = ["tree", "place", "subroot", "path"]
     proofs = tops(levels[-1]).select(*columns)
@@ -147,8 +149,7 @@ def corpus_manifest(docs: DataFrame, received: Column | None = None) -> DataFram
     sources = sources.select(F.lit("").alias("tree"), F.struct(F.col("tree").alias("source")).alias("row"), "hash")
     top = _levels(_placed(sources, ["row"], keep, "sources"), keep, "top")
     root = next((r["hash"] for r in top[-1].where("size = 1").select("hash").collect()), None)
-    nothing = spark.range(1).select(F.lit("").alias("tree"), F.array().cast("array<struct<before:string,after:string>>").alias("path"))
-    above = keep(_proofs(top, nothing).select(F.col("row.source").alias("tree"), "path"), "above")
+    above = keep(_proofs(top, None).select(F.col("row.source").alias("tree"), "path"), "above")
 
     proved = _proofs(levels, above).select(
         "row.doc_id", F.col("hash").alias("leaf"), "subroot", F.lit(root).alias("root"), "path",
