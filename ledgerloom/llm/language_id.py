@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tasks import map_texts
+from ledgerloom.llm.tasks import map_texts, release_memory
 from ledgerloom.llm.textbatches import text_buffers, slices
 from ledgerloom.llm.training import excerpts, held_out, may_be_chosen
 
@@ -179,6 +179,8 @@ def identify_language(docs: DataFrame, fold: tuple[int, int], per_language: int
     sample = language_sample(docs, fold, per_language, sample_chars).orderBy("doc_id").toPandas()
     if len(sample):
         network = train_language_network(sample["text"].tolist(), sample["lang"].tolist())
+        del sample
+        release_memory()  # the driver goes on for long after training
         schema = rows.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
         named = rows.transform(map_texts, _predictor(network), schema)
     else:

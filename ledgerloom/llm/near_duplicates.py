@@ -326,6 +326,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     every = shared.select("block").distinct()
     blocks, closest, first_pass = every.where(F.pmod(F.xxhash64("block"), F.lit(FIRST_PASS)) == 0), 2, True
     while True:
+        release_driver(spark)
         members = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         members = keep(members.withColumn("label", F.coalesce("label", "doc_id")), "members")
         compared = keep(_in_parts(members, blocks).applyInArrow(_comparer(closest), "a long, b long, block long"), "compared")
@@ -341,6 +342,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             break
         closest *= 256
 
+    release_driver(spark)
     roots = sets.select("set_key", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     roots = roots.select("set_key", F.coalesce("label", "doc_id").alias("root"))
     return rows.join(roots, "set_key", "left").select(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 BATCH_ROWS = 1000
@@ -25,6 +26,16 @@ def release_memory() -> None:
         trim(0)
 
 
+def release_driver(spark: SparkSession) -> None:
+    """Let Spark's driver forget the plans of finished steps, for operators with very many.
+
+    Spark then deletes their shuffle files as well.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    release_memory()
+
+
 def map_texts(
     docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
