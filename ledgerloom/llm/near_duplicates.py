@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.pieces import ragged
-from ledgerloom.llm.tasks import map_texts, release_memory
+from ledgerloom.llm.tasks import map_texts, release_driver, release_memory
 from ledgerloom.llm.textbatches import SPACED, TextBatch, between, mix, scaled, slices
 from ledgerloom.operators.components import connected_components
 from ledgerloom.plans.warehouse import write_version
