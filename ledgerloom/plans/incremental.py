@@ -32,11 +32,13 @@ def _ranked(c: str) -> list[Column]:
     return [F.col(c).isNotNull().alias(f"{c}_present"), F.col(c).alias(c)]
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, *within: str) -> DataFrame:
     """One row per transaction_id: the version delivered last.
 
     Ties on delivery time go to the largest total, then the latest date, then the
     largest subscription_id, customer_id and currency (binary order), nulls lowest.
+    ``within`` names columns that follow from the transaction_id; they are kept, and rows
+    that are already dealt out by them are not dealt out again.
     """
     order = F.struct(
         F.col("extracted_at").alias("extracted_at"),
@@ -46,8 +48,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
         *_ranked("customer_id"),
         *_ranked("currency"),
     )
-    best = versions.groupBy("transaction_id").agg(F.max(order).alias("v"))
+    best = versions.groupBy(*within, "transaction_id").agg(F.max(order).alias("v"))
     return best.select(
+        *within,
         "transaction_id",
         F.col("v.customer_id").alias("customer_id"),
         F.col("v.subscription_id").alias("subscription_id"),

@@ -61,7 +61,7 @@ def _pending_files(spark: SparkSession, raw: DataFrame, state: str, files_per_ba
     size = files_per_batch or max(1, len(names))
     batches = [names[i:i + size] for i in range(0, len(names), size)]
     return [
-        raw.join(spark.createDataFrame([(n,) for n in batch], "extract_file string"), "extract_file", "left_semi")
+        raw.join(F.broadcast(spark.createDataFrame([(n,) for n in batch], "extract_file string")), "extract_file", "left_semi")
         for batch in batches
     ]
 

@@ -95,7 +95,11 @@ class MergedFact:
             return path
 
         # Each row is parsed once; readable and unreadable ones are then told apart by folder.
-        typed = classify_transactions(raw.join(taken, files, "left_semi")).withColumn("readable", F.col("reason").isNull())
+        typed = classify_transactions(raw.join(F.broadcast(taken), files, "left_semi")).withColumn("readable", F.col("reason").isNull())
+        # The raw text is needed of unreadable rows only.
+        typed = typed.select(*(
+            F.when(~F.col("readable"), F.col(c)).alias(c) if c in RAW_TXN_COLUMNS and c != "extracted_at" else c for c in typed.columns
+        ))
         delivered = self.spark.read.schema(typed.schema).parquet(write(typed, "delivered", "readable"))
         readable = delivered.where("readable").select(*(F.col(f"t_{c}").alias(c) for c in FACT_COLUMNS), "extracted_at")
         bad = [(f"delivered/{merge}/readable=false",)] if delivered.where("not readable").head(1) else []
@@ -105,8 +109,9 @@ class MergedFact:
         touched = [r["bucket"] for r in readable.select(bucket).distinct().collect()]
         folders = self._buckets()
         before = self._rows([folders[b] for b in touched if b in folders])
-        merged = latest_versions(before.unionByName(readable))
-        write(merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), "fact", "bucket")
+        # Dealt out by bucket once, for the merge and for the files.
+        versions = before.unionByName(readable).withColumn("bucket", bucket).repartition("bucket")
+        write(latest_versions(versions, "bucket"), "fact", "bucket")
         after = self._rows(f"fact/{merge}/bucket={b}" for b in touched)
         amounts = after.select("customer_id", "total").unionByName(before.select("customer_id", (-F.col("total")).cast("decimal(18,2)").alias("total")))
         changes = amounts.where("customer_id is not null").groupBy("customer_id").agg(F.sum("total").cast(SPENDING_TYPE).alias("amount"))

@@ -44,6 +44,20 @@ def test_fact_merge_takes_new_files_of_both_extracts(spark, tmp_path, monkeypatc
     assert {(r.transaction_id, r.reason) for r in bad.collect()} == {("x", "bad_date"), ("y", "bad_total")}
 
 
+def test_merge_deals_rows_out_once_and_keeps_raw_text_of_unreadable_ones(spark, tmp_path, monkeypatch):
+    dealt = []
+    latest = merges.latest_versions
+    monkeypatch.setattr(merges, "latest_versions", lambda *a: dealt.append(latest(*a)) or dealt[-1])
+    raw = spark.createDataFrame([_txn("a", "1", 1), _txn("a", "2", 2), _txn("x", "?", 1)], TXN_EXTRACT_SCHEMA)
+    fact = merges.MergedFact(spark, str(tmp_path))
+    fact.merge({"main": raw})
+    assert [(r.transaction_id, int(r.total)) for r in fact.rows().collect()] == [("a", 2)]
+    plan = dealt[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    delivered = spark.read.parquet(str(tmp_path / "delivered" / "*"))
+    assert {(r.total, r.reason) for r in delivered.collect()} == {(None, None), ("?", "bad_total")}
+
+
 def test_a_customer_file_that_arrives_late_counts_in_its_place(spark, tmp_path):
     state = str(tmp_path / "state")
     first = [("c1", "Ann", "a@x", "users_1.tsv", 1), ("c2", "Bo", None, "users_1.tsv", 2)]
