@@ -18,10 +18,14 @@ import hashlib
 import logging
 import os
 import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.functions import null_if_token, with_parsed_timestamp
 from ledgerloom.plans import audits, delimited, incremental, loads, merges, reports, star, typed_files
@@ -54,6 +58,9 @@ log = logging.getLogger(__name__)
 
 AsOf = str | datetime | None
 
+#: Tables of :func:`load_typed_lines` that are written or published at the same time.
+FILES_AT_ONCE = 8
+
 
 # ---- star tables -----------------------------------------------------------------
 
@@ -542,21 +549,44 @@ def load_typed_lines(spark: SparkSession, lines: DataFrame, delimiter: str = "\t
     alike: dict[tuple, list[int]] = {}
     for i, file in enumerate(files):
         alike.setdefault(tuple((c["column_name"], c["column_type"]) for c in file["layout"]), []).append(i)
-    good = decoded.where((F.col("line_no") > 1) & F.col("reason").isNull())
-    names: set[str] = set()
-    for n, (kinds, members) in enumerate(alike.items()):
-        numbers = spark.createDataFrame([(files[i]["extract_file"], i) for i in members], "extract_file string, file_number int")
-        part = good.join(F.broadcast(numbers), "extract_file").select("file_number", *typed_files.typed_columns(list(kinds)))
+    names: dict[str, int] = {}
+    for i in (i for members in alike.values() for i in members):
+        name = "file_" + re.sub(r"\W", "_", files[i]["extract_file"].lower(), flags=re.ASCII)
+        names[name if name not in names else f"{name}_{i}"] = i
+    name_of = {i: name for name, i in names.items()}
+
+    # Records are first dealt out by columns, so that each write reads its own files only.
+    numbers = [(files[i]["extract_file"], i, n) for n, members in enumerate(alike.values()) for i in members]
+    numbered = spark.createDataFrame(numbers, "extract_file string, file_number int, layout int")
+    good = decoded.where((F.col("line_no") > 1) & F.col("reason").isNull()).join(F.broadcast(numbered), "extract_file")
+    dealt = os.path.join(folder, "_layouts")
+    good.select("layout", "file_number", "fields").hint("rebalance", "layout").write.partitionBy("layout").parquet(dealt)
+
+    def load(n: int, kinds: tuple, members: list[int]) -> list[tuple[int, str, StructType]]:
+        """Write the files with the columns ``kinds``; returns each one's number, folder and schema."""
+        record = "file_number int, fields array<string>"
+        filled = any(files[i]["rows"] for i in members)
+        rows = spark.read.schema(record).parquet(os.path.join(dealt, f"layout={n}")) if filled else spark.createDataFrame([], record)
+        part = rows.select("file_number", *typed_files.typed_columns(list(kinds)))
         path = os.path.join(folder, f"columns_{n}")
-        part.write.partitionBy("file_number").parquet(path)
+        # Few tasks write each file's rows, however many files there are.
+        part.hint("rebalance", "file_number").write.partitionBy("file_number").parquet(path)
+        own = {i: os.path.join(path, f"file_number={i}") for i in members}
         for i in members:
-            own = os.path.join(path, f"file_number={i}")
             if not files[i]["rows"]:
-                part.drop("file_number").limit(0).write.parquet(own)
-            name = "file_" + re.sub(r"\W", "_", files[i]["extract_file"].lower(), flags=re.ASCII)
-            name = name if name not in names else f"{name}_{i}"
-            names.add(name)
-            publish(spark, name, own, location)
+                part.drop("file_number").limit(0).write.parquet(own[i])
+        schema = StructType([StructField(c.name, c.dataType) for c in part.drop("file_number").schema])
+        return [(i, own[i], schema) for i in members]
+
+    def at_once(pool: ThreadPoolExecutor, step: Callable, *items: Iterable) -> list:
+        # Each call gets its own copy of the thread's properties, such as the job group.
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(step), *item) for item in zip(*items, strict=True)]]
+
+    # Many files are small: several at a time keep the cluster busy.
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        written = at_once(pool, load, range(len(alike)), alike.keys(), alike.values())
+        tables = [table for part in written for table in part]
+        at_once(pool, lambda t: publish(spark, name_of[t[0]], t[1], location, t[2]), tables)
     return columns
 
 

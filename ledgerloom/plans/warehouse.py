@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 # A version made by publish_folders has this column first.
@@ -50,12 +51,16 @@ def move_version(spark: SparkSession, staged: str, folder: str) -> str:
     return target.toString()
 
 
-def publish(spark: SparkSession, name: str, path: str, location: str | None = None) -> None:
-    """Make a written version the current table ``name`` (see :func:`replace_table`)."""
+def publish(spark: SparkSession, name: str, path: str, location: str | None = None, schema: StructType | None = None) -> None:
+    """Make a written version the current table ``name`` (see :func:`replace_table`).
+
+    With its ``schema`` no file is opened for the columns, which counts for many small tables.
+    """
     if location is None:
-        publish_version(spark, name, path)
+        publish_version(spark, name, path, schema)
     else:
-        spark.read.parquet(path).createOrReplaceTempView(name)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        reader.parquet(path).createOrReplaceTempView(name)
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
@@ -68,7 +73,7 @@ def tables_root(spark: SparkSession) -> str:
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "ledgerloom_tables")
 
 
-def publish_version(spark: SparkSession, name: str, path: str) -> None:
+def publish_version(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:
     """Point catalog table ``name`` at the written version ``path``.
 
     The table is external: replacing it changes only the catalog entry, so no data
@@ -81,17 +86,17 @@ def publish_version(spark: SparkSession, name: str, path: str) -> None:
         kind = spark.catalog.getTable(name).tableType
         if kind == "VIEW":  # made by publish_folders
             spark.sql(f"DROP VIEW {name}")
-            spark.catalog.createTable(name, path=path, source="parquet")
+            spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
             return
         if kind != "EXTERNAL":
             raise ValueError(f"table {name} exists and is {kind}; it is not replaced")
-        if spark.table(name).schema == spark.read.parquet(path).schema:
+        if spark.table(name).schema == (schema or spark.read.parquet(path).schema):
             location = path.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def publish_folders(

@@ -100,3 +100,18 @@ def test_files_on_disk_and_no_files(spark, tmp_path):
     report = by_column(jobs.load_typed_files(spark, str(tmp_path / "in"), ";", str(tmp_path / "out")))
     assert report == {("some.csv", "id"): (1, "bigint", 2, 2), ("some.csv", "note"): (2, "string", 2, 2)}
     assert jobs.load_typed_lines(spark, spark.createDataFrame([], SCHEMA), location=str(tmp_path / "none")).collect() == []
+
+
+def test_many_files_need_no_more_jobs(spark, tmp_path):
+    def jobs_of(count):
+        files = {f"f{i}": f"a\tb\n{i}\tx" for i in range(count)}
+        lines = spark.createDataFrame(as_lines(files), SCHEMA)
+        spark.sparkContext.setJobGroup(f"{count} files", "")
+        try:
+            assert jobs.load_typed_lines(spark, lines, location=str(tmp_path / str(count))).count() == 2 * count
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [tuple(r) for r in spark.table(f"file_f{count - 1}").collect()] == [(count - 1, "x")]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} files"))
+
+    assert jobs_of(12) < jobs_of(2) + 10
