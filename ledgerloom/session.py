@@ -12,6 +12,16 @@ import os
 
 from pyspark.sql import SparkSession
 
+# Stream deduplication keeps every distinct record seen; RocksDB holds that state on
+# local disk, within a fixed share of memory, and saves only what a batch changed.
+STREAM_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Settings the plans are written for. Adaptive execution re-plans at runtime:
 # it coalesces small shuffle partitions, converts joins whose measured side is
 # small into broadcast joins, and splits skewed sort-merge join partitions.
@@ -21,10 +31,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
-    # Stream deduplication keeps every distinct record seen; RocksDB holds that
-    # state on local disk instead of the executor heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    **STREAM_STATE_CONF,
 }
 
 
