@@ -21,8 +21,7 @@ from pyspark.sql import types as T
 from ledgerloom.llm.near_duplicates import ID_SLOTS, near_duplicate_groups
 from ledgerloom.llm.tasks import map_texts
 from ledgerloom.llm.textbatches import slices
-from ledgerloom.plans.warehouse import write_version
-from ledgerloom.session import state_path
+from ledgerloom.plans.warehouse import WorkFiles
 
 BLANKS = b" \t\n\v\f\r"
 _LOG = "run string, level int, merged array<string>"
@@ -119,20 +118,21 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _common_to_groups(docs: DataFrame, held: DataFrame, min_docs: int, folder: str) -> DataFrame:
+def _common_to_groups(docs: DataFrame, held: DataFrame, min_docs: int, work: WorkFiles) -> DataFrame:
     """Lines of ``held`` (``text_key, line``, each once) in at least ``min_docs`` groups of near-duplicates.
 
     Only texts that hold a line of so many different texts are grouped, each once.
     """
     often = held.groupBy("line").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") >= min_docs).select("line")
-    held = docs.sparkSession.read.parquet(write_version(held.join(often, "line"), os.path.join(folder, "often")))
+    held = work.keep(held.join(often, "line"), "often")
     holders = held.select("text_key").distinct()
     slot = F.pmod(F.xxhash64("text_key"), F.lit(ID_SLOTS)).alias("slot")
     texts = docs.select(F.md5("text").alias("text_key"), "text").withColumn("slot", slot)
     # The slots leave most other texts out of the shuffle; copies are combined before it.
     texts = texts.join(F.broadcast(holders.select(slot).distinct()), "slot", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
     texts = texts.join(holders, "text_key", "left_semi").select(F.xxhash64("text_key").alias("doc_id"), "text")
-    groups = near_duplicate_groups(docs.sparkSession.read.parquet(write_version(texts, os.path.join(folder, "texts"))))
+    groups = near_duplicate_groups(work.keep(texts, "texts"))
+    work.drop("texts")  # the groups are found
     lines = held.withColumn("doc_id", F.xxhash64("text_key")).join(groups, "doc_id").select("line", "component_id").distinct()
     return lines.groupBy("line").agg(F.count("*").alias("n_groups")).where(F.col("n_groups") >= min_docs).select("line")
 
@@ -152,7 +152,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, deliveries: int = 4,
     Work files go to the session's shared folder.
     """
     spark = docs.sparkSession
-    folder = state_path(spark, "line_runs", uuid.uuid4().hex)
+    work = WorkFiles(spark, "line_runs")
+    folder = work.folder
     keys = line_keys(docs).withColumn("delivery", F.pmod(F.hash("text_key"), F.lit(deliveries)))
     keys.write.partitionBy("delivery").parquet(os.path.join(folder, "keys"))
     keys = spark.read.schema("text_key string, line binary, delivery int").parquet(os.path.join(folder, "keys"))
@@ -162,8 +163,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, deliveries: int = 4,
 
     common = runs.common()
     if copies_once:
-        keys = spark.read.parquet(write_version(keys.join(common, "line").select("text_key", "line").distinct(), os.path.join(folder, "held")))
-        common = _common_to_groups(docs, keys, min_docs, folder)
+        keys = work.keep(keys.join(common, "line").select("text_key", "line").distinct(), "held")
+        work.drop("keys", "runs")
+        common = _common_to_groups(docs, keys, min_docs, work)
     found = keys.join(common, "line").groupBy("text_key").agg(F.collect_set("line").alias("common"))
     rows = docs.drop("n_lines", "n_dropped")
     whole = rows.select(F.struct(*(rows[f"`{c}`"] for c in rows.columns)).alias("doc"), F.md5("text").alias("text_key"))

@@ -26,8 +26,7 @@ from ledgerloom.llm.pieces import ragged
 from ledgerloom.llm.tasks import map_texts, release_driver, release_memory
 from ledgerloom.llm.textbatches import SPACED, TextBatch, between, mix, scaled, slices
 from ledgerloom.operators.components import connected_components
-from ledgerloom.plans.warehouse import write_version
-from ledgerloom.session import state_path
+from ledgerloom.plans.warehouse import WorkFiles
 
 SHINGLE = 5
 #: Blocks that up to so many documents share propose all their pairs.
@@ -297,9 +296,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        return spark.read.parquet(write_version(df, state_path(spark, "near_duplicates", name)))
+    work = WorkFiles(spark, "near_duplicates")
+    keep = work.keep
 
     def side(name: str) -> DataFrame:
         columns = {"set_key": f"set_{name}", "doc_id": name, "n_shingles": f"n_{name}", "sketch": f"sketch_{name}"}
@@ -323,6 +321,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Blocks of many documents: compare what is still in different groups, closest first. A
     # first pass over some blocks joins most members, which then need no more comparing.
     shared = keep(proposed.where("b is null").select(F.col("a").alias("set_key"), "block").join(sets, "set_key"), "shared")
+    work.drop("proposed", "pairs")
     every = shared.select("block").distinct()
     blocks, closest, first_pass = every.where(F.pmod(F.xxhash64("block"), F.lit(FIRST_PASS)) == 0), 2, True
     while True:
@@ -330,6 +329,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         members = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         members = keep(members.withColumn("label", F.coalesce("label", "doc_id")), "members")
         compared = keep(_in_parts(members, blocks).applyInArrow(_comparer(closest), "a long, b long, block long"), "compared")
+        work.drop("members")
         found = keep(_verified(compared.where("a is not null").select("a", "b").distinct(), docs), "links")
         if found.head(1):
             links = links.unionAll(found)
@@ -342,6 +342,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             break
         closest *= 256
 
+    work.drop("links", "shared", "compared")
     release_driver(spark)
     roots = sets.select("set_key", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     roots = roots.select("set_key", F.coalesce("label", "doc_id").alias("root"))

@@ -3,7 +3,9 @@
 All texts are made up.
 """
 
+import glob
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -28,6 +30,7 @@ from ledgerloom.llm.sharding import assign_shards, rebalance
 from ledgerloom.llm.token_counts import count_tokens, unigram_scores
 from ledgerloom.llm.toxicity import fit_label_model, score_toxicity, with_silence
 from ledgerloom.llm.training import labelled_sample
+from ledgerloom.session import state_path
 
 ODD = [None, "", " ", "\n\n", "a", "word", "Ünïcode — 漢字 🙂", "x " * 3000, "same text here", "same text here", "tab\tand  two spaces\r\n"]
 WORDS = "the of and river stone light carry under morning village letter winter garden answer silver bridge table window".split()
@@ -132,6 +135,23 @@ def test_near_duplicate_groups_match_brute_force(docs, texts, empty):
     assert near_duplicate_groups(empty).collect() == []
 
 
+def test_operators_leave_only_files_that_their_result_reads(spark):
+    rows = [(i, f"a shared first line\nthe words of text number {i // 12} are these and {i % 12 // 6}") for i in range(144)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def new_files(job, known=frozenset()):
+        runs = glob.glob(os.path.join(state_path(spark, job), "*"))
+        return {os.path.basename(f) for run in runs if run not in known for f in glob.glob(os.path.join(run, "*"))}, frozenset(runs)
+
+    known = {job: new_files(job)[1] for job in ("near_duplicates", "line_runs")}
+    groups = near_duplicate_groups(docs)
+    assert new_files("near_duplicates", known["near_duplicates"])[0] == {"documents", "sets"}
+    assert groups.count() == 144
+    cut = drop_common_lines(docs, copies_once=True)
+    assert new_files("line_runs", known["line_runs"])[0] == {"held", "often"}
+    assert cut.agg(F.sum("n_dropped")).first()[0] == 144
+
+
 def test_piece_ids_equal_the_library_and_decode(docs, texts, empty):
     model = sentencepiece.SentencePieceProcessor(model_file=default_model())
     got = {r.doc_id: r for r in decode_pieces(encode_pieces(docs, check=True)).collect()}
