@@ -18,6 +18,7 @@ that has landed, in batches of at most ``max_files_per_trigger`` files, and stop
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,10 +79,10 @@ def fact_ingest(
     return spark.read.parquet(fact_path)
 
 
-def _batch_writer(target: str):
+def _batch_writer(target: str, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch):
     def write(batch: DataFrame, batch_id: int) -> None:
         path = os.path.join(target, f"batch_id={batch_id}", f"attempt={new_version_id()}")
-        batch.write.mode("errorifexists").parquet(path)
+        prepare(batch).write.mode("errorifexists").parquet(path)
     return write
 
 
@@ -102,14 +103,14 @@ def fact_upsert(
 ) -> DataFrame:
     """Keep the fact upserted by latest delivery while files land in ``landings``.
 
-    A streaming arg-max per transaction_id (the same ordering as the batch merge)
-    emits each batch's changed transactions; they are written under ``target`` by
-    batch id, and the current table is the newest version of each transaction.
+    Each batch writes the latest version of its transactions under ``target`` by batch
+    id, in the same ordering as the batch merge; the current table is the latest version
+    over all batches. So the stream needs no state, however many transactions it has seen.
     """
     raw = reduce(DataFrame.unionByName, (transaction_stream(spark, path, max_files_per_trigger) for path in landings))
     _quarantine(raw, f"{target}_quarantine", f"{checkpoint}_quarantine")
-    winners = latest_versions(_typed(raw, keep=("extracted_at",)))
-    _run(winners.writeStream.outputMode("update").foreachBatch(_batch_writer(target))
+    facts = _typed(raw, keep=("extracted_at",))
+    _run(facts.writeStream.foreachBatch(_batch_writer(target, latest_versions))
          .option("checkpointLocation", checkpoint))
     return latest_versions(_written_batches(spark, target).drop("batch_id", "attempt"))
 

@@ -118,6 +118,19 @@ def test_streams_restart_quarantine_and_ignore_cut_off_attempts(spark, tmp_path,
     assert [r.transaction_id for r in spark.read.parquet(f"{target}_quarantine").collect()] == ["x"]
 
 
+def test_stream_upsert_finds_the_latest_version_without_state(spark, tmp_path):
+    def run():
+        out = streaming.fact_upsert(spark, [str(tmp_path / "txn.parquet")], str(tmp_path / "out"), str(tmp_path / "ck"))
+        return sorted((r.transaction_id, int(r.total)) for r in out.collect())
+
+    _deliver(spark, tmp_path, "txn", [_txn("a", "5", 3), _txn("a", "9", 1), _txn("b", "1", 1)])
+    assert run() == [("a", 5), ("b", 1)]
+    # A version delivered earlier arrives late and must not win.
+    _deliver(spark, tmp_path, "txn", [_txn("a", "7", 2), _txn("b", "2", 2)])
+    assert run() == [("a", 5), ("b", 2)]
+    assert not (tmp_path / "ck" / "state").exists()
+
+
 def test_a_delivery_writes_only_its_buckets(spark, tmp_path):
     def files(name):
         return {str(p.relative_to(tmp_path)) for p in tmp_path.glob(f"fact/{name}/*/*/*.parquet")}
