@@ -7,7 +7,8 @@ ids come. At the end each node hangs on the smallest id of its component.
 
 Minimums are partial aggregates and the joins are plain sort-merge joins, so adaptive
 execution can split a node with very many neighbours. Each round is checkpointed to the
-shared folder to cut the lineage.
+shared folder to cut the lineage. A round has many short steps, so their tasks follow the
+number of edges, not the session's shuffle partitions: a small graph leaves few files.
 """
 
 from __future__ import annotations
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.lookup import attach_by_key
 from ledgerloom.session import work_dir
 
+#: A step has one task for so many edges, but so many tasks at least.
+TASK_EDGES = 100_000
+LEAST_TASKS = 8
 
-def _hang(edges: DataFrame, larger: bool) -> DataFrame:
+
+def _hang(edges: DataFrame, larger: bool, tasks: int) -> DataFrame:
     """Link neighbours of each node to the smallest of them and the node itself."""
     around = edges
     if larger:
@@ -31,7 +36,7 @@ def _hang(edges: DataFrame, larger: bool) -> DataFrame:
         hung = hung.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
         hung = hung.select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(lowest.select("a", F.col("low").alias("b")))
-    return hung.where("a > b").distinct()
+    return hung.where("a > b").coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,7 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if size == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
         state = size
-        edges = _hang(_hang(edges, larger=True), larger=False).checkpoint()
+        tasks = max(LEAST_TASKS, -(-size[0] // TASK_EDGES))
+        edges = _hang(_hang(edges.coalesce(tasks), larger=True, tasks=tasks), larger=False, tasks=tasks).checkpoint()
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

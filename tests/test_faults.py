@@ -36,6 +36,20 @@ def test_components_of_a_chain_whose_ids_rise_from_both_ends(spark):
     assert labels == {i: 0 for i in chain if i} | {1001: 1000}
 
 
+def test_components_of_a_small_graph_take_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        labels = connected_components(spark.createDataFrame([(i, i // 2) for i in range(100)], "a long, b long"))
+        assert {r.node: r.label for r in labels.collect()} == dict.fromkeys(range(1, 100), 0)
+        assert labels.rdd.getNumPartitions() <= 8
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_a_mistyped_year_closes_no_month(spark, tmp_path):
     def deliver(day, rows):
         at = datetime(2024, *day)
