subscription_audit: leave out listed subscriptions before the shuffle

Symptom: The audit shuffled several times what it read, although it reports only transactions whose subscription is missing or unknown.
Evidence: Every transaction was shuffled to remove repeats, then again per customer and subscription, per customer, and for the distinct customer counts; the catalog was compared last, with each key copied 16 times.
Fix: flag_membership can return the non-members only, as an anti join that Spark moves below the removal of repeats while the catalog is small enough to broadcast. The rest is summed once per customer, which also gives the customer counts. approx_audit_customers shares this.
Effect: at 1 GB of input CPU 469 -> 297 s, shuffle 1.96 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 159 MB; at 6 GB of input CPU 2022 -> 1009 s, shuffle 11.99 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 379 -> 293 s, shuffle 1.71 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 159 MB.

@@ -43,12 +43,16 @@ def flag_membership(
     flag: str,
     salt_by: Sequence[str] | None = None,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    keep_members: bool = True,
 ) -> DataFrame:
     """Add boolean ``flag``: does ``fact[fact_key]`` occur in ``keys[key_col]``?
 
     Comparison is exact; a null fact key is never a member (flag false). Every fact
     row is kept exactly once. ``salt_by`` names the fact columns hashed for the
     salt (default: all fact columns).
+
+    Without ``keep_members`` only the rows with a false flag are returned. While the keys
+    are few enough to broadcast, Spark then drops the members before it aggregates the fact.
     """
     salt_cols = list(salt_by) if salt_by else fact.columns
     k = "__lookup_key"
@@ -61,11 +65,10 @@ def flag_membership(
         .withColumn(flag, F.lit(True))
     )
     salted = fact.withColumn(s, _spread(fact_key, salt_cols, salt_buckets))
-    joined = salted.join(
-        key_side,
-        (salted[fact_key] == key_side[k]) & (salted[s] == key_side[s]),
-        "left",
-    )
+    same_key = (salted[fact_key] == key_side[k]) & (salted[s] == key_side[s])
+    if not keep_members:
+        return salted.join(key_side, same_key, "left_anti").drop(s).withColumn(flag, F.lit(False))
+    joined = salted.join(key_side, same_key, "left")
     return joined.select(
         *[salted[c] for c in fact.columns],
         F.coalesce(key_side[flag], F.lit(False)).alias(flag),

@@ -115,23 +115,26 @@ def customer_audit(fct: DataFrame, dim_user: DataFrame) -> DataFrame:
     )
 
 
-def _known_customer_subscriptions(fct: DataFrame, dim_user: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Fact rows of known customers reduced per (customer, subscription), with the
-    subscription's catalog status. One row per pair, so a hot customer is spread
-    over its subscriptions before any join."""
-    per_pair = (
-        fct.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "subscription_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(F.col("currency") == "usd", F.col("total"))).alias("usd"),
-            F.sum(F.when(F.col("currency") == "eur", F.col("total"))).alias("eur"),
-        )
-    )
-    known = per_pair.join(dim_user.select("customer_id"), "customer_id", "left_semi")
-    # Salted, since one subscription may be bought by a large share of customers.
-    return flag_membership(known, dim_product, "subscription_id", "subscription_id", "in_catalog",
-                           salt_by=("customer_id", "subscription_id"))
+def _unlisted_sales_per_customer(fct: DataFrame, dim_user: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Rows, dollars and euros of each known customer's transactions whose subscription is
+    null (``null_sub_*``) or not in the catalog (``unknown_sub_*``).
+
+    Listed subscriptions go first, so that few transactions are left to shuffle. Keys are
+    not replicated for that: a catalog stays small enough to broadcast for longer, and
+    adaptive execution splits a frequent subscription once it isn't.
+    """
+    unlisted = flag_membership(fct.where(F.col("customer_id").isNotNull()), dim_product, "subscription_id", "subscription_id",
+                               "in_catalog", salt_by=("transaction_id",), salt_buckets=1, keep_members=False)
+    missing = F.col("subscription_id").isNull()
+
+    def measures(prefix, cls):
+        return [
+            F.count_if(cls).alias(f"{prefix}_transactions"),
+            *(F.sum(F.when(cls & (F.col("currency") == c), F.col("total"))).alias(f"{prefix}_{c}") for c in ("usd", "eur")),
+        ]
+
+    per_customer = unlisted.groupBy("customer_id").agg(*measures("null_sub", missing), *measures("unknown_sub", ~missing))
+    return per_customer.join(dim_user.select("customer_id"), "customer_id", "left_semi")
 
 
 def subscription_audit(fct: DataFrame, dim_user: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -140,32 +143,26 @@ def subscription_audit(fct: DataFrame, dim_user: DataFrame, dim_product: DataFra
 
     Currency match is exact: ``USD`` counts as a row but in neither amount.
     """
-    rows = _known_customer_subscriptions(fct, dim_user, dim_product)
-    null_cls = F.col("subscription_id").isNull()
-    unknown_cls = F.col("subscription_id").isNotNull() & ~F.col("in_catalog")
-
-    def measures(prefix, cls):
+    def measures(prefix):
+        rows = F.col(f"{prefix}_transactions")
         return [
-            F.coalesce(F.sum(F.when(cls, F.col("n"))), _zero()).alias(f"{prefix}_transactions"),
-            F.count_distinct(F.when(cls, F.col("customer_id"))).alias(f"{prefix}_customers"),
-            F.coalesce(F.sum(F.when(cls, F.col("usd"))), _zero()).cast(AMOUNT_TYPE).alias(f"{prefix}_usd"),
-            F.coalesce(F.sum(F.when(cls, F.col("eur"))), _zero()).cast(AMOUNT_TYPE).alias(f"{prefix}_eur"),
+            F.coalesce(F.sum(rows), _zero()).alias(f"{prefix}_transactions"),
+            F.count_if(rows > 0).alias(f"{prefix}_customers"),
+            *(F.coalesce(F.sum(f"{prefix}_{c}"), _zero()).cast(AMOUNT_TYPE).alias(f"{prefix}_{c}") for c in ("usd", "eur")),
         ]
 
-    return rows.agg(*measures("null_sub", null_cls), *measures("unknown_sub", unknown_cls))
+    return _unlisted_sales_per_customer(fct, dim_user, dim_product).agg(*measures("null_sub"), *measures("unknown_sub"))
 
 
 def approx_audit_customers(
     fct: DataFrame, dim_user: DataFrame, dim_product: DataFrame, rsd: float = APPROX_RSD
 ) -> DataFrame:
     """HyperLogLog++ estimates of the two distinct-customer measures of the audit."""
-    rows = _known_customer_subscriptions(fct, dim_user, dim_product)
-    null_cls = F.col("subscription_id").isNull()
-    unknown_cls = F.col("subscription_id").isNotNull() & ~F.col("in_catalog")
-    return rows.agg(
-        F.approx_count_distinct(F.when(null_cls, F.col("customer_id")), rsd).cast("double").alias("null_sub_customers"),
-        F.approx_count_distinct(F.when(unknown_cls, F.col("customer_id")), rsd).cast("double").alias("unknown_sub_customers"),
-    )
+    def customers(prefix):
+        having = F.when(F.col(f"{prefix}_transactions") > 0, F.col("customer_id"))
+        return F.approx_count_distinct(having, rsd).cast("double").alias(f"{prefix}_customers")
+
+    return _unlisted_sales_per_customer(fct, dim_user, dim_product).agg(customers("null_sub"), customers("unknown_sub"))
 
 
 def transactions_without_user(fct: DataFrame, dim_user: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -57,6 +58,28 @@ def test_salted_lookup_equals_plain_join(spark):
     assert flagged.where("known").count() == plain.count()
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_lookup_without_members(spark, broadcast):
+    sales = spark.createDataFrame([("s1", 1), ("s1", 1), ("s2", 2), ("s2", 2), (None, 3), (None, 3), ("", 4)], "sub string, n int")
+    catalog = spark.createDataFrame([("s1",), ("s1",), (None,), ("S2",)], "id string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = rows(flag_membership(sales, catalog, "sub", "id", "listed", salt_buckets=1, keep_members=False))
+        flagged = rows(flag_membership(sales, catalog, "sub", "id", "listed").where("not listed"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert_same_rows(found, [("s2", 2, False)] * 2 + [(None, 3, False)] * 2 + [("", 4, False)], "unlisted")
+    assert_same_rows(flagged, found, "flagged")
+
+
+def test_audit_drops_listed_sales_before_it_shuffles(spark, golden):
+    plan = jobs.subscription_audit(spark, golden)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # Earlier steps are further down. Repeats are removed by grouping whole transactions, in a shuffle.
+    repeats = next(i for i, step in enumerate(plan) if "Aggregate [" in step and "transaction_id" in step.split("]")[0])
+    assert any("Join LeftAnti" in step for step in plan[repeats:])
+
+
 def test_late_files_merge_in_any_order(spark):
     folder = data_dir("sf0.01")
     main = incremental.typed_versions([read_txn_extract(spark, folder)])
